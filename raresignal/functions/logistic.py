@@ -8,9 +8,7 @@ compiled).
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,10 +31,45 @@ def unpack_array(arr: str | Column, d: int, prefix: str) -> list[Column]:
     return [a.getItem(i).cast("double").alias(f"{prefix}{i + 1}") for i in range(d)]
 
 
+def margin_sql(d: int, x_prefix: str = "x", b_prefix: str = "b") -> str:
+    """SQL text of z = x1*b1 + ... + xd*bd, summed left to right."""
+    return " + ".join(f"{x_prefix}{i} * {b_prefix}{i}" for i in range(1, d + 1))
+
+
 def margin_expr(d: int, x_prefix: str = "x", b_prefix: str = "b") -> Column:
-    """z = sum_i x_i * b_i, summed left to right."""
-    terms = [F.col(f"{x_prefix}{i}") * F.col(f"{b_prefix}{i}") for i in range(1, d + 1)]
-    return reduce(lambda a, b: a + b, terms)
+    """z = sum_i x_i * b_i, summed left to right.
+
+    Built from one SQL string, so a wide model costs one expression parse rather than
+    one client call per term.
+    """
+    return F.expr(margin_sql(d, x_prefix, b_prefix))
+
+
+def double_literal(v: float) -> str:
+    """SQL literal that parses back to exactly ``v`` (shortest round-trip digits)."""
+    v = float(v)
+    if v != v or v in (float("inf"), float("-inf")):
+        raise ValueError(f"non-finite coefficient {v}")
+    return f"{v!r}D"
+
+
+def local_table(spark, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A small inline table (a VALUES relation planned on the driver, no Spark job to
+    build or broadcast it).  Ints stay ints, floats become exact double literals."""
+    if not rows:
+        raise ValueError("local_table needs at least one row")
+
+    def lit(v):
+        if v is None:
+            return "NULL"
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, int):
+            return f"{v}L"
+        return double_literal(v)
+
+    body = ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
+    return spark.sql(f"SELECT * FROM VALUES {body} AS t({', '.join(names)})")
 
 
 def encode_label(raw: Column) -> Column:
@@ -68,6 +101,11 @@ def gradient_weight(z: Column, y: Column) -> Column:
     return -yd / (F.lit(1.0) + F.exp(yd * z))
 
 
+# The same two formulas as SQL text over columns named z and y.
+LOSS_SQL = "greatest(-(y * {z}), 0D) + log1p(exp(-abs(y * {z})))"
+WEIGHT_SQL = "-y / (1D + exp(y * {z}))"
+
+
 def outcome_tag(score: Column, y: Column, tau: float) -> Column:
     """TP / FP / TN / FN, predicting positive only when score > tau strictly."""
     pos = score > F.lit(float(tau))
@@ -80,6 +118,5 @@ def outcome_tag(score: Column, y: Column, tau: float) -> Column:
 
 
 def margin_with(beta, d: int, x_prefix: str = "x") -> Column:
-    """z = sum_i x_i * beta_i for one known coefficient vector, folded in as literals."""
-    terms = [F.col(f"{x_prefix}{i + 1}") * F.lit(float(beta[i])) for i in range(d)]
-    return reduce(lambda a, b: a + b, terms)
+    """z = sum_i x_i * beta_i for one known coefficient vector, folded in as exact literals."""
+    return F.expr(" + ".join(f"{x_prefix}{i + 1} * {double_literal(beta[i])}" for i in range(d)))

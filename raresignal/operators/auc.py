@@ -96,7 +96,7 @@ def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int) ->
         .otherwise(F.lit(0.0))
         .alias("_pr"),
     )
-    both = (F.col("_tpos") > 0) & (F.col("_tneg") > 0)
+    both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     return pieces.groupBy(*groups).agg(
         F.first("_tpos").alias("n_pos"),
         F.first("_tneg").alias("n_neg"),

@@ -4,14 +4,14 @@ A row is predicted positive when its score is strictly above the threshold.  The
 uses thresholds ``tau_i = i * 0.01`` (double arithmetic), i = 0 .. 99.  Instead of one pass
 per threshold, each scored row is put in a bucket: the number of grid thresholds strictly
 below its score.  A row is then positive at threshold i exactly when its bucket exceeds i,
-so one two-phase aggregate of (group, bucket, class) counts gives every point of the curve.
+so one two-phase aggregate of (group, bucket) class counts, at most 101 rows per group,
+gives every point of the curve through a running sum over the buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from raresignal.config import CURVE_POINTS
 
@@ -45,27 +45,20 @@ def rates(tp: Column, fp: Column, tn: Column, fn: Column) -> list[Column]:
     ]
 
 
+def _count(c: Column) -> Column:
+    return F.sum(F.when(c, 1).otherwise(0)).cast("long")
+
+
 def confusion_counts(scored: DataFrame, groups: list[str], tau: float, score: str = "score", label: str = "y") -> DataFrame:
     """tp, fp, tn, fn per group at one threshold (positive iff score > tau)."""
     pos = F.col(score) > F.lit(float(tau))
     y = F.col(label) == 1
-
-    def cnt(c: Column) -> Column:
-        return F.sum(F.when(c, 1).otherwise(0)).cast("long")
-
     return scored.groupBy(*groups).agg(
-        cnt(pos & y).alias("tp"),
-        cnt(pos & ~y).alias("fp"),
-        cnt(~pos & ~y).alias("tn"),
-        cnt(~pos & y).alias("fn"),
-    )
-
-
-def grid_frame(spark: SparkSession, n_points: int = CURVE_POINTS) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("tau_idx", T.IntegerType(), False), T.StructField("tau", T.DoubleType(), False)]
+        _count(pos & y).alias("tp"),
+        _count(pos & ~y).alias("fp"),
+        _count(~pos & ~y).alias("tn"),
+        _count(~pos & y).alias("fn"),
     )
-    return spark.createDataFrame([(i, tau_of(i)) for i in range(n_points)], schema)
 
 
 def curve_points(
@@ -78,31 +71,33 @@ def curve_points(
 ) -> DataFrame:
     """tp, fp, tn, fn, recall, precision, fpr at every grid threshold for every key.
 
-    ``keys`` lists the groups to report (one row each, column ``key``), so a group with no
-    scored rows still gets its 100 rows of zero counts.  The row side is reduced to at most
-    ``2 * (n_points + 1)`` counts per group before anything meets the grid.
+    ``keys`` lists the groups to report (column ``key``), so a group with no scored rows
+    still gets its rows of zero counts.  Rows: key, tau_idx, tau, tp, fp, tn, fn, rates.
     """
-    spark = scored.sparkSession
-    hist = scored.groupBy(key, grid_bucket(F.col(score), n_points).alias("_b")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("_p"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("_n"),
-    )
-    grid = F.broadcast(grid_frame(spark, n_points))
-    per_point = (
-        hist.crossJoin(grid)
-        .groupBy(key, "tau_idx")
-        .agg(
-            F.sum(F.when(F.col("_b") > F.col("tau_idx"), F.col("_p")).otherwise(0)).cast("long").alias("tp"),
-            F.sum(F.when(F.col("_b") > F.col("tau_idx"), F.col("_n")).otherwise(0)).cast("long").alias("fp"),
-            F.sum(F.when(F.col("_b") <= F.col("tau_idx"), F.col("_n")).otherwise(0)).cast("long").alias("tn"),
-            F.sum(F.when(F.col("_b") <= F.col("tau_idx"), F.col("_p")).otherwise(0)).cast("long").alias("fn"),
-        )
+    y = F.col(label) == 1
+    hist = scored.groupBy(key, grid_bucket(F.col(score), n_points).alias("tau_idx")).agg(
+        _count(y).alias("_p"), _count(~y).alias("_n")
     )
-    full = keys.select(key).distinct().crossJoin(grid)
-    out = full.join(per_point, [key, "tau_idx"], "left").select(
+    grid = keys.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(n_points))).alias("tau_idx"))
+    per = grid.join(hist, [key, "tau_idx"], "left").fillna(0, ["_p", "_n"])
+    upto = Window.partitionBy(key).orderBy("tau_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(key)
+    # Rows with bucket <= i are negative at threshold i; bucket n_points only adds to totals.
+    cum = per.select(
         key,
         "tau_idx",
-        "tau",
-        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("tp", "fp", "tn", "fn")],
+        F.sum("_p").over(upto).alias("fn"),
+        F.sum("_n").over(upto).alias("tn"),
+        F.sum("_p").over(whole).alias("_tp_all"),
+        F.sum("_n").over(whole).alias("_tn_all"),
+    ).where(F.col("tau_idx") < n_points)
+    out = cum.select(
+        key,
+        F.col("tau_idx").cast("int").alias("tau_idx"),
+        (F.col("tau_idx").cast("double") * F.lit(0.01)).alias("tau"),
+        (F.col("_tp_all") - F.col("fn")).cast("long").alias("tp"),
+        (F.col("_tn_all") - F.col("tn")).cast("long").alias("fp"),
+        F.col("tn").cast("long").alias("tn"),
+        F.col("fn").cast("long").alias("fn"),
     )
     return out.select("*", *rates(F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn")))

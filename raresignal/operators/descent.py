@@ -40,13 +40,17 @@ from raresignal.config import (
     N_FEATURES,
 )
 from raresignal.functions.logistic import (
+    LOSS_SQL,
+    WEIGHT_SQL,
     coef_cols,
     feature_cols,
-    gradient_weight,
+    double_literal,
+    local_table,
     margin_expr,
-    stable_log_loss,
 )
-from raresignal.session import materialize
+from pyspark import StorageLevel
+
+from raresignal.session import materialize, release
 
 
 @dataclass(frozen=True)
@@ -80,22 +84,30 @@ class FitResult:
 def training_table(
     df: DataFrame, d: int = N_FEATURES, n_partitions: int | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Project fold, y, the ``keep`` columns and x1..xd, spread the rows over the cluster and
-    materialise them.
+    """Project fold, y, the ``keep`` columns and x1..xd and materialise them.
 
     Every iteration re-reads this table, so it is checkpointed to the shared folder and
     cached; a lost executor recomputes its blocks from the checkpoint, not from the source.
+    The table is then narrowed (without a shuffle) to about ROWS_PER_PARTITION rows per
+    partition, or spread over exactly ``n_partitions`` partitions when that is given.
     """
-    spark = df.sparkSession
-    if n_partitions is None:
-        n_partitions = max(
-            spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-        )
     slim = df.select(
         F.col("fold").cast("int").alias("fold"), F.col("y").cast("int").alias("y"), *keep, *feature_cols(d)
     )
-    return materialize(slim.repartition(n_partitions))
+    if n_partitions is not None:
+        return materialize(slim.repartition(n_partitions))
+    ck = materialize(slim)
+    target = max(1, -(-ck.count() // ROWS_PER_PARTITION))
+    if target >= ck.rdd.getNumPartitions():
+        return ck
+    narrow = ck.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow.count()
+    release(ck)
+    return narrow
+
+
+# Rows per partition of a materialised training table: about 100 MB of 29 doubles.
+ROWS_PER_PARTITION = 400_000
 
 
 def fold_stats(data: DataFrame, d: int = N_FEATURES) -> dict[int, tuple[int, float]]:
@@ -139,29 +151,50 @@ def loss_and_gradient(
         for key, folds, beta in models
         for f in folds
     ]
-    mdf = spark.createDataFrame(rows, _model_schema(d))
-    joined = data.join(F.broadcast(mdf), "fold").withColumn("_z", margin_expr(d))
-    z = F.col("_z")
-    y = F.col("y")
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(stable_log_loss(z, y)).alias("_loss")]
+    mdf = local_table(spark, rows, ["_mid", "fold", *coef_cols(d)])
+    joined = data.join(F.broadcast(mdf), "fold").select("_mid", "y", *feature_cols(d), margin_expr(d).alias("_z"))
+    aggs = ["count(1) AS _n", f"sum({LOSS_SQL.format(z='_z')}) AS _loss"]
     if with_gradient:
-        joined = joined.withColumn("_r", gradient_weight(z, y))
-        aggs += [F.sum(F.col("_r") * F.col(x)).alias(f"_g{i}") for i, x in enumerate(feature_cols(d), 1)]
+        joined = joined.withColumn("_r", F.expr(WEIGHT_SQL.format(z="_z")))
+        aggs += [f"sum(_r * {x}) AS _g{i}" for i, x in enumerate(feature_cols(d), 1)]
     out = {}
-    for r in joined.groupBy("_mid").agg(*aggs).collect():
+    for r in joined.groupBy("_mid").agg(*[F.expr(a) for a in aggs]).collect():
         g = np.array([r[f"_g{i}"] for i in range(1, d + 1)], dtype=float) if with_gradient else None
         out[int(r["_mid"])] = (int(r["_n"]), float(r["_loss"]), g)
     return out
 
 
-def candidate_losses(
+def directional_losses(
     spark: SparkSession,
     data: DataFrame,
-    cands: list[tuple[int, tuple[int, ...], np.ndarray]],
+    items: list[tuple[int, tuple[int, ...], np.ndarray, np.ndarray]],
+    steps: list[float],
     d: int = N_FEATURES,
-) -> dict[int, float]:
-    """Unpenalised loss sums of candidate coefficient vectors, all in one pass."""
-    return {k: v[1] for k, v in loss_and_gradient(spark, data, cands, d, with_gradient=False).items()}
+) -> dict[tuple[int, int], float]:
+    """Unpenalised loss sums of ``beta - t * u`` for every step t of ``steps``, in one pass.
+
+    ``items``: (key, training folds, beta, direction u).  Each row computes its two margins
+    ``beta.x`` and ``u.x`` once; every candidate margin is then ``beta.x - t * u.x``, so
+    trying many steps costs one generated row per step and no extra dot products.
+    Returns (key, step index) -> loss sum.
+    """
+    rows = [
+        (int(key), int(f), *[float(v) for v in beta], *[float(v) for v in u])
+        for key, folds, beta, u in items
+        for f in folds
+    ]
+    mdf = local_table(spark, rows, ["_mid", "fold", *coef_cols(d), *coef_cols(d, "u")])
+    steps_sql = "array(" + ", ".join(double_literal(t) for t in steps) + ")"
+    j = data.join(F.broadcast(mdf), "fold").select(
+        "_mid",
+        "y",
+        margin_expr(d).alias("_z0"),
+        margin_expr(d, b_prefix="u").alias("_zu"),
+    )
+    cand = j.select("_mid", "y", "_z0", "_zu", F.posexplode(F.expr(steps_sql)).alias("_j", "_t"))
+    loss = F.expr(LOSS_SQL.format(z="(_z0 - _t * _zu)"))
+    out = cand.groupBy("_mid", "_j").agg(F.sum(loss).alias("_loss")).collect()
+    return {(int(r["_mid"]), int(r["_j"])): float(r["_loss"]) for r in out}
 
 
 def _check_finite(key: int, loss: float, g: np.ndarray | None) -> None:
@@ -184,12 +217,8 @@ def backtrack(
     are all evaluated in one pass; the largest t with F(beta - t g) <= F(beta) - a t ||g||^2
     wins.  Returns key -> (t, F(beta - t g)), or (None, None) when no candidate passes.
     """
-    cands = []
-    for key, folds, beta, lam, _, g in items:
-        for j in range(n_steps):
-            t = b**j
-            cands.append((key * n_steps + j, folds, beta - t * g))
-    losses = candidate_losses(spark, data, cands, d)
+    steps = [b**j for j in range(n_steps)]
+    losses = directional_losses(spark, data, [(key, folds, beta, g) for key, folds, beta, _, _, g in items], steps, d)
     out: dict[int, tuple[float | None, float | None]] = {}
     for key, _, beta, lam, f0, g in items:
         gg = float(g @ g)
@@ -197,7 +226,7 @@ def backtrack(
         for j in range(n_steps):
             t = b**j
             nb = beta - t * g
-            loss = losses.get(key * n_steps + j)
+            loss = losses.get((key, j))
             if loss is None:
                 continue
             val = loss + lam * float(nb @ nb)

@@ -25,23 +25,20 @@ from raresignal.functions.logistic import (
     coef_cols,
     feature_cols,
     gradient_weight,
+    local_table,
     margin_expr,
     sigmoid,
     stable_log_loss,
 )
-from raresignal.operators.descent import candidate_losses, fold_stats
+from raresignal.operators.descent import directional_losses, fold_stats
 
 # Step lengths tried along the Newton direction, all in one pass: 1, 1/2, ..., 2^-19.
 DAMPING_STEPS = 20
 
 
 def _model_frame(spark: SparkSession, models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("_mid", T.LongType(), False), T.StructField("fold", T.IntegerType(), False)]
-        + [T.StructField(c, T.DoubleType(), False) for c in coef_cols(d)]
-    )
     rows = [(int(k), int(f), *[float(v) for v in b]) for k, folds, b in models for f in folds]
-    return spark.createDataFrame(rows, schema)
+    return local_table(spark, rows, ["_mid", "fold", *coef_cols(d)])
 
 
 def gradient_and_hessian(
@@ -129,19 +126,17 @@ def newton_fit(
             values[k] = (f0, float(g @ step))
         if not directions:
             break
-        cands = [
-            (k * DAMPING_STEPS + j, folds_of[k], state[k] - 0.5**j * directions[k])
-            for k in directions
-            for j in range(DAMPING_STEPS)
-        ]
-        losses = candidate_losses(spark, data, cands, d)
+        steps = [0.5**j for j in range(DAMPING_STEPS)]
+        losses = directional_losses(
+            spark, data, [(k, folds_of[k], state[k], directions[k]) for k in directions], steps, d
+        )
         for k, step in directions.items():
             f0, slope = values[k]
             chosen = None
             for j in range(DAMPING_STEPS):
                 t = 0.5**j
                 nb = state[k] - t * step
-                val = losses[k * DAMPING_STEPS + j] + lam_of[k] * float(nb @ nb)
+                val = losses[(k, j)] + lam_of[k] * float(nb @ nb)
                 if val <= f0 - 1e-4 * t * slope:
                     chosen = nb
                     break

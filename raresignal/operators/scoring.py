@@ -1,55 +1,141 @@
-"""Scoring tables with a small table of models.
+"""Scoring tables with stored models.
 
-Rows carry inputs as double columns ``x1 .. xd``; a model table carries ``model_id`` and
-coefficients ``b1 .. bd``.  The model table is broadcast after its size is checked, so the
-row side is never shuffled: each row meets the models that apply to it inside its own
-task, and the margin is an unrolled native expression.
+Rows carry inputs as double columns ``x1 .. xd``.  Model tables are small (one row per
+fitted model), so their coefficients are brought to the driver once, after a bound on
+their number is checked, and enter the plan as exact literals:
+
+* every model on every row: each row computes one margin per model inside a single
+  generated projection and emits one (model_id, margin) row per model; the row side is
+  never shuffled or joined.
+* each model on its own fold: a broadcast hash join on ``fold`` against an inline table of
+  (model_id, fold, b1..bd), so each row meets only the models evaluated on its fold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresignal.config import N_FEATURES
-from raresignal.functions.logistic import margin_expr, sigmoid
-from raresignal.sources.models import checked_broadcast, eval_fold, valid_models, with_coefs
+from raresignal.config import MAX_BROADCAST_MODELS, N_FEATURES, TEST_FOLD
+from raresignal.functions.logistic import coef_cols, double_literal, local_table, margin_expr, sigmoid
+from raresignal.sources.models import valid_models
+
+# Most models scored in one generated projection; larger model sets are scored in chunks.
+INLINE_MODELS = 64
+
+
+@dataclass(frozen=True)
+class StoredModel:
+    model_id: int
+    lam: float
+    held_out: int | None
+    origin: str
+    beta: np.ndarray
 
+    @property
+    def eval_fold(self) -> int:
+        """The fold a model is evaluated on: its held-out fold, else the test fold."""
+        return TEST_FOLD if self.held_out is None else int(self.held_out)
 
-def model_coef_table(models: DataFrame, d: int = N_FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid models as model_id, ``keep`` columns, b1..bd; invalid rows are dropped."""
-    return with_coefs(valid_models(models, d), d, keep)
 
+def load_models(models: DataFrame, d: int = N_FEATURES, limit: int = MAX_BROADCAST_MODELS) -> list[StoredModel]:
+    """Valid models (``d`` non-NULL coefficients), ordered by model_id.
 
-def eval_models(models: DataFrame, d: int = N_FEATURES) -> DataFrame:
-    """Valid models with their evaluation fold (held_out, else the test fold) as eval_fold."""
-    return valid_models(models, d).withColumn("eval_fold", eval_fold()).transform(
-        lambda m: with_coefs(m, d, ("eval_fold",))
+    At most ``limit`` models are accepted; a larger model table is refused rather than
+    shipped to every task.
+    """
+    rows = (
+        valid_models(models, d)
+        .select("model_id", "lam", "held_out", "origin", "beta")
+        .orderBy("model_id")
+        .limit(limit + 1)
+        .collect()
     )
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} valid models; score them in smaller sets")
+    return [
+        StoredModel(
+            int(r["model_id"]),
+            float(r["lam"]),
+            None if r["held_out"] is None else int(r["held_out"]),
+            r["origin"],
+            np.array(r["beta"], dtype=float),
+        )
+        for r in rows
+    ]
+
+
+def refit_model(models: DataFrame, lam: float, d: int = N_FEATURES) -> StoredModel:
+    """The stored refit model at ``lam``: smallest model_id among valid models with origin
+    'sweep' and held_out NULL.  Raises if there is none."""
+    cands = valid_models(models, d).where(
+        (F.col("origin") == "sweep") & F.col("held_out").isNull() & (F.col("lam") == F.lit(float(lam)))
+    )
+    found = load_models(cands.orderBy("model_id").limit(1), d)
+    if not found:
+        raise ValueError(f"no valid stored refit model at lam {lam}")
+    return found[0]
+
 
+def _margin_literal_sql(beta: np.ndarray, x_prefix: str = "x") -> str:
+    return " + ".join(f"{x_prefix}{i + 1} * {double_literal(v)}" for i, v in enumerate(beta))
 
-def score_all(rows: DataFrame, coefs: DataFrame, d: int = N_FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every (model, row) pair: model_id, the row's ``keep`` columns, margin, score."""
-    joined = rows.crossJoin(checked_broadcast(coefs))
-    return joined.select(
-        "model_id", *keep, margin_expr(d).alias("margin")
-    ).withColumn("score", sigmoid(F.col("margin")))
 
+def score_every(rows: DataFrame, models: list[StoredModel], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (model, input row): model_id, the ``keep`` columns, margin, score."""
+    if not models:
+        return rows.select(
+            F.lit(None).cast("long").alias("model_id"), *keep, F.lit(None).cast("double").alias("margin")
+        ).where(F.lit(False)).withColumn("score", sigmoid(F.col("margin")))
+    parts = []
+    for i in range(0, len(models), INLINE_MODELS):
+        chunk = models[i : i + INLINE_MODELS]
+        structs = ", ".join(
+            f"named_struct('model_id', {m.model_id}L, 'margin', {_margin_literal_sql(m.beta)})" for m in chunk
+        )
+        parts.append(rows.select(*keep, F.expr(f"inline(array({structs}))")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("model_id", *keep, "margin").withColumn("score", sigmoid(F.col("margin")))
 
-def score_on_fold(
+
+def score_one(rows: DataFrame, model: StoredModel, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows scored by one model: the ``keep`` columns, margin, score."""
+    return rows.select(*keep, F.expr(_margin_literal_sql(model.beta)).alias("margin")).withColumn(
+        "score", sigmoid(F.col("margin"))
+    )
+
+
+def coef_table(spark: SparkSession, entries: list[tuple[int, int, np.ndarray]], d: int = N_FEATURES) -> DataFrame:
+    """Inline table of (model_id, fold, b1..bd) for ``entries`` of (model_id, fold, beta)."""
+    rows = [(int(k), int(f), *[float(v) for v in beta]) for k, f, beta in entries]
+    return local_table(spark, rows, ["model_id", "fold", *coef_cols(d)])
+
+
+def score_on_folds(
     rows: DataFrame,
-    coefs: DataFrame,
-    fold_col: str = "eval_fold",
+    entries: list[tuple[int, int, np.ndarray]],
     d: int = N_FEATURES,
-    keep: tuple[str, ...] = ("txn_id", "y"),
+    keep: tuple[str, ...] = ("y",),
 ) -> DataFrame:
-    """Pairs of a model and a row of the model's own fold (``rows.fold == coefs[fold_col]``).
+    """Each model scored on the rows of its folds.
 
-    A broadcast hash join on the fold: each row is scored only by the models evaluated on
-    its fold.  Returns model_id, ``fold_col``, the ``keep`` columns, margin, score.
+    ``entries``: (model_id, fold, beta); a model may list several folds.  Returns model_id,
+    fold, the ``keep`` columns, margin, score.
     """
-    m = checked_broadcast(coefs)
-    joined = rows.join(m, rows["fold"] == m[fold_col])
-    return joined.select(
-        "model_id", fold_col, *keep, margin_expr(d).alias("margin")
-    ).withColumn("score", sigmoid(F.col("margin")))
+    if not entries:
+        return score_every(rows, [], ("fold", *keep))
+    coefs = coef_table(rows.sparkSession, entries, d)
+    joined = rows.join(F.broadcast(coefs), "fold")
+    return joined.select("model_id", "fold", *keep, margin_expr(d).alias("margin")).withColumn(
+        "score", sigmoid(F.col("margin"))
+    )
+
+
+def on_eval_folds(rows: DataFrame, models: list[StoredModel], keep: tuple[str, ...] = ("y",)) -> DataFrame:
+    """Each stored model scored on its own evaluation fold."""
+    return score_on_folds(rows, [(m.model_id, m.eval_fold, m.beta) for m in models], keep=keep)

@@ -113,3 +113,8 @@ def pos_names(d: int = N_FEATURES) -> list[str]:
 def name_of_pos(pos: F.Column) -> F.Column:
     names = F.array(*[F.lit(n) for n in pos_names()])
     return F.element_at(names, pos)
+
+
+def unpack_rows(accepted: DataFrame, d: int = N_FEATURES) -> DataFrame:
+    """Typed fold-file rows (fold, y, features array) as fold, y, x1..xd."""
+    return accepted.select("fold", "y", *unpack_array("features", d, "x"))

@@ -11,14 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from raresignal.config import DEFAULT_EPS, DEFAULT_MAX_ITER, DEFAULT_POWER, N_FEATURES
-from raresignal.functions.logistic import coef_cols
 from raresignal.operators.auc import exact_auc
 from raresignal.operators.descent import FitResult, FitSpec, fit_batch, fold_stats
-from raresignal.operators.scoring import score_on_fold
+from raresignal.operators.scoring import score_on_folds
 
 
 @dataclass(frozen=True)
@@ -70,20 +67,6 @@ def fit_cells(
     return fit_batch(spark, data, specs, d, stats=stats, line_search=line_search, final_loss=final_loss)
 
 
-def coef_frame(spark: SparkSession, betas: dict[int, np.ndarray], eval_folds: dict[int, list[int]], d: int = N_FEATURES) -> DataFrame:
-    """model_id, eval_fold, b1..bd; a model evaluated on several folds gets one row per fold."""
-    schema = T.StructType(
-        [T.StructField("model_id", T.LongType(), False), T.StructField("eval_fold", T.IntegerType(), False)]
-        + [T.StructField(c, T.DoubleType(), False) for c in coef_cols(d)]
-    )
-    rows = [
-        (int(k), int(f), *[float(v) for v in betas[k]])
-        for k, folds in eval_folds.items()
-        for f in folds
-    ]
-    return spark.createDataFrame(rows, schema)
-
-
 def evaluate_on_folds(
     spark: SparkSession,
     rows: DataFrame,
@@ -96,16 +79,16 @@ def evaluate_on_folds(
     Returns model_id, n_pos, n_neg, auc, pr_auc for every model in ``eval_folds`` (counts 0
     and NULL areas when its folds have no rows).
     """
-    coefs = coef_frame(spark, betas, eval_folds, d)
-    scored = score_on_fold(rows, coefs, "eval_fold", d, keep=("y",))
+    entries = [(k, f, betas[k]) for k, folds in eval_folds.items() for f in folds]
+    scored = score_on_folds(rows, entries, d, keep=("y",))
     areas = exact_auc(scored, ["model_id"], margin="margin", label="y")
     # One row per model: small enough to bring back, so the result outlives the cached input.
     got = {int(r["model_id"]): r for r in areas.collect()}
-    rows = []
+    out = []
     for k in eval_folds:
         r = got.get(int(k))
-        rows.append((int(k), r["n_pos"], r["n_neg"], r["auc"], r["pr_auc"]) if r else (int(k), 0, 0, None, None))
-    return spark.createDataFrame(rows, "model_id long, n_pos bigint, n_neg bigint, auc double, pr_auc double")
+        out.append((int(k), r["n_pos"], r["n_neg"], r["auc"], r["pr_auc"]) if r else (int(k), 0, 0, None, None))
+    return spark.createDataFrame(out, "model_id long, n_pos bigint, n_neg bigint, auc double, pr_auc double")
 
 
 def results_by_key(results: list[FitResult]) -> dict[int, FitResult]:
