@@ -117,6 +117,28 @@ def outcome_tag(score: Column, y: Column, tau: float) -> Column:
     )
 
 
+def coef_frame(spark, rows: list[tuple], d: int, key: str = "_mid", vectors: tuple[str, ...] = ("b",)) -> DataFrame:
+    """Inline table of (key, fold, <v>1..<v>d for each prefix in ``vectors``) from
+    ``rows`` of (key, fold, vector, ...).
+
+    The rows travel as one JSON string literal that a one-row relation expands, so building
+    the table costs a single expression however many models it holds (a VALUES list of the
+    same size would be parsed literal by literal).  Doubles are written with round-trip
+    digits, so the coefficients arrive bit for bit.
+    """
+    import json
+
+    payload = json.dumps(
+        [{"k": int(r[0]), "f": int(r[1]), **{v: [float(x) for x in r[2 + i]] for i, v in enumerate(vectors)}} for r in rows]
+    )
+    schema = "array<struct<k:bigint,f:int," + ",".join(f"{v}:array<double>" for v in vectors) + ">>"
+    t = spark.sql("SELECT 1 AS one").select(F.inline(F.from_json(F.lit(payload), schema)))
+    cols = [F.col("k").alias(key), F.col("f").alias("fold")]
+    for v in vectors:
+        cols += [F.col(v)[i].alias(f"{v}{i + 1}") for i in range(d)]
+    return t.select(*cols)
+
+
 def margin_with(beta, d: int, x_prefix: str = "x") -> Column:
     """z = sum_i x_i * beta_i for one known coefficient vector, folded in as exact literals."""
     return F.expr(" + ".join(f"{x_prefix}{i + 1} * {double_literal(beta[i])}" for i in range(d)))

@@ -45,7 +45,7 @@ from raresignal.functions.logistic import (
     coef_cols,
     feature_cols,
     double_literal,
-    local_table,
+    coef_frame,
     margin_expr,
 )
 from pyspark import StorageLevel
@@ -88,8 +88,8 @@ def training_table(
 
     Every iteration re-reads this table, so it is checkpointed to the shared folder and
     cached; a lost executor recomputes its blocks from the checkpoint, not from the source.
-    The table is then narrowed (without a shuffle) to about ROWS_PER_PARTITION rows per
-    partition, or spread over exactly ``n_partitions`` partitions when that is given.
+    It is spread over one partition per ROWS_PER_PARTITION rows, and at least one per core,
+    or over exactly ``n_partitions`` partitions when that is given.
     """
     slim = df.select(
         F.col("fold").cast("int").alias("fold"), F.col("y").cast("int").alias("y"), *keep, *feature_cols(d)
@@ -97,15 +97,20 @@ def training_table(
     if n_partitions is not None:
         return materialize(slim.repartition(n_partitions))
     ck = materialize(slim)
-    target = max(1, -(-ck.count() // ROWS_PER_PARTITION))
-    if target >= ck.rdd.getNumPartitions():
+    spark = df.sparkSession
+    target = max(spark.sparkContext.defaultParallelism, -(-ck.count() // ROWS_PER_PARTITION))
+    if target == ck.rdd.getNumPartitions():
         return ck
-    narrow = ck.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
-    narrow.count()
+    # Fewer partitions than cores leaves cores idle every iteration; many small ones add
+    # task overhead to every iteration.  Either way one more materialisation fixes it.
+    spread = materialize(ck.repartition(target))
     release(ck)
-    return narrow
+    return spread
 
 
+# Batches up to this many models are summed with literal coefficients and no join.
+LITERAL_MODELS = 4
+
 # Rows per partition of a materialised training table: about 100 MB of 29 doubles.
 ROWS_PER_PARTITION = 400_000
 
@@ -146,12 +151,10 @@ def loss_and_gradient(
         return {}
     if len(models) > MAX_BROADCAST_MODELS:
         raise ValueError(f"{len(models)} models in one pass; at most {MAX_BROADCAST_MODELS}")
-    rows = [
-        (int(key), int(f), *[float(v) for v in beta])
-        for key, folds, beta in models
-        for f in folds
-    ]
-    mdf = local_table(spark, rows, ["_mid", "fold", *coef_cols(d)])
+    if len(models) <= LITERAL_MODELS:
+        return _literal_pass(data, models, d, with_gradient)
+    rows = [(key, f, beta) for key, folds, beta in models for f in folds]
+    mdf = coef_frame(spark, rows, d)
     joined = data.join(F.broadcast(mdf), "fold").select("_mid", "y", *feature_cols(d), margin_expr(d).alias("_z"))
     aggs = ["count(1) AS _n", f"sum({LOSS_SQL.format(z='_z')}) AS _loss"]
     if with_gradient:
@@ -164,6 +167,36 @@ def loss_and_gradient(
     return out
 
 
+def _literal_pass(
+    data: DataFrame,
+    models: list[tuple[int, tuple[int, ...], np.ndarray]],
+    d: int,
+    with_gradient: bool,
+) -> dict[int, tuple[int, float, np.ndarray | None]]:
+    """The same sums for a few models with their coefficients folded in as literals: one
+    global aggregate with conditional sums per model, no join and no broadcast."""
+    xs = feature_cols(d)
+    proj, aggs = [], []
+    for m, (key, folds, beta) in enumerate(models):
+        z = " + ".join(f"{x} * {double_literal(b)}" for x, b in zip(xs, beta))
+        inside = f"fold IN ({', '.join(str(int(f)) for f in folds)})"
+        proj += [F.expr(f"CASE WHEN {inside} THEN {z} END").alias(f"_z{m}")]
+    sel = data.select("y", *xs, *proj)
+    for m in range(len(models)):
+        z = f"_z{m}"
+        aggs += [f"count({z}) AS _n{m}", f"sum({LOSS_SQL.format(z=z)}) AS _l{m}"]
+        if with_gradient:
+            aggs += [f"sum(({WEIGHT_SQL.format(z=z)}) * {x}) AS _g{m}_{i}" for i, x in enumerate(xs, 1)]
+    r = sel.agg(*[F.expr(a) for a in aggs]).first()
+    out = {}
+    for m, (key, _, _) in enumerate(models):
+        if not r[f"_n{m}"]:
+            continue
+        g = np.array([r[f"_g{m}_{i}"] for i in range(1, d + 1)], dtype=float) if with_gradient else None
+        out[int(key)] = (int(r[f"_n{m}"]), float(r[f"_l{m}"]), g)
+    return out
+
+
 def directional_losses(
     spark: SparkSession,
     data: DataFrame,
@@ -178,12 +211,8 @@ def directional_losses(
     trying many steps costs one generated row per step and no extra dot products.
     Returns (key, step index) -> loss sum.
     """
-    rows = [
-        (int(key), int(f), *[float(v) for v in beta], *[float(v) for v in u])
-        for key, folds, beta, u in items
-        for f in folds
-    ]
-    mdf = local_table(spark, rows, ["_mid", "fold", *coef_cols(d), *coef_cols(d, "u")])
+    rows = [(key, f, beta, u) for key, folds, beta, u in items for f in folds]
+    mdf = coef_frame(spark, rows, d, vectors=("b", "u"))
     steps_sql = "array(" + ", ".join(double_literal(t) for t in steps) + ")"
     j = data.join(F.broadcast(mdf), "fold").select(
         "_mid",

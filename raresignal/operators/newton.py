@@ -25,7 +25,7 @@ from raresignal.functions.logistic import (
     coef_cols,
     feature_cols,
     gradient_weight,
-    local_table,
+    coef_frame,
     margin_expr,
     sigmoid,
     stable_log_loss,
@@ -37,8 +37,7 @@ DAMPING_STEPS = 20
 
 
 def _model_frame(spark: SparkSession, models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int) -> DataFrame:
-    rows = [(int(k), int(f), *[float(v) for v in b]) for k, folds, b in models for f in folds]
-    return local_table(spark, rows, ["_mid", "fold", *coef_cols(d)])
+    return coef_frame(spark, [(k, f, b) for k, folds, b in models for f in folds], d)
 
 
 def gradient_and_hessian(

@@ -209,7 +209,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ingested after the table's latest event time."""
     t = _once(spark, data_dir)
     latest = t.agg(F.max("event_ts")).first()[0]
-    delay = F.col("ingest_ts").cast("double") - F.col("event_ts").cast("double")
+    delay = F.expr("timestampdiff(MICROSECOND, event_ts, ingest_ts)") / F.lit(1e6)
     after = F.col("ingest_ts") > F.lit(latest) if latest is not None else F.lit(False)
     return t.groupBy(F.date_trunc("hour", "event_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_txns"),
