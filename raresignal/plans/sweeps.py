@@ -57,14 +57,24 @@ def run_cells(runs: DataFrame) -> DataFrame:
     )
 
 
-STATUS_ORDER = F.when(F.col("status") == "done", 0).when(F.col("status") == "failed", 1).otherwise(2)
+def fold_order_mean(fold: str, value: str) -> Column:
+    """Mean of ``value`` summed in fold order, so the result does not depend on how rows
+    reach the aggregate (a plain ``avg`` adds partial sums in task order)."""
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(fold), F.col(value))))
+    total = F.aggregate(ordered, F.lit(0.0), lambda acc, s: acc + s[value])
+    return total / F.size(ordered)
+
+
+def status_order() -> Column:
+    """Tie-break among log entries with the same time: done, then failed, then running."""
+    return F.when(F.col("status") == "done", 0).when(F.col("status") == "failed", 1).otherwise(2)
 
 
 def latest_states(log: DataFrame) -> DataFrame:
     """One row per logged cell: status and auc of its latest entry (a tie on logged_at
     prefers done, then failed, then running), attempts and last_at."""
     key = ["run_id", "lam", "fold"]
-    w = Window.partitionBy(*key).orderBy(F.col("logged_at").desc(), STATUS_ORDER)
+    w = Window.partitionBy(*key).orderBy(F.col("logged_at").desc(), status_order())
     ranked = log.withColumn("_r", F.row_number().over(w)).withColumn("attempts", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     return ranked.where(F.col("_r") == 1).select(
         "run_id", "lam", F.col("fold").cast("int"), "status", "auc", F.col("attempts").cast("long"), F.col("logged_at").alias("last_at")
@@ -134,7 +144,7 @@ def _complete_means(g: DataFrame) -> DataFrame:
     """(run_id, lam, mean_auc) for λ whose cells are all done; NULL mean if any auc is NULL."""
     per_lam = g.groupBy("run_id", "lam").agg(
         F.min(F.coalesce(F.col("status") == "done", F.lit(False)).cast("int")).alias("_all"),
-        F.avg("auc").alias("_avg"),
+        fold_order_mean("fold", "auc").alias("_avg"),
         F.max(F.col("auc").isNull().cast("int")).alias("_any_null"),
     )
     return per_lam.where(F.col("_all") == 1).select(
@@ -217,7 +227,7 @@ def cross_validate(
 def mean_by_lambda(cells: DataFrame) -> DataFrame:
     """Plain mean of the fold AUCs per λ; NULL if any fold AUC is NULL."""
     return cells.groupBy("lam").agg(
-        F.avg("auc").alias("_avg"), F.max(F.col("auc").isNull().cast("int")).alias("_null")
+        fold_order_mean("fold", "auc").alias("_avg"), F.max(F.col("auc").isNull().cast("int")).alias("_null")
     ).select("lam", F.when(F.col("_null") == 0, F.col("_avg")).alias("mean_auc"))
 
 
