@@ -50,7 +50,7 @@ from raresignal.functions.logistic import (
 )
 from pyspark import StorageLevel
 
-from raresignal.session import materialize, release
+from raresignal.session import materialize, release, scoped_conf
 
 
 @dataclass(frozen=True)
@@ -298,55 +298,58 @@ def fit_batch(
     active = [s.key for s in specs if s.max_iter > 0]
     t0 = time.perf_counter()
     k = 0
-    while active:
-        k += 1
-        sums = loss_and_gradient(
-            spark, data, [(key, folds_of[key], results[key].beta) for key in active], d
-        )
-        finished: list[int] = []
-        searches = []
-        for key in active:
-            res, s = results[key], spec_of[key]
-            _, loss, g = sums[key]
-            loss += s.lam * float(res.beta @ res.beta)
-            g = g + 2.0 * s.lam * res.beta
-            _check_finite(key, loss, g)
-            norm = float(np.sqrt(g @ g))
-            if line_search:
-                if norm <= s.eps:
-                    res.final_grad_norm, res.converged = norm, True
-                    res.trace.append((k, loss, norm, 0.0, time.perf_counter() - t0))
-                    finished.append(key)
-                    continue
-                searches.append((key, folds_of[key], res.beta, s.lam, loss, g))
-                res.trace.append((k, loss, norm, float("nan"), 0.0))
-                continue
-            step = res.gain / k**s.power
-            res.beta = res.beta - step * g
-            res.iterations = k
-            res.final_grad_norm = norm
-            res.trace.append((k, loss, norm, step, time.perf_counter() - t0))
-            if norm <= s.eps:
-                res.converged = True
-                finished.append(key)
-            elif k >= s.max_iter:
-                finished.append(key)
-        if searches:
-            chosen = backtrack(spark, data, searches, d)
-            for key, _, beta, _, _, g in searches:
+    # Each iteration is the same small aggregate over a materialised, evenly spread table;
+    # adaptive re-planning has nothing to improve there but adds planning time to every pass.
+    with scoped_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        while active:
+            k += 1
+            sums = loss_and_gradient(
+                spark, data, [(key, folds_of[key], results[key].beta) for key in active], d
+            )
+            finished: list[int] = []
+            searches = []
+            for key in active:
                 res, s = results[key], spec_of[key]
-                t, _ = chosen[key]
-                if t is None:
-                    raise FloatingPointError(f"model {key}: no backtracking step decreases the loss")
-                res.beta = beta - t * g
+                _, loss, g = sums[key]
+                loss += s.lam * float(res.beta @ res.beta)
+                g = g + 2.0 * s.lam * res.beta
+                _check_finite(key, loss, g)
+                norm = float(np.sqrt(g @ g))
+                if line_search:
+                    if norm <= s.eps:
+                        res.final_grad_norm, res.converged = norm, True
+                        res.trace.append((k, loss, norm, 0.0, time.perf_counter() - t0))
+                        finished.append(key)
+                        continue
+                    searches.append((key, folds_of[key], res.beta, s.lam, loss, g))
+                    res.trace.append((k, loss, norm, float("nan"), 0.0))
+                    continue
+                step = res.gain / k**s.power
+                res.beta = res.beta - step * g
                 res.iterations = k
-                it, loss, norm, _, _ = res.trace[-1]
-                res.trace[-1] = (it, loss, norm, t, time.perf_counter() - t0)
                 res.final_grad_norm = norm
-                if k >= s.max_iter:
+                res.trace.append((k, loss, norm, step, time.perf_counter() - t0))
+                if norm <= s.eps:
+                    res.converged = True
+                    finished.append(key)
+                elif k >= s.max_iter:
                     finished.append(key)
-        done = set(finished)
-        active = [key for key in active if key not in done]
+            if searches:
+                chosen = backtrack(spark, data, searches, d)
+                for key, _, beta, _, _, g in searches:
+                    res, s = results[key], spec_of[key]
+                    t, _ = chosen[key]
+                    if t is None:
+                        raise FloatingPointError(f"model {key}: no backtracking step decreases the loss")
+                    res.beta = beta - t * g
+                    res.iterations = k
+                    it, loss, norm, _, _ = res.trace[-1]
+                    res.trace[-1] = (it, loss, norm, t, time.perf_counter() - t0)
+                    res.final_grad_norm = norm
+                    if k >= s.max_iter:
+                        finished.append(key)
+            done = set(finished)
+            active = [key for key in active if key not in done]
     if final_loss:
         sums = loss_and_gradient(
             spark, data, [(key, folds_of[key], r.beta) for key, r in results.items()], d, with_gradient=False
