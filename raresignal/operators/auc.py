@@ -27,7 +27,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 128
+from raresignal.session import materialize
+
+# Distinct margins one running-sum window may hold; larger groups are cut into buckets.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 1024
 
 
 def _counts(scored: DataFrame, groups: list[str], margin: str, label: str) -> DataFrame:
@@ -38,8 +42,17 @@ def _counts(scored: DataFrame, groups: list[str], margin: str, label: str) -> Da
     )
 
 
-def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int) -> DataFrame:
+def bucket_count(counts: DataFrame, groups: list[str]) -> int:
+    """Buckets per group so that no running-sum window holds more than about
+    ROWS_PER_BUCKET distinct margins of the largest group (one small aggregate)."""
+    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(1, -(-largest // ROWS_PER_BUCKET))))
+
+
+def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int | None) -> DataFrame:
     """counts: groups, _m (distinct within a group), _p, _q -> groups, n_pos, n_neg, auc, pr_auc."""
+    if n_buckets is None:
+        n_buckets = bucket_count(counts, groups)
     if n_buckets > 1:
         fracs = [i / n_buckets for i in range(1, n_buckets)]
         cut_agg = [F.percentile_approx("_m", fracs, 10 * n_buckets).alias("_cuts")]
@@ -51,6 +64,9 @@ def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int) ->
     bucketed = counts.join(totals, groups).withColumn(
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_m")))
     ).drop("_cuts")
+    if n_buckets > 1:
+        # The bucket of each margin is used twice below; compute it once.
+        bucketed = materialize(bucketed, cache=False)
 
     in_bucket = (
         Window.partitionBy(*groups, "_b")
@@ -61,9 +77,7 @@ def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int) ->
         "_cq", F.sum("_q").over(in_bucket)
     )
 
-    bucket_tot = counts.join(totals.select(*groups, "_cuts"), groups).groupBy(
-        *groups, F.size(F.filter("_cuts", lambda c: c < F.col("_m"))).alias("_b")
-    ).agg(F.sum("_p").alias("_bp"), F.sum("_q").alias("_bq"))
+    bucket_tot = bucketed.groupBy(*groups, "_b").agg(F.sum("_p").alias("_bp"), F.sum("_q").alias("_bq"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -116,7 +130,7 @@ def exact_auc(
     groups: list[str] | tuple[str, ...] = (),
     margin: str = "margin",
     label: str = "y",
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC and PR AUC of ``margin`` against ``label`` (+1 / -1) per group.
 
@@ -126,9 +140,19 @@ def exact_auc(
     groups = list(groups)
     if not groups:
         scored = scored.withColumn("_all", F.lit(0))
-        out = _areas_from_counts(_counts(scored, ["_all"], margin, label), ["_all"], n_buckets)
+        out = _areas_from_counts(_stored_counts(scored, ["_all"], margin, label), ["_all"], n_buckets)
         return out.drop("_all")
-    return _areas_from_counts(_counts(scored, groups, margin, label), groups, n_buckets)
+    return _areas_from_counts(_stored_counts(scored, groups, margin, label), groups, n_buckets)
+
+
+def _stored_counts(scored: DataFrame, groups: list[str], margin: str, label: str) -> DataFrame:
+    """The class counts, written once as a table in the shared checkpoint folder.
+
+    The later steps read the counts three times (cut points, running sums, bucket totals);
+    reading them back from the checkpoint spares three more runs of whatever scan,
+    deduplication and scoring produced ``scored``.
+    """
+    return materialize(_counts(scored, groups, margin, label), cache=False)
 
 
 def log_bin(margin: Column, rel_width: float = 1e-3, floor_abs: float = 1e-9) -> Column:

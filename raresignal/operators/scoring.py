@@ -2,13 +2,13 @@
 
 Rows carry inputs as double columns ``x1 .. xd``.  Model tables are small (one row per
 fitted model), so their coefficients are brought to the driver once, after a bound on
-their number is checked, and enter the plan as exact literals:
+their number is checked, and enter the plan as exact values:
 
-* every model on every row: each row computes one margin per model inside a single
-  generated projection and emits one (model_id, margin) row per model; the row side is
-  never shuffled or joined.
-* each model on its own fold: a broadcast hash join on ``fold`` against an inline table of
-  (model_id, fold, b1..bd), so each row meets only the models evaluated on its fold.
+* each model on its own folds: a broadcast hash join on ``fold`` against an inline table of
+  (model_id, fold, b1..bd), so each row meets only the models evaluated on its fold and
+  the row side is never shuffled.
+* every model on every row: the same join with the model table repeated for every fold.
+* one model: the coefficients folded into the margin expression as literals.
 """
 
 from __future__ import annotations
@@ -20,13 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresignal.config import MAX_BROADCAST_MODELS, N_FEATURES, TEST_FOLD
-from raresignal.functions.logistic import coef_cols, double_literal, local_table, margin_expr, sigmoid
+from raresignal.functions.logistic import coef_frame, double_literal, margin_expr, sigmoid
 from raresignal.sources.models import valid_models
 
-# Most models scored in one generated projection; larger model sets are scored in chunks.
-INLINE_MODELS = 64
-
-
 @dataclass(frozen=True)
 class StoredModel:
     model_id: int
@@ -84,23 +80,24 @@ def _margin_literal_sql(beta: np.ndarray, x_prefix: str = "x") -> str:
     return " + ".join(f"{x_prefix}{i + 1} * {double_literal(v)}" for i, v in enumerate(beta))
 
 
-def score_every(rows: DataFrame, models: list[StoredModel], keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (model, input row): model_id, the ``keep`` columns, margin, score."""
-    if not models:
-        return rows.select(
-            F.lit(None).cast("long").alias("model_id"), *keep, F.lit(None).cast("double").alias("margin")
-        ).where(F.lit(False)).withColumn("score", sigmoid(F.col("margin")))
-    parts = []
-    for i in range(0, len(models), INLINE_MODELS):
-        chunk = models[i : i + INLINE_MODELS]
-        structs = ", ".join(
-            f"named_struct('model_id', {m.model_id}L, 'margin', {_margin_literal_sql(m.beta)})" for m in chunk
-        )
-        parts.append(rows.select(*keep, F.expr(f"inline(array({structs}))")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model_id", *keep, "margin").withColumn("score", sigmoid(F.col("margin")))
+def score_every(
+    rows: DataFrame, models: list[StoredModel], folds: list[int], keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per (model, input row): model_id, the ``keep`` columns, margin, score.
+
+    ``folds`` lists every fold value the rows can hold.  The model table is repeated once
+    per fold and broadcast-hash-joined on ``fold``, so every row meets every model through
+    an equi-join on a small, size-checked table, and the margin is one compact expression
+    over columns whatever the number of models.
+    """
+    entries = [(m.model_id, int(f), m.beta) for m in models for f in folds]
+    scored = score_on_folds(rows, entries, keep=tuple(c for c in keep if c != "fold"))
+    return scored.select("model_id", *keep, "margin", "score")
+
+
+def fold_values(txns: DataFrame) -> list[int]:
+    """Distinct fold values of a table; only the fold column is read."""
+    return sorted(int(r["fold"]) for r in txns.select("fold").distinct().collect() if r["fold"] is not None)
 
 
 def score_one(rows: DataFrame, model: StoredModel, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -112,8 +109,7 @@ def score_one(rows: DataFrame, model: StoredModel, keep: tuple[str, ...] = ()) -
 
 def coef_table(spark: SparkSession, entries: list[tuple[int, int, np.ndarray]], d: int = N_FEATURES) -> DataFrame:
     """Inline table of (model_id, fold, b1..bd) for ``entries`` of (model_id, fold, beta)."""
-    rows = [(int(k), int(f), *[float(v) for v in beta]) for k, f, beta in entries]
-    return local_table(spark, rows, ["model_id", "fold", *coef_cols(d)])
+    return coef_frame(spark, entries, d, key="model_id")
 
 
 def score_on_folds(
@@ -128,7 +124,8 @@ def score_on_folds(
     fold, the ``keep`` columns, margin, score.
     """
     if not entries:
-        return score_every(rows, [], ("fold", *keep))
+        empty = rows.select(F.lit(None).cast("long").alias("model_id"), "fold", *keep, F.lit(None).cast("double").alias("margin"))
+        return empty.where(F.lit(False)).withColumn("score", sigmoid(F.col("margin")))
     coefs = coef_table(rows.sparkSession, entries, d)
     joined = rows.join(F.broadcast(coefs), "fold")
     return joined.select("model_id", "fold", *keep, margin_expr(d).alias("margin")).withColumn(

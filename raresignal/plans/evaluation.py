@@ -21,6 +21,7 @@ from raresignal.operators.descent import directional_losses
 from raresignal.operators.scoring import (
     StoredModel,
     coef_table,
+    fold_values,
     load_models,
     on_eval_folds,
     refit_model,
@@ -39,6 +40,10 @@ def _models(spark: SparkSession, data_dir: str) -> list[StoredModel]:
     return load_models(common.models(spark, data_dir))
 
 
+def _folds(spark: SparkSession, data_dir: str) -> list[int]:
+    return fold_values(common.txns(spark, data_dir))
+
+
 def _model_keys(spark: SparkSession, models: list[StoredModel]) -> DataFrame:
     rows = [(m.model_id, m.eval_fold) for m in models] or [(-1, -1)]
     keys = local_table(spark, rows, ["model_id", "eval_fold"])
@@ -121,7 +126,7 @@ def threshold_for_recall(spark: SparkSession, data_dir: str, target: float = 0.8
 def model_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of every valid model on every fold present among usable rows."""
     models = _models(spark, data_dir)
-    scored = score_every(common.usable(spark, data_dir), models, keep=("fold", "y"))
+    scored = score_every(common.usable(spark, data_dir), models, _folds(spark, data_dir), keep=("fold", "y"))
     areas = exact_auc(scored, ["model_id", "fold"])
     return areas.select("model_id", F.col("fold").cast("int").alias("fold"), "n_pos", "n_neg", "auc")
 
@@ -129,7 +134,7 @@ def model_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_outcome(spark: SparkSession, data_dir: str, tau: float = TAU) -> DataFrame:
     """TP / FP / TN / FN tag of every usable transaction under every valid model."""
     models = _models(spark, data_dir)
-    scored = score_every(common.usable(spark, data_dir), models, keep=("txn_id", "y"))
+    scored = score_every(common.usable(spark, data_dir), models, _folds(spark, data_dir), keep=("txn_id", "y"))
     pos = F.col("score") > F.lit(float(tau))
     outcome = (
         F.when(pos & (F.col("y") == 1), "TP").when(pos, "FP").when(F.col("y") == 1, "FN").otherwise("TN")
@@ -140,7 +145,7 @@ def classify_outcome(spark: SparkSession, data_dir: str, tau: float = TAU) -> Da
 def row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overflow-free logistic loss of every usable transaction under every valid model."""
     models = _models(spark, data_dir)
-    scored = score_every(common.usable(spark, data_dir), models, keep=("txn_id", "y"))
+    scored = score_every(common.usable(spark, data_dir), models, _folds(spark, data_dir), keep=("txn_id", "y"))
     return scored.select("model_id", "txn_id", "margin", F.expr(LOSS_SQL.format(z="margin")).alias("loss"))
 
 
@@ -148,7 +153,7 @@ def row_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient weight r and contribution r * x of every usable transaction per valid model."""
     models = _models(spark, data_dir)
     xs = feature_cols(N_FEATURES)
-    scored = score_every(common.usable(spark, data_dir), models, keep=("txn_id", "y", *xs))
+    scored = score_every(common.usable(spark, data_dir), models, _folds(spark, data_dir), keep=("txn_id", "y", *xs))
     r = scored.withColumn("r", F.expr(WEIGHT_SQL.format(z="margin")))
     return r.select("model_id", "txn_id", "r", F.array(*[F.col("r") * F.col(x) for x in xs]).alias("grad"))
 
@@ -162,7 +167,7 @@ def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = job_dir(spark, out_dir, "batch-score")
     cands = common.models(spark, data_dir).where((F.col("origin") == "sweep") & F.col("held_out").isNull())
     models = load_models(cands)
-    scored = score_every(common.scorable(spark, data_dir), models, keep=("txn_id",)).select(
+    scored = score_every(common.scorable(spark, data_dir), models, _folds(spark, data_dir), keep=("txn_id",)).select(
         "model_id", "txn_id", "margin", "score", (F.col("score") > F.lit(TAU)).alias("flagged")
     )
     scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(
@@ -432,7 +437,7 @@ def evaluate_model_on_fold_file(spark: SparkSession, data_dir: str, test_fold: i
     """Every valid model on the accepted lines of the raw test-fold file: AUC and counts."""
     models = _models(spark, data_dir)
     rows = common.fold_file_rows(spark, data_dir).where(F.col("fold") == test_fold)
-    scored = score_every(rows, models, keep=("y",))
+    scored = score_every(rows, models, [test_fold], keep=("y",))
     areas = exact_auc(scored, ["model_id"])
     counts = confusion_counts(scored, ["model_id"], tau)
     keys = _model_keys(spark, models)

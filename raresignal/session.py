@@ -41,13 +41,21 @@ def job_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def materialize(df: DataFrame, *, cache: bool = True) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder and keep it
-    cached.  Lost executors then recompute cached blocks from the checkpoint files instead of
-    re-running the scans and shuffles that built the table."""
-    checkpoint_root(df.sparkSession)
-    out = df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by writing it as a Parquet table under the shared
+    checkpoint folder and reading it back (optionally cached).
+
+    One job computes and writes the rows; lost executors then re-read their blocks from
+    those files instead of re-running the scans and shuffles that built the table.  (An
+    RDD checkpoint of an unpersisted frame would compute it twice: once for the action and
+    once more to write the checkpoint files.)
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    out = spark.read.parquet(path)
     if cache:
         out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
     return out
 
 
