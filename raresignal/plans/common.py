@@ -51,6 +51,17 @@ def scorable(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
     return scorable_rows(txns(spark, data_dir), keep)
 
 
+def scorable_copies(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with valid inputs, repeated deliveries still present: txn_id, fold, class, the
+    ``keep`` columns, x1..x29.  Copies are identical, so a job may score first and drop
+    repeats afterwards, shuffling a few narrow columns instead of all 29 inputs."""
+    from raresignal.sources.transactions import features_ok, model_inputs
+
+    base = ("txn_id", "fold", "class")
+    extra = [c for c in keep if c not in base]
+    return txns(spark, data_dir).where(features_ok()).select(*base, *extra, *model_inputs())
+
+
 def fold_file_rows(spark: SparkSession, data_dir: str, d: int = N_FEATURES) -> DataFrame:
     """Accepted fold-file lines as fold, y, x1..xd (repeated lines kept)."""
     acc = accepted_rows(fold_lines(spark, data_dir))

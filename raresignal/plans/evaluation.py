@@ -184,7 +184,7 @@ def rank_scores(spark: SparkSession, data_dir: str, lam: float = REFIT_LAM) -> D
     partition its offset, so no step holds all rows in one task.
     """
     model = refit_model(common.models(spark, data_dir), lam)
-    scored = score_one(common.scorable(spark, data_dir), model, keep=("txn_id",))
+    scored = score_one(common.scorable_copies(spark, data_dir), model, keep=("txn_id",)).dropDuplicates(["txn_id"])
     ordered = materialize(scored.orderBy("margin", "txn_id").withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     ))
@@ -350,7 +350,8 @@ def card_risk_summary(spark: SparkSession, data_dir: str, lam: float = REFIT_LAM
     """Risk per card under the refit model.  A plain two-phase aggregate: partial sums per
     task mean even the hot card reaches the shuffle as one row per task."""
     model = refit_model(common.models(spark, data_dir), lam)
-    scored = score_one(common.scorable(spark, data_dir, keep=("card_id",)), model, keep=("card_id", "class"))
+    copies = common.scorable_copies(spark, data_dir, keep=("card_id",))
+    scored = score_one(copies, model, keep=("txn_id", "card_id", "class")).dropDuplicates(["txn_id"])
     return scored.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.sum(F.when(F.col("score") > F.lit(TAU), 1).otherwise(0)).cast("long").alias("n_flagged"),
@@ -367,9 +368,11 @@ def alert_top_k(spark: SparkSession, data_dir: str, k: int = 100, lam: float = R
     the shuffle, so a day's window only sorts ``k`` rows per map task.
     """
     model = refit_model(common.models(spark, data_dir), lam)
-    rows = common.scorable(spark, data_dir, keep=("card_id", "amount", "event_ts"))
-    scored = score_one(rows, model, keep=("txn_id", "card_id", "amount", "event_ts")).withColumn(
-        "day", F.to_date("event_ts")
+    rows = common.scorable_copies(spark, data_dir, keep=("card_id", "amount", "event_ts"))
+    scored = (
+        score_one(rows, model, keep=("txn_id", "card_id", "amount", "event_ts"))
+        .dropDuplicates(["txn_id"])
+        .withColumn("day", F.to_date("event_ts"))
     )
     w = Window.partitionBy("day").orderBy(F.col("margin").desc(), F.col("txn_id"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
