@@ -189,14 +189,3 @@ def binned_auc(
     binned = scored.select(*groups, log_bin(F.col(margin), rel_width).alias("_bin"), F.col(label))
     return _areas_from_counts(_counts(binned, groups, "_bin", label), groups, 1)
 
-
-def auc_column_names() -> list[str]:
-    return ["n_pos", "n_neg", "auc", "pr_auc"]
-
-
-def null_safe_mean(values: list[Column]) -> Column:
-    """Plain mean of the given columns, NULL if any is NULL."""
-    total = values[0]
-    for v in values[1:]:
-        total = total + v
-    return total / F.lit(float(len(values)))

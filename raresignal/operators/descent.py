@@ -25,6 +25,7 @@ import time
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +49,7 @@ from raresignal.functions.logistic import (
     coef_frame,
     margin_expr,
 )
-from pyspark import StorageLevel
-
-from raresignal.session import materialize, release, scoped_conf
+from raresignal.session import materialize, scoped_conf
 
 
 @dataclass(frozen=True)
@@ -86,25 +85,24 @@ def training_table(
 ) -> DataFrame:
     """Project fold, y, the ``keep`` columns and x1..xd and materialise them.
 
-    Every iteration re-reads this table, so it is checkpointed to the shared folder and
-    cached; a lost executor recomputes its blocks from the checkpoint, not from the source.
+    Every iteration re-reads this table, so it is written as a table in the shared
+    checkpoint folder and cached; a lost executor recomputes its blocks from those files,
+    not from the source.
     It is spread over one partition per ROWS_PER_PARTITION rows, and at least one per core,
     or over exactly ``n_partitions`` partitions when that is given.
     """
     slim = df.select(
         F.col("fold").cast("int").alias("fold"), F.col("y").cast("int").alias("y"), *keep, *feature_cols(d)
     )
-    if n_partitions is not None:
-        return materialize(slim.repartition(n_partitions))
-    ck = materialize(slim)
+    stored = materialize(slim, cache=False)
     spark = df.sparkSession
-    target = max(spark.sparkContext.defaultParallelism, -(-ck.count() // ROWS_PER_PARTITION))
-    if target == ck.rdd.getNumPartitions():
-        return ck
-    # Fewer partitions than cores leaves cores idle every iteration; many small ones add
-    # task overhead to every iteration.  Either way one more materialisation fixes it.
-    spread = materialize(ck.repartition(target))
-    release(ck)
+    if n_partitions is None:
+        n_partitions = max(spark.sparkContext.defaultParallelism, -(-stored.count() // ROWS_PER_PARTITION))
+    # Reading the written table back may merge small files into few partitions; spread it
+    # so every core works on every iteration.  The cached blocks recompute from the files.
+    spread = stored if stored.rdd.getNumPartitions() == n_partitions else stored.repartition(n_partitions)
+    spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
     return spread
 
 
@@ -359,45 +357,6 @@ def fit_batch(
     return [results[s.key] for s in specs]
 
 
-def results_frame(spark: SparkSession, results: list[FitResult], extra: dict[int, dict] | None = None) -> DataFrame:
-    """Fitted models as a small DataFrame: key, lam, beta, n_train, gain, iterations,
-    final_grad_norm, converged, final_loss, plus optional per-key extra columns."""
-    extra = extra or {}
-    extra_names = sorted({n for e in extra.values() for n in e})
-    schema = T.StructType(
-        [
-            T.StructField("key", T.LongType()),
-            T.StructField("lam", T.DoubleType()),
-            T.StructField("beta", T.ArrayType(T.DoubleType())),
-            T.StructField("n_train", T.LongType()),
-            T.StructField("gain", T.DoubleType()),
-            T.StructField("iterations", T.IntegerType()),
-            T.StructField("final_grad_norm", T.DoubleType()),
-            T.StructField("converged", T.BooleanType()),
-            T.StructField("final_loss", T.DoubleType()),
-        ]
-    )
-    rows = [
-        (
-            r.key,
-            float(r.lam),
-            [float(v) for v in r.beta],
-            r.n_train,
-            float(r.gain),
-            r.iterations,
-            r.final_grad_norm,
-            r.converged,
-            r.final_loss,
-        )
-        for r in results
-    ]
-    df = spark.createDataFrame(rows, schema)
-    for name in extra_names:
-        vals = {k: e.get(name) for k, e in extra.items()}
-        m = F.create_map(*[x for k, v in vals.items() for x in (F.lit(k), F.lit(v))])
-        df = df.withColumn(name, m[F.col("key")])
-    return df
-
 
 def trace_frame(spark: SparkSession, results: list[FitResult]) -> DataFrame:
     """Per-iteration trace of every fit: key, iter, loss, grad_norm, step, elapsed_s."""

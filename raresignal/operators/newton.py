@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from raresignal.config import MAX_BROADCAST_MODELS, N_FEATURES
 from raresignal.functions.logistic import (
-    coef_cols,
     feature_cols,
     gradient_weight,
     coef_frame,

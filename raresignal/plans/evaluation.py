@@ -29,7 +29,7 @@ from raresignal.operators.scoring import (
     score_one,
 )
 from raresignal.plans import common
-from raresignal.session import checkpoint_root, job_dir, materialize, release
+from raresignal.session import job_dir, materialize, release
 from raresignal.sources.models import model_reject_reason
 
 TAU = 0.5

@@ -89,7 +89,3 @@ def evaluate_on_folds(
         r = got.get(int(k))
         out.append((int(k), r["n_pos"], r["n_neg"], r["auc"], r["pr_auc"]) if r else (int(k), 0, 0, None, None))
     return spark.createDataFrame(out, "model_id long, n_pos bigint, n_neg bigint, auc double, pr_auc double")
-
-
-def results_by_key(results: list[FitResult]) -> dict[int, FitResult]:
-    return {r.key: r for r in results}

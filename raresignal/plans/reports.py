@@ -9,8 +9,6 @@ sums and counts, which Spark combines inside each task before shuffling.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

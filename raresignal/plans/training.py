@@ -23,7 +23,7 @@ from raresignal.operators.newton import newton_fit
 from raresignal.plans import common
 from raresignal.plans.fitting import Cell, evaluate_on_folds, fit_cells
 from raresignal.session import job_dir, release
-from raresignal.sources.models import refit_model, valid_models
+from raresignal.sources.models import refit_model
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresignal.config import MAX_BROADCAST_MODELS, N_FEATURES, TEST_FOLD
-from raresignal.functions.logistic import unpack_array
+from raresignal.config import N_FEATURES, TEST_FOLD
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:
@@ -33,21 +32,6 @@ def eval_fold() -> Column:
     return F.coalesce(F.col("held_out"), F.lit(TEST_FOLD)).cast("int")
 
 
-def with_coefs(models: DataFrame, d: int = N_FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
-    """model_id, the ``keep`` columns and coefficient columns b1 .. bd."""
-    return models.select("model_id", *keep, *unpack_array("beta", d, "b"))
-
-
-def checked_broadcast(models: DataFrame, limit: int = MAX_BROADCAST_MODELS) -> DataFrame:
-    """Broadcast a model table after proving it is small.
-
-    Counting a model table is cheap; a table above ``limit`` rows is refused rather than
-    shipped to every task.
-    """
-    n = models.count()
-    if n > limit:
-        raise ValueError(f"model table has {n} rows; at most {limit} can be broadcast")
-    return F.broadcast(models)
 
 
 def refit_model(models: DataFrame, lam: float, d: int = N_FEATURES) -> DataFrame:

@@ -94,9 +94,6 @@ def dedupe_txns(spark: SparkSession, source: str, out: str, checkpoint: str, fil
     )
 
 
-def _scorable(df: DataFrame) -> DataFrame:
-    return df.where(features_ok())
-
 
 def score_txns(
     spark: SparkSession, source: str, model: StoredModel, out: str, checkpoint: str, files_per_batch: int | None = None
