@@ -10,12 +10,13 @@ Iteration k (from 1) computes the gradient g at the current beta and applies
 iteration whose gradient norm is at most ``eps`` (that update still applies) or after
 ``max_iter`` iterations.
 
-Many models train together.  Each iteration is ONE Spark aggregation over the cached
-training table: a small table of (model, training fold, coefficients) is broadcast and
-hash-joined on ``fold``, so every row meets exactly the models that train on it; the
-margin, loss and gradient weight are native expressions, and a two-phase ``groupBy(model)``
-sums the loss and the d gradient components.  Only d + 2 numbers per model reach the
-driver, which updates the coefficients and drops finished models from the next pass.
+Many models train together.  Each iteration is ONE Spark pass over the cached training
+table: every task multiplies its rows by the broadcast coefficient matrix of all active
+models, masks the models that do not train on each row's fold, and emits per-model partial
+sums that a ``groupBy(model)`` adds up (see :mod:`raresignal.operators.blocks`).  A batch of
+a few models skips Python entirely: their coefficients are folded into native expressions
+of one global aggregate.  Only d + 2 numbers per model reach the driver, which updates the
+coefficients and drops finished models from the next pass.
 """
 
 from __future__ import annotations
@@ -43,12 +44,10 @@ from raresignal.config import (
 from raresignal.functions.logistic import (
     LOSS_SQL,
     WEIGHT_SQL,
-    coef_cols,
     feature_cols,
     double_literal,
-    coef_frame,
-    margin_expr,
 )
+from raresignal.operators.blocks import matrix_directional_losses, matrix_loss_and_gradient
 from raresignal.session import materialize, scoped_conf
 
 
@@ -126,13 +125,6 @@ def split_size(stats: dict[int, tuple[int, float]], folds: tuple[int, ...]) -> t
     return n, ss
 
 
-def _model_schema(d: int) -> T.StructType:
-    return T.StructType(
-        [T.StructField("_mid", T.LongType(), False), T.StructField("fold", T.IntegerType(), False)]
-        + [T.StructField(c, T.DoubleType(), False) for c in coef_cols(d)]
-    )
-
-
 def loss_and_gradient(
     spark: SparkSession,
     data: DataFrame,
@@ -151,18 +143,7 @@ def loss_and_gradient(
         raise ValueError(f"{len(models)} models in one pass; at most {MAX_BROADCAST_MODELS}")
     if len(models) <= LITERAL_MODELS:
         return _literal_pass(data, models, d, with_gradient)
-    rows = [(key, f, beta) for key, folds, beta in models for f in folds]
-    mdf = coef_frame(spark, rows, d)
-    joined = data.join(F.broadcast(mdf), "fold").select("_mid", "y", *feature_cols(d), margin_expr(d).alias("_z"))
-    aggs = ["count(1) AS _n", f"sum({LOSS_SQL.format(z='_z')}) AS _loss"]
-    if with_gradient:
-        joined = joined.withColumn("_r", F.expr(WEIGHT_SQL.format(z="_z")))
-        aggs += [f"sum(_r * {x}) AS _g{i}" for i, x in enumerate(feature_cols(d), 1)]
-    out = {}
-    for r in joined.groupBy("_mid").agg(*[F.expr(a) for a in aggs]).collect():
-        g = np.array([r[f"_g{i}"] for i in range(1, d + 1)], dtype=float) if with_gradient else None
-        out[int(r["_mid"])] = (int(r["_n"]), float(r["_loss"]), g)
-    return out
+    return matrix_loss_and_gradient(spark, data, models, d, with_gradient)
 
 
 def _literal_pass(
@@ -206,22 +187,12 @@ def directional_losses(
 
     ``items``: (key, training folds, beta, direction u).  Each row computes its two margins
     ``beta.x`` and ``u.x`` once; every candidate margin is then ``beta.x - t * u.x``, so
-    trying many steps costs one generated row per step and no extra dot products.
+    trying many steps costs no extra dot products.
     Returns (key, step index) -> loss sum.
     """
-    rows = [(key, f, beta, u) for key, folds, beta, u in items for f in folds]
-    mdf = coef_frame(spark, rows, d, vectors=("b", "u"))
-    steps_sql = "array(" + ", ".join(double_literal(t) for t in steps) + ")"
-    j = data.join(F.broadcast(mdf), "fold").select(
-        "_mid",
-        "y",
-        margin_expr(d).alias("_z0"),
-        margin_expr(d, b_prefix="u").alias("_zu"),
-    )
-    cand = j.select("_mid", "y", "_z0", "_zu", F.posexplode(F.expr(steps_sql)).alias("_j", "_t"))
-    loss = F.expr(LOSS_SQL.format(z="(_z0 - _t * _zu)"))
-    out = cand.groupBy("_mid", "_j").agg(F.sum(loss).alias("_loss")).collect()
-    return {(int(r["_mid"]), int(r["_j"])): float(r["_loss"]) for r in out}
+    if not items:
+        return {}
+    return matrix_directional_losses(spark, data, items, steps, d)
 
 
 def _check_finite(key: int, loss: float, g: np.ndarray | None) -> None:
