@@ -341,9 +341,25 @@ def cv_auc_from_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_day(spark: SparkSession, data_dir: str, lam: float = REFIT_LAM, test_fold: int = 4) -> DataFrame:
     """Test-fold ROC AUC of the refit model per day of event_ts."""
     model = refit_model(common.models(spark, data_dir), lam)
-    rows = common.usable(spark, data_dir, keep=("event_ts",)).where(F.col("fold") == test_fold)
-    scored = score_one(rows, model, keep=("y", "event_ts")).withColumn("day", F.to_date("event_ts"))
-    return exact_auc(scored, ["day"]).select("day", "n_pos", "n_neg", "auc")
+    scored = _test_fold_scores(spark, data_dir, model, test_fold, keep=("event_ts",))
+    return exact_auc(scored.withColumn("day", F.to_date("event_ts")), ["day"]).select("day", "n_pos", "n_neg", "auc")
+
+
+def _test_fold_scores(
+    spark: SparkSession, data_dir: str, model: StoredModel, test_fold: int, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Labelled rows of one fold scored by ``model``, once per txn_id: y (+1 / -1), the
+    ``keep`` columns, margin and score.
+
+    Repeated deliveries are identical copies, so the fold filter runs in the scan and the
+    repeats are dropped after scoring, shuffling only txn_id, y, ``keep`` and the scores.
+    """
+    rows = common.scorable_copies(spark, data_dir, keep=keep).where(
+        (F.col("fold") == test_fold) & F.col("class").isNotNull()
+    )
+    scored = score_one(rows, model, keep=("txn_id", "class", *keep)).dropDuplicates(["txn_id"])
+    y = F.when(F.col("class") == 1, 1).otherwise(-1).alias("y")
+    return scored.select(y, *keep, "margin", "score")
 
 
 def card_risk_summary(spark: SparkSession, data_dir: str, lam: float = REFIT_LAM) -> DataFrame:
@@ -379,6 +395,73 @@ def alert_top_k(spark: SparkSession, data_dir: str, k: int = 100, lam: float = R
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "txn_id", "card_id", "amount", "score")
 
 
+# Rank accuracy of the quantile sketch behind score deciles and daily score quantiles:
+# cut points are within 1/QUANTILE_ACCURACY of the exact rank (exact on small tables).
+QUANTILE_ACCURACY = 100_000
+
+
+def calibration_by_decile(spark: SparkSession, data_dir: str, lam: float = REFIT_LAM, test_fold: int = 4) -> DataFrame:
+    """Observed fraud rate per score decile of the refit model on the test fold.
+
+    A calibrated model's mean score in each decile matches the fraud rate observed there.
+    The nine decile cut points come from one distributed quantile-sketch aggregate (partial
+    sketches merge per task, so no sort and no single task holds the fold); every row is
+    then counted exactly in the bucket its score falls in, ``decile = 1 + #(cuts < score)``
+    with the cuts as literals, through a plain two-phase aggregate.  Deciles with no rows (many tied scores) are absent.
+    """
+    model = refit_model(common.models(spark, data_dir), lam)
+    scored = materialize(_test_fold_scores(spark, data_dir, model, test_fold))
+    probs = F.array(*[F.lit(q / 10.0) for q in range(1, 10)])
+    # Nine numbers: the one value of the sketch aggregate is safe to bring to the driver.
+    cuts = scored.agg(F.percentile_approx("score", probs, QUANTILE_ACCURACY)).first()[0] or []
+    decile = F.lit(1)
+    for c in cuts:
+        decile = decile + F.when(F.col("score") > F.lit(float(c)), 1).otherwise(0)
+    bucketed = scored.select(decile.cast("int").alias("decile"), "score", "y")
+    out = bucketed.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).cast("long").alias("n_fraud"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.when(F.col("y") == 1, 1.0).otherwise(0.0)).alias("fraud_rate"),
+    )
+    return out
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str, lam: float = REFIT_LAM, tau: float = TAU) -> DataFrame:
+    """Daily score distribution of the refit model over every scorable transaction: row
+    count, mean, sketch quantiles p50 / p90 / p99 and the share flagged (score > ``tau``).
+
+    Shifts in these figures between days point at input drift before labels arrive.  Each
+    day is one two-phase aggregate whose quantile sketches merge per task, so a day holding
+    most of the rows still reaches the shuffle as one partial row per task.
+    """
+    model = refit_model(common.models(spark, data_dir), lam)
+    rows = common.scorable_copies(spark, data_dir, keep=("event_ts",))
+    scored = (
+        score_one(rows, model, keep=("txn_id", "event_ts"))
+        .dropDuplicates(["txn_id"])
+        .withColumn("day", F.to_date("event_ts"))
+    )
+    q = F.percentile_approx("score", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), QUANTILE_ACCURACY)
+    daily = scored.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg("score").alias("mean_score"),
+        q.alias("_q"),
+        F.avg(F.when(F.col("score") > F.lit(float(tau)), 1.0).otherwise(0.0)).alias("flagged_share"),
+    )
+    return daily.select(
+        "day",
+        "n_scored",
+        "mean_score",
+        F.col("_q")[0].alias("p50"),
+        F.col("_q")[1].alias("p90"),
+        F.col("_q")[2].alias("p99"),
+        "flagged_share",
+    )
+
+
 def export_model_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each valid model's coefficients as one comma-separated line that parses back exactly.
 
