@@ -302,6 +302,48 @@ def cross_validate_one_lambda(
         release(data)
 
 
+def pr_auc_by_lambda(
+    spark: SparkSession,
+    data_dir: str,
+    lams: tuple[float, ...] = LAMBDA_GRID,
+    dev_folds: tuple[int, ...] = DEV_FOLDS,
+) -> DataFrame:
+    """Mean validation PR AUC per λ beside the mean ROC AUC, over the development folds.
+
+    With a rare positive class the ROC AUC is dominated by the many easy negatives, while
+    the area under the precision-recall curve moves with the ranking of the few positives;
+    rank 1 marks the best mean PR AUC (ties to the smaller λ).  Every (λ, fold) cell trains
+    in the same shared passes as ``tune_lambda`` and is scored by one exact-area job.
+    """
+    data = training_table(common.usable(spark, data_dir).where(F.col("fold").isin(*dev_folds)))
+    try:
+        cells = [
+            Cell(i, float(lam), training_folds(f, dev_folds), f, f)
+            for i, (lam, f) in enumerate((lam, f) for lam in lams for f in dev_folds)
+        ]
+        results = fit_cells(spark, data, cells)
+        areas = evaluate_on_folds(
+            spark, data, {r.key: r.beta for r in results}, {c.key: [c.eval_fold] for c in cells}
+        )
+        keyed = spark.createDataFrame(
+            [(c.key, c.lam, c.held_out) for c in cells], "model_id long, lam double, fold int"
+        )
+        per_cell = keyed.join(areas, "model_id")
+        means = per_cell.groupBy("lam").agg(
+            fold_order_mean("fold", "auc").alias("_roc"),
+            fold_order_mean("fold", "pr_auc").alias("_pr"),
+            F.max((F.col("auc").isNull() | F.col("pr_auc").isNull()).cast("int")).alias("_null"),
+        ).select(
+            "lam",
+            F.when(F.col("_null") == 0, F.col("_roc")).alias("mean_auc"),
+            F.when(F.col("_null") == 0, F.col("_pr")).alias("mean_pr_auc"),
+        )
+        w = Window.orderBy(F.round("mean_pr_auc", 12).desc_nulls_last(), F.col("lam"))
+        return means.withColumn("rank", F.row_number().over(w).cast("int"))
+    finally:
+        release(data)
+
+
 def fit_sweep_models(
     spark: SparkSession,
     data_dir: str,

@@ -122,3 +122,25 @@ def test_line_search_job_matches_numpy(spark, data_root):
         r = got[m.model_id]
         assert r["loss_before"] == pytest.approx(f0, rel=1e-9)
         assert r["t"] == (pytest.approx(t_want, rel=1e-12) if t_want is not None else None)
+
+
+def test_pr_auc_by_lambda_matches_numpy(spark, data_root):
+    """Mean held-out ROC and PR AUC per penalty equal NumPy fits scored by brute force."""
+    from raresignal.plans import sweeps
+
+    folder = data_root / "sf0.001"
+    lams = (0.0, 4.0)
+    got = {r["lam"]: r for r in sweeps.pr_auc_by_lambda(spark, str(folder), lams=lams).collect()}
+    assert set(got) == set(lams)
+    for lam in lams:
+        rocs, prs = [], []
+        for held in DEV_FOLDS:
+            x, y = _usable_arrays(folder, tuple(f for f in DEV_FOLDS if f != held))
+            beta, _ = brute.descent(x, y, lam, 1.0 / float(np.sum(x * x)))
+            xv, yv = _usable_arrays(folder, (held,))
+            rocs.append(brute.roc_auc(xv @ beta, yv))
+            prs.append(brute.pr_auc(xv @ beta, yv))
+        assert got[lam]["mean_auc"] == pytest.approx(np.mean(rocs), rel=1e-9)
+        assert got[lam]["mean_pr_auc"] == pytest.approx(np.mean(prs), rel=1e-9)
+    best = max(lams, key=lambda v: (round(got[v]["mean_pr_auc"], 12), -v))
+    assert got[best]["rank"] == 1
