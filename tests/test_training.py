@@ -124,23 +124,38 @@ def test_line_search_job_matches_numpy(spark, data_root):
         assert r["t"] == (pytest.approx(t_want, rel=1e-12) if t_want is not None else None)
 
 
-def test_pr_auc_by_lambda_matches_numpy(spark, data_root):
-    """Mean held-out ROC and PR AUC per penalty equal NumPy fits scored by brute force."""
+def _brute_cv_means(folder, lam):
+    """Mean held-out ROC and PR AUC of NumPy fits over the development folds; None when
+    some held-out fold lacks a class."""
+    rocs, prs = [], []
+    for held in DEV_FOLDS:
+        xv, yv = _usable_arrays(folder, (held,))
+        if len(set(yv.tolist())) < 2:
+            return None, None
+        x, y = _usable_arrays(folder, tuple(f for f in DEV_FOLDS if f != held))
+        beta, _ = brute.descent(x, y, lam, 1.0 / float(np.sum(x * x)))
+        rocs.append(brute.roc_auc(xv @ beta, yv))
+        prs.append(brute.pr_auc(xv @ beta, yv))
+    return float(np.mean(rocs)), float(np.mean(prs))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_pr_auc_by_lambda_matches_numpy(spark, data_root, scale):
+    """Mean held-out ROC and PR AUC per penalty equal NumPy fits scored by brute force,
+    including tables with repeated rows, non-finite inputs and thin folds."""
     from raresignal.plans import sweeps
 
-    folder = data_root / "sf0.001"
+    folder = data_root / scale
     lams = (0.0, 4.0)
     got = {r["lam"]: r for r in sweeps.pr_auc_by_lambda(spark, str(folder), lams=lams).collect()}
     assert set(got) == set(lams)
     for lam in lams:
-        rocs, prs = [], []
-        for held in DEV_FOLDS:
-            x, y = _usable_arrays(folder, tuple(f for f in DEV_FOLDS if f != held))
-            beta, _ = brute.descent(x, y, lam, 1.0 / float(np.sum(x * x)))
-            xv, yv = _usable_arrays(folder, (held,))
-            rocs.append(brute.roc_auc(xv @ beta, yv))
-            prs.append(brute.pr_auc(xv @ beta, yv))
-        assert got[lam]["mean_auc"] == pytest.approx(np.mean(rocs), rel=1e-9)
-        assert got[lam]["mean_pr_auc"] == pytest.approx(np.mean(prs), rel=1e-9)
-    best = max(lams, key=lambda v: (round(got[v]["mean_pr_auc"], 12), -v))
-    assert got[best]["rank"] == 1
+        roc, pr = _brute_cv_means(folder, lam)
+        if roc is None:
+            assert got[lam]["mean_auc"] is None and got[lam]["mean_pr_auc"] is None
+            continue
+        assert got[lam]["mean_auc"] == pytest.approx(roc, rel=1e-9)
+        assert got[lam]["mean_pr_auc"] == pytest.approx(pr, rel=1e-9)
+    key = lambda v: (got[v]["mean_pr_auc"] is not None, round(got[v]["mean_pr_auc"] or 0.0, 12), -v)
+    assert sorted(got[v]["rank"] for v in lams) == [1, 2]
+    assert got[max(lams, key=key)]["rank"] == 1
