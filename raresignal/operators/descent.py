@@ -159,14 +159,15 @@ def _literal_pass(
     for m, (key, folds, beta) in enumerate(models):
         z = " + ".join(f"{x} * {double_literal(b)}" for x, b in zip(xs, beta))
         inside = f"fold IN ({', '.join(str(int(f)) for f in folds)})"
-        proj += [F.expr(f"CASE WHEN {inside} THEN {z} END").alias(f"_z{m}")]
-    sel = data.select("y", *xs, *proj)
+        proj += [f"CASE WHEN {inside} THEN {z} END AS _z{m}"]
     for m in range(len(models)):
         z = f"_z{m}"
         aggs += [f"count({z}) AS _n{m}", f"sum({LOSS_SQL.format(z=z)}) AS _l{m}"]
         if with_gradient:
             aggs += [f"sum(({WEIGHT_SQL.format(z=z)}) * {x}) AS _g{m}_{i}" for i, x in enumerate(xs, 1)]
-    r = sel.agg(*[F.expr(a) for a in aggs]).first()
+    # Each selectExpr sends its whole list of expressions in one client call; the pass is
+    # repeated every iteration, so per-expression calls would add up.
+    r = data.selectExpr("y", *xs, *proj).selectExpr(*aggs).first()
     out = {}
     for m, (key, _, _) in enumerate(models):
         if not r[f"_n{m}"]:
