@@ -317,10 +317,10 @@ def pr_auc_by_lambda(
     """
     data = training_table(common.usable(spark, data_dir).where(F.col("fold").isin(*dev_folds)))
     try:
-        cells = [
-            Cell(i, float(lam), training_folds(f, dev_folds), f, f)
-            for i, (lam, f) in enumerate((lam, f) for lam in lams for f in dev_folds)
-        ]
+        cells = []
+        for lam in lams:
+            for f in dev_folds:
+                cells.append(Cell(len(cells), float(lam), training_folds(f, dev_folds), f, f))
         results = fit_cells(spark, data, cells)
         areas = evaluate_on_folds(
             spark, data, {r.key: r.beta for r in results}, {c.key: [c.eval_fold] for c in cells}
