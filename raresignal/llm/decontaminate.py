@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresignal.llm.words import ALPHANUMERIC, Words, run_hashes, slices, split_words
+from raresignal.llm.words import ALPHANUMERIC, Words, result, result_type, run_hashes, slices, split_words, texts_of
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
@@ -28,30 +28,30 @@ _HITS = "spans array<struct<first: int, last: int>>, items array<string>"
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES, with_row: bool = False
 ) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_words, n_hit, spans, items.
 
     spans: the hit words as ranges of word positions, last one included, in order; items: ids of
     the `benchmark` rows (item_id, text) with a window in the text, as sorted distinct strings.
     n_hit counts the words in spans. NULL and empty texts have no words. Items without words match
-    nothing; the words of an item without an id count as hit, but it is not in items.
+    nothing; the words of an item without an id count as hit, but it is not in items. With `with_row`,
+    the struct column `row` holds the columns of `docs`.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    found = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    found = texts_of(docs, with_row)
     found = found.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.lit(None).cast("array<struct<first: int, last: int>>"), "items": F.lit(None).cast("array<string>")})
-    key = dict(found.dtypes)["doc_id"]
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         windows = spark.sparkContext.broadcast(_windows(block.toArrow(), window))
         last = k == blocks - 1
-        schema = f"doc_id {key}, {'' if last else 'text string, '}n_words long, {_HITS}"
-        found = found.mapInArrow(_scanner(windows, last), schema)
+        schema = f"{'' if last else 'text string, '}n_words long, {_HITS}"
+        found = found.mapInArrow(_scanner(windows, last), result_type(found, schema))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", "items")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", "items", *(["row"] if with_row else []))
 
 
 def _windows(items: pa.Table, window: int) -> dict[int, tuple[np.ndarray, dict]]:
@@ -101,7 +101,6 @@ def _scanner(windows, last: bool):
             base = words.first[text_of[begin]]
             spans = pa.StructArray.from_arrays([pa.array(x - base, pa.int32()) for x in (begin, end)], ["first", "last"])
             columns = {
-                "doc_id": batch["doc_id"],
                 "text": batch["text"],
                 "n_words": pa.array(words.counts, pa.int64()),
                 "spans": pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, words.first), pa.int32()), spans),
@@ -109,7 +108,7 @@ def _scanner(windows, last: bool):
             }
             if last:
                 del columns["text"]
-            yield pa.RecordBatch.from_pydict(columns)
+            yield result(batch, columns)
 
     return scan
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresignal.llm.labelled import Adam, fold_is, pool
-from raresignal.llm.words import NOT_SPACE, Words, mix, slices, split_words
+from raresignal.llm.words import NOT_SPACE, Words, mix, result, result_type, slices, split_words, texts_of
 
 UNKNOWN = "und"
 PER_LANGUAGE = 400
@@ -169,11 +169,12 @@ def train(text: pa.ChunkedArray, lang: list[str], *, steps: int = 800, chains: i
     return model
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, *, with_row: bool = False) -> DataFrame:
     """doc_id, lang_pred and score of every row of `docs` (doc_id, text).
 
     score is the mean probability of the language over the text's letters. Texts that are NULL or
-    have no letter are `und`, with score 0.
+    have no letter are `und`, with score 0. With `with_row`, the struct column `row` holds the
+    columns of `docs`.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # tables of fixed size
 
@@ -194,10 +195,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     letters[i] = 0
             best = np.where(letters > 0, share.argmax(1), len(model.languages))
             score = np.where(letters > 0, share.max(1) / np.maximum(letters, 1e-9), 0).clip(0, 1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+            yield result(batch, {"lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score)})
 
-    plain = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return plain.mapInArrow(label, f"doc_id {dict(plain.dtypes)['doc_id']}, lang_pred string, score double")
+    texts = texts_of(docs, with_row)
+    return texts.mapInArrow(label, result_type(texts, "lang_pred string, score double"))
 
 
 def fit_language_model(docs: DataFrame, *, per_language: int = PER_LANGUAGE, held_out: tuple[int, int] = (4, 2)) -> LanguageModel:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresignal.llm.labelled import Adam, Sample, fold_is, labelled_sample, logit, pool, sigmoid
-from raresignal.llm.words import ALPHANUMERIC, Words, mix, slices, split_words
+from raresignal.llm.words import ALPHANUMERIC, Words, mix, result, result_type, slices, split_words, texts_of
 
 PER_LABEL = 2500
 THRESHOLD = 0.3
@@ -188,17 +188,19 @@ def _thresholds(value, language, label, kept_back, log_odds, languages, threshol
     return (logit(threshold) - cut).astype(np.float32)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and score (0 to 1) of every row of `docs` (doc_id, text); NULL scores as an empty text."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, *, with_row: bool = False) -> DataFrame:
+    """doc_id and score (0 to 1) of every row of `docs` (doc_id, text); NULL scores as an empty text.
+
+    With `with_row`, the struct column `row` holds the columns of `docs`.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # tables of fixed size, about 20 MB
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            value = sent.value.score(split_words(batch["text"], ALPHANUMERIC))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(value)], ["doc_id", "score"])
+            yield result(batch, {"score": pa.array(sent.value.score(split_words(batch["text"], ALPHANUMERIC)))})
 
-    plain = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return plain.mapInArrow(score, f"doc_id {dict(plain.dtypes)['doc_id']}, score double")
+    texts = texts_of(docs, with_row)
+    return texts.mapInArrow(score, result_type(texts, "score double"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
@@ -134,6 +137,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = end
 
 
+def texts_of(docs: DataFrame, with_row: bool = False) -> DataFrame:
+    """doc_id and text; with `with_row` also all columns of `docs`, whatever their names, as `row`."""
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"), *([F.struct("*").alias("row")] if with_row else []))
+
+
+def result_type(texts: DataFrame, columns: str) -> StructType:
+    """Type of doc_id with more `columns`, and of `row` if there is one."""
+    kind = StructType([texts.schema["doc_id"]])
+    for field in StructType.fromDDL(columns):
+        kind = kind.add(field)
+    return kind.add(texts.schema["row"]) if "row" in texts.columns else kind
+
+
+def result(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    row = {"row": batch["row"]} if "row" in batch.schema.names else {}
+    return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **columns, **row})
+
+
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `width` words, and each text's first; a shorter text is one run."""
     counts = words.counts
