@@ -24,12 +24,18 @@ class Sample:
     label: np.ndarray
     log_odds: float
 
+    @property
+    def one_sided(self) -> bool:
+        """Whether nothing can be learned: there are no examples, or only of one label."""
+        return len(np.unique(self.label)) < 2
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *, per_label: int, held_out: tuple[int, int] = (4, 2)) -> Sample:
     """Up to `per_label` documents of each label, chosen by a hash of their ids.
 
     `held_out` names the number of folds and the one that is never learned from. Rows without a
-    label, an id or a text are no examples. Raises ValueError if a label has no example.
+    label, an id or a text are no examples. Where all rows have one label, `log_odds` is that of near
+    certainty, and where none has a label, that of label 0.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~fold_is("doc_id", *held_out))
     known = known.select("doc_id", F.col(label).cast("int").alias("label")).groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -43,9 +49,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *, per_label
     text = docs.select("doc_id", F.col("text").cast("string").alias("text"), lang.alias("lang")).where("text IS NOT NULL")
     rows = text.join(F.broadcast(ids), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     found = rows["label"].to_numpy()
-    if len(set(found.tolist())) < 2:
-        raise ValueError(f"training needs documents with {label} 0 and with {label} 1")
-    return Sample(rows["text"], rows["lang"].to_pylist(), found.astype(np.float32), float(np.log(count[1] / count[0])))
+    log_odds = float(np.log(count[1] / count[0])) if len(count) == 2 else 30.0 if 1 in count else -30.0
+    return Sample(rows["text"], rows["lang"].to_pylist(), found.astype(np.float32), log_odds)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

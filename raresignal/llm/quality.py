@@ -94,6 +94,10 @@ def word_vectors(words: Words, window: int = 2) -> np.ndarray:
 
 
 def train(sample: Sample, *, steps: int = 3000, batch: int = 128, rate: float = 0.003, seed: int = 0) -> QualityModel:
+    """Fit the network; without examples of both labels, every text scores alike by the labels' shares."""
+    if sample.one_sided:
+        layers = {"in": np.zeros((2 * SIZE + 1, HIDDEN)), "in_bias": np.zeros(HIDDEN), "out": np.zeros(HIDDEN), "out_bias": np.zeros(1)}
+        return QualityModel(np.zeros((WORDS, SIZE)), np.zeros((SHAPES * 2, SIZE)), np.zeros(1), np.ones(1), layers, 1.0, sample.log_odds)
     random = np.random.default_rng(seed)
     words, label = split_words(sample.text, NOT_SPACE), sample.label
     layers = {"in": random.normal(0, 0.15, (2 * SIZE + 1, HIDDEN)), "in_bias": np.zeros(HIDDEN), "out": random.normal(0, 0.15, HIDDEN), "out_bias": np.zeros(1)}

@@ -78,6 +78,11 @@ class ToxicityModel:
 
 
 def train(sample: Sample, *, epochs: int = 6, steps: int = 600, batch: int = 64, rate: float = 0.01, threshold: float = THRESHOLD, seed: int = 0) -> ToxicityModel:
+    """Fit the network; without examples of both labels, every text scores alike by the labels' shares."""
+    if sample.one_sided:
+        columns = FILTERS * sum(WIDTHS)
+        none = lambda *shape: np.zeros(shape, np.float32)
+        return ToxicityModel(none(WORDS, columns), none(STEMS, columns), none(len(WIDTHS) * FILTERS), none(len(WIDTHS) * FILTERS), sample.log_odds, none(WORDS, 1), none(1))
     random = np.random.default_rng(seed)
     words = split_words(sample.text, ALPHANUMERIC)
     word, stem = _buckets(words)
@@ -91,7 +96,7 @@ def train(sample: Sample, *, epochs: int = 6, steps: int = 600, batch: int = 64,
         seen = np.unique(words.text_of_word[fit] * size + bucket[fit])
         toxic = label[seen // size] == 1
         count = [np.bincount(seen[x] % size, minlength=size) + 1.0 for x in (toxic, ~toxic)]
-        return np.log(count[0] / count[1] * (label[fitted] == 0).sum() / max(1, (label[fitted] == 1).sum()))
+        return np.log(count[0] / count[1] * max(1, (label[fitted] == 0).sum()) / max(1, (label[fitted] == 1).sum()))
 
     p = {"word": random.normal(0, 0.05, (WORDS, SIZE)), "stem": random.normal(0, 0.05, (STEMS, SIZE))}
     p["word"][:, 0], p["stem"][:, 0] = evidence(word, WORDS) / 4, evidence(stem, STEMS) / 4
