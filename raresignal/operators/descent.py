@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -51,6 +52,9 @@ from raresignal.operators.blocks import matrix_directional_losses, matrix_loss_a
 from raresignal.session import materialize, scoped_conf
 
 
+SAVE_PASSES = 10  # between two saves of the fits' state
+
+
 @dataclass(frozen=True)
 class FitSpec:
     """One model to fit.  ``gain`` None means 1 / sum ||x||^2 over the model's training rows."""
@@ -244,11 +248,16 @@ def fit_batch(
     stats: dict[int, tuple[int, float]] | None = None,
     line_search: bool = False,
     final_loss: bool = False,
+    resume: dict[int, FitResult] | None = None,
+    save: Callable[[list[FitResult]], None] | None = None,
 ) -> list[FitResult]:
     """Fit every spec on the materialised training table ``data`` (fold, y, x1..xd).
 
     With ``line_search`` each step is chosen by backtracking instead of ``gain / k**power``,
     and a model stops before updating once its gradient norm is at most eps.
+
+    ``save`` receives the state of all fits every few passes and at the end. Given back as
+    ``resume`` (by key), fits go on from there as if they had never stopped.
     """
     if stats is None:
         stats = fold_stats(data, d)
@@ -262,17 +271,17 @@ def fit_batch(
         beta = np.zeros(d) if s.beta0 is None else np.array(s.beta0, dtype=float)
         if beta.shape != (d,):
             raise ValueError(f"model {s.key}: start vector has {beta.shape[0]} values, expected {d}")
-        results[s.key] = FitResult(s.key, s.lam, beta, n, gain)
+        results[s.key] = (resume or {}).get(s.key) or FitResult(s.key, s.lam, beta, n, gain)
         folds_of[s.key] = s.train_folds
     spec_of = {s.key: s for s in specs}
-    active = [s.key for s in specs if s.max_iter > 0]
-    t0 = time.perf_counter()
-    k = 0
+    active = [s.key for s in specs if results[s.key].iterations < s.max_iter and not results[s.key].converged]
+    t0 = time.perf_counter() - max([r.trace[-1][4] for r in results.values() if r.trace], default=0.0)
+    passes = 0
     # Each iteration is the same small aggregate over a materialised, evenly spread table;
     # adaptive re-planning has nothing to improve there but adds planning time to every pass.
     with scoped_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
         while active:
-            k += 1
+            passes += 1
             sums = loss_and_gradient(
                 spark, data, [(key, folds_of[key], results[key].beta) for key in active], d
             )
@@ -280,6 +289,7 @@ def fit_batch(
             searches = []
             for key in active:
                 res, s = results[key], spec_of[key]
+                k = res.iterations + 1
                 _, loss, g = sums[key]
                 loss += s.lam * float(res.beta @ res.beta)
                 g = g + 2.0 * s.lam * res.beta
@@ -312,7 +322,7 @@ def fit_batch(
                     if t is None:
                         raise FloatingPointError(f"model {key}: no backtracking step decreases the loss")
                     res.beta = beta - t * g
-                    res.iterations = k
+                    res.iterations = k = res.iterations + 1
                     it, loss, norm, _, _ = res.trace[-1]
                     res.trace[-1] = (it, loss, norm, t, time.perf_counter() - t0)
                     res.final_grad_norm = norm
@@ -320,6 +330,8 @@ def fit_batch(
                         finished.append(key)
             done = set(finished)
             active = [key for key in active if key not in done]
+            if save and (not active or passes % SAVE_PASSES == 0):
+                save(list(results.values()))
     if final_loss:
         sums = loss_and_gradient(
             spark, data, [(key, folds_of[key], r.beta) for key, r in results.items()], d, with_gradient=False

@@ -113,7 +113,9 @@ def newton_fit(
             if not (math.isfinite(f0) and np.all(np.isfinite(g))):
                 raise FloatingPointError(f"model {k}: non-finite loss or gradient")
             gn = float(np.sqrt(g @ g))
-            if gn <= tol[k] or it == max_iter:
+            if gn > tol[k] and it == max_iter:
+                raise FloatingPointError(f"model {k}: gradient norm {gn:.3g} after {max_iter} Newton steps; not at the minimum")
+            if gn <= tol[k]:
                 result[k] = (b.copy(), f0, gn, it)
                 continue
             try:

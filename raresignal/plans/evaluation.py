@@ -31,6 +31,7 @@ from raresignal.operators.scoring import (
 from raresignal.plans import common
 from raresignal.session import job_dir, materialize, release
 from raresignal.sources.models import model_reject_reason
+from raresignal.sources.versioned import read_current, replace_current
 
 TAU = 0.5
 REFIT_LAM = 1.0
@@ -198,7 +199,7 @@ def rank_scores(spark: SparkSession, data_dir: str, lam: float = REFIT_LAM) -> D
             "margin",
             "score",
         )
-        return materialize(ranked.orderBy("pos"))
+        return materialize(ranked, cache=False).orderBy("pos")  # a stored table has no order of its own
     finally:
         release(ordered)
 
@@ -503,20 +504,11 @@ def register_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str) -> None:
     """Merge ``batch`` into the Parquet table at ``path``: batch rows replace stored rows of
-    the same key, other stored rows stay.  Written to a new version folder, then read from
-    there, so a failed write never damages the stored table."""
-    import uuid
-
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        current = spark.read.parquet(f"{path}/current")
-        merged = current.join(batch.select(key), key, "left_anti").unionByName(batch)
-    except AnalysisException:
-        merged = batch
-    tmp = f"{path}/v-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(tmp)
-    spark.read.parquet(tmp).write.mode("overwrite").parquet(f"{path}/current")
+    the same key, other stored rows stay.  A failed write leaves the stored table as it was."""
+    current = read_current(spark, path)
+    if current is not None:
+        batch = current.join(batch.select(key), key, "left_anti").unionByName(batch)
+    replace_current(batch, path)
 
 
 def evaluate_model_on_fold_file(spark: SparkSession, data_dir: str, test_fold: int = 4, tau: float = TAU) -> DataFrame:

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from raresignal.config import DEFAULT_EPS, DEFAULT_MAX_ITER, DEFAULT_POWER, N_FEATURES
 from raresignal.operators.auc import exact_auc
@@ -43,10 +45,13 @@ def fit_cells(
     final_loss: bool = False,
     beta0: dict[int, np.ndarray] | None = None,
     d: int = N_FEATURES,
+    progress: str | None = None,
 ) -> list[FitResult]:
     """Fit every cell from zero (or ``beta0``) in shared passes over ``data``.
 
-    ``gain`` None means ``1 / sum ||x||^2`` over each cell's own training rows.
+    ``gain`` None means ``1 / sum ||x||^2`` over each cell's own training rows.  With a
+    ``progress`` folder, fits are saved there every few passes, and those found there go on
+    from their last saved pass.
     """
     beta0 = beta0 or {}
     specs = [
@@ -64,7 +69,46 @@ def fit_cells(
     ]
     if stats is None:
         stats = fold_stats(data, d)
-    return fit_batch(spark, data, specs, d, stats=stats, line_search=line_search, final_loss=final_loss)
+    resume, save = None, None
+    if progress:
+        resume, save = _saved_fits(spark, progress, cells), lambda results: _save_fits(spark, progress, cells, results)
+    return fit_batch(
+        spark, data, specs, d, stats=stats, line_search=line_search, final_loss=final_loss, resume=resume, save=save
+    )
+
+
+_FIT_STATE = (
+    "lam double, held_out int, n_train long, gain double, iterations int, grad_norm double, converged boolean, "
+    "beta array<double>, trace array<struct<iter: int, loss: double, grad_norm: double, step: double, elapsed_s: double>>"
+)
+
+
+def _save_fits(spark: SparkSession, path: str, cells: list[Cell], results: list[FitResult]) -> None:
+    cell_of = {c.key: c for c in cells}
+    rows = [
+        (r.lam, cell_of[r.key].held_out, r.n_train, r.gain, r.iterations, r.final_grad_norm, r.converged, r.beta.tolist(), r.trace)
+        for r in results
+    ]
+    # One file, so that a stop leaves either all of this state or none of it.
+    spark.createDataFrame(rows, _FIT_STATE).coalesce(1).write.mode("append").parquet(path)
+
+
+def _saved_fits(spark: SparkSession, path: str, cells: list[Cell]) -> dict[int, FitResult]:
+    """The furthest saved state of each cell, by the cell's key."""
+    try:
+        saved = spark.read.schema(_FIT_STATE).parquet(path)
+        rows = saved.groupBy("lam", "held_out").agg(F.max_by(F.struct(*saved.columns), "iterations").alias("r")).select("r.*").collect()
+    except AnalysisException:
+        return {}
+    key_of = {(c.lam, c.held_out): c.key for c in cells}
+    return {
+        key: FitResult(
+            key, r["lam"], np.array(r["beta"]), r["n_train"], r["gain"], r["iterations"], r["grad_norm"], r["converged"],
+            trace=[tuple(t) for t in r["trace"]],
+        )
+        for r in rows
+        if (key := key_of.get((r["lam"], r["held_out"]))) is not None
+    }
 
 
 def evaluate_on_folds(

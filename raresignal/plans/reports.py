@@ -19,6 +19,7 @@ from raresignal.operators.folds import split_roles
 from raresignal.plans import common
 from raresignal.session import job_dir
 from raresignal.sources.transactions import failure_reason, once_per_txn
+from raresignal.sources.versioned import read_current, replace_current
 
 
 def _once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +38,14 @@ def validate_txns(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Every transaction that fails a check, with the first failed check and its copies.
 
     Passing transactions are written once each to a clean table, failing ones to a
-    quarantine table.  One aggregate per txn_id yields both the copy count and a copy.
+    quarantine table, whole, with the reason and the number of copies.  Copies of a transaction
+    are alike, so they pass or fail together and only failing rows are grouped and counted.
     """
     out = job_dir(spark, out_dir, "validate")
     raw = common.txns(spark, data_dir)
-    per_txn = raw.withColumn("reason", failure_reason()).groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("reason").alias("reason")
-    )
-    bad = per_txn.where(F.col("reason").isNotNull())
+    failing = raw.withColumn("reason", failure_reason()).where(F.col("reason").isNotNull())
+    kept = [F.first(c).alias(c) for c in failing.columns if c != "txn_id"]
+    bad = failing.groupBy("txn_id").agg(F.count(F.lit(1)).alias("copies"), *kept)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     clean = once_per_txn(raw.where(failure_reason().isNull()))
     clean.write.mode("overwrite").parquet(f"{out}/clean")
@@ -193,12 +194,14 @@ def amount_quantiles_by_class(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def approx_distinct_cards_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Rows and approximately distinct cards per event hour (HyperLogLog++, relative
-    standard deviation ``rsd``; exact for small counts)."""
+def approx_distinct_cards_hourly(spark: SparkSession, data_dir: str, log_entries: int = 16) -> DataFrame:
+    """Rows and approximately distinct cards per event hour.
+
+    The sketch keeps up to 2**log_entries hashes an hour: exact below that many cards, and
+    beyond it within a standard deviation of 2**(-log_entries / 2), 0.4% by default."""
     t = common.txns(spark, data_dir)
     return t.groupBy(F.date_trunc("hour", "event_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("card_id", rsd).alias("cards")
+        F.count(F.lit(1)).alias("n_rows"), F.theta_sketch_estimate(F.theta_sketch_agg("card_id", log_entries)).alias("cards")
     )
 
 
@@ -206,10 +209,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour: transactions, late ones (over an hour), largest delay, and those
     ingested after the table's latest event time."""
     t = _once(spark, data_dir)
-    latest = t.agg(F.max("event_ts")).first()[0]
+    # Repeats cannot change a maximum, and a one-row table keeps it clear of time zones.
+    latest = common.txns(spark, data_dir).agg(F.max("event_ts").alias("latest"))
     delay = F.expr("timestampdiff(MICROSECOND, event_ts, ingest_ts)") / F.lit(1e6)
-    after = F.col("ingest_ts") > F.lit(latest) if latest is not None else F.lit(False)
-    return t.groupBy(F.date_trunc("hour", "event_ts").alias("hour")).agg(
+    after = F.col("ingest_ts") > F.col("latest")
+    return t.crossJoin(F.broadcast(latest)).groupBy(F.date_trunc("hour", "event_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_txns"),
         _count_if(delay > 3600).alias("n_late"),
         F.max(delay).alias("max_delay_s"),
@@ -254,19 +258,15 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def upsert_clean_txns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the export into a clean table keyed by txn_id, one batch per ingest day.
 
-    Each day's batch is deduplicated inside itself, then merged into the stored table;
-    every merge is written to a new version folder so a stop leaves the last good version.
+    Each day's batch is deduplicated inside itself, then merged into the table stored under
+    ``out_dir``, if there is one.  A stop leaves the last complete merge in force.
     """
     out = job_dir(spark, out_dir, "clean-txns")
     raw = common.txns(spark, data_dir)
     days = [r["d"] for r in raw.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
-    current = None
-    for i, day in enumerate(days):
-        batch = raw.where(F.to_date("ingest_ts") == F.lit(day))
-        merged = merge_latest(current, batch)
-        path = f"{out}/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+    current = read_current(spark, out)
+    for day in days:
+        current = replace_current(merge_latest(current, raw.where(F.to_date("ingest_ts") == F.lit(day))), out)
     if current is None:
         return raw.select(*CLEAN_COLUMNS).where(F.lit(False))
     return current.select(*CLEAN_COLUMNS)

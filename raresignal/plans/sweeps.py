@@ -3,8 +3,9 @@
 A sweep is a table of cells (λ, held-out fold).  All cells train together: one Spark
 aggregation per iteration serves every unfinished cell (see ``operators.descent``), so a
 51 × 4 grid costs at most ``max_iter`` passes over the data, not 204 × ``max_iter``.
-Finished cells are written to the run's cell table as they complete; a rerun with the same
-output folder reads that table and fits only the missing cells.
+The state of all fits is saved every few passes, and finished cells go to the run's cell table.
+A rerun with the same output folder never refits a finished cell, and goes on with the others
+from their last saved pass.
 """
 
 from __future__ import annotations
@@ -202,7 +203,9 @@ def cross_validate(
                 cells.append(Cell(len(cells), float(lam), training_folds(f, dev_folds), f, f))
     results = []
     if cells:
-        results = fit_cells(spark, data, cells, gain=gain, power=power, eps=eps, max_iter=max_iter)
+        results = fit_cells(
+            spark, data, cells, gain=gain, power=power, eps=eps, max_iter=max_iter, progress=f"{out}/progress"
+        )
         areas = {
             int(r["model_id"]): r
             for r in evaluate_on_folds(
@@ -214,7 +217,7 @@ def cross_validate(
             for c, r in zip(cells, results)
         ]
         schema = "run_id long, lam double, fold int, auc double, iterations int, logged_at timestamp_ntz"
-        spark.createDataFrame(new_rows, schema).write.mode("append").parquet(f"{out}/cells")
+        spark.createDataFrame(new_rows, schema).coalesce(1).write.mode("append").parquet(f"{out}/cells")
         trace = trace_frame(spark, results)
         keyed = spark.createDataFrame([(c.key, c.lam, c.held_out) for c in cells], "key long, lam double, held_out int")
         trace.join(keyed, "key").drop("key").write.mode("append").parquet(f"{out}/trace")
@@ -424,17 +427,15 @@ def _settings(cfg: dict) -> dict:
     return dict(gain=float(cfg["gain"]), power=float(cfg["power"]), eps=float(cfg["eps"]), max_iter=int(cfg["max_iter"]))
 
 
-def _append_log(spark: SparkSession, out: str, run_id: int, cells: DataFrame) -> None:
-    """Append a 'done' log entry per newly fitted cell to the run log under ``out``."""
-    fresh = cells.where(F.col("source") == "fit").select(
-        F.lit(run_id).cast("long").alias("run_id"),
-        "lam",
-        "fold",
-        F.lit("done").alias("status"),
-        "auc",
-        F.lit(_now()).cast("timestamp").alias("logged_at"),
-    )
-    fresh.write.mode("append").parquet(f"{out}/sweep_log")
+def _append_log(spark: SparkSession, out: str) -> None:
+    """Append a 'done' log entry for every fitted cell under ``out`` that has none yet."""
+    fitted = spark.read.parquet(f"{out}/cells").where("iterations IS NOT NULL")
+    fresh = fitted.select("run_id", "lam", "fold", F.lit("done").alias("status"), "auc", F.col("logged_at").cast("timestamp").alias("logged_at"))
+    try:
+        fresh = fresh.join(spark.read.parquet(f"{out}/sweep_log").select("lam", "fold"), ["lam", "fold"], "left_anti")
+    except AnalysisException:
+        pass  # the first entries
+    fresh.select("run_id", "lam", "fold", "status", "auc", "logged_at").write.mode("append").parquet(f"{out}/sweep_log")
 
 
 def _write_complete_means(out: str, cells: DataFrame, k_folds: int) -> None:
@@ -452,7 +453,7 @@ def run_sweep_config(spark: SparkSession, data_dir: str, run_id: int = 51002, ou
     data = training_table(common.usable(spark, data_dir).where(F.col("fold").isin(*dev)))
     try:
         cells, _ = cross_validate(spark, data, tuple(cfg["lams"]), dev, out, run_id=run_id, **_settings(cfg))
-        _append_log(spark, out, run_id, cells)
+        _append_log(spark, out)
         _write_complete_means(out, cells, len(dev))
         return cells.select(F.lit(run_id).cast("long").alias("run_id"), "lam", "fold", "auc")
     finally:
@@ -469,11 +470,14 @@ def resume_lambda_sweep(spark: SparkSession, data_dir: str, run_id: int = 51003,
     states = latest_states(common.sweep_log(spark, data_dir).where(F.col("run_id") == run_id)).collect()
     done = {(float(r["lam"]), int(r["fold"])): r["auc"] for r in states if r["status"] == "done"}
     done = {k: v for k, v in done.items() if k[0] in lams and k[1] in dev}
-    # Logged cells seed the cell table, so cross_validate fits only the rest.
-    seed = [(run_id, lam, f, auc, None, _now()) for (lam, f), auc in done.items()]
+    # Logged cells seed the cell table, so cross_validate fits only the rest. A rerun finds them
+    # there, together with the cells that the last run fitted.
+    stored = _finished_cells(spark, out)
+    seed = [(run_id, lam, f, auc, None, _now()) for (lam, f), auc in done.items() if (lam, f) not in stored]
+    done |= stored
     schema = "run_id long, lam double, fold int, auc double, iterations int, logged_at timestamp_ntz"
     if seed:
-        spark.createDataFrame(seed, schema).write.mode("overwrite").parquet(f"{out}/cells")
+        spark.createDataFrame(seed, schema).coalesce(1).write.mode("append").parquet(f"{out}/cells")
     need = any((lam, f) not in done for lam in lams for f in dev)
     if need:
         data = training_table(common.usable(spark, data_dir).where(F.col("fold").isin(*dev)))
@@ -485,7 +489,7 @@ def resume_lambda_sweep(spark: SparkSession, data_dir: str, run_id: int = 51003,
         cells = spark.createDataFrame(
             [(lam, f, auc, "log") for (lam, f), auc in done.items()], "lam double, fold int, auc double, source string"
         )
-    _append_log(spark, out, run_id, cells)
+    _append_log(spark, out)
     _write_complete_means(out, cells, len(dev))
     return cells.select(F.lit(run_id).cast("long").alias("run_id"), "lam", F.col("fold").cast("int"), "source", "auc")
 

@@ -299,12 +299,13 @@ def daily_retrain_as_labels_arrive(
 
     All days train together: each row is tagged with (arrival day, fold) as its training
     group, and the model of day D trains on the groups of days up to D.  One pass per
-    iteration serves every day's model.
+    iteration serves every day's model.  A day by which no training row has come has n_train 0
+    and no AUC.
     """
     out = job_dir(spark, out_dir, "daily-retrain")
     usable = common.usable(spark, data_dir, keep=("ingest_ts",))
     day = F.to_date("ingest_ts")
-    days = sorted(r["d"] for r in usable.select(day.alias("d")).distinct().collect())
+    days = sorted(r["d"] for r in common.txns(spark, data_dir).select(day.alias("d")).where("d IS NOT NULL").distinct().collect())
     if not days:
         return spark.createDataFrame([], "day date, n_train bigint, test_auc double")
     index = {dd: i for i, dd in enumerate(days)}
@@ -320,13 +321,17 @@ def daily_retrain_as_labels_arrive(
             evals[i] = [j * width + test_fold for j in range(i + 1)]
         stats = fold_stats(data)
         cells = [c for c in cells if split_size(stats, c.train_folds)[0] > 0]
+        every = spark.createDataFrame([(d,) for d in days], "day date")
+        if not cells:
+            return every.select("day", F.lit(0).cast("long").alias("n_train"), F.lit(None).cast("double").alias("test_auc"))
         results = fit_cells(spark, data, cells, stats=stats)
         _store_models(spark, out, [(r.lam, None, r.beta) for r in results])
         areas = evaluate_on_folds(spark, data, {r.key: r.beta for r in results}, {r.key: evals[r.key] for r in results})
         keyed = spark.createDataFrame(
             [(int(r.key), days[r.key], int(r.n_train)) for r in results], "model_id long, day date, n_train bigint"
         )
-        return keyed.join(areas, "model_id").select("day", "n_train", F.col("auc").alias("test_auc"))
+        found = keyed.join(areas, "model_id").select("day", "n_train", F.col("auc").alias("test_auc"))
+        return every.join(found, "day", "left").select("day", F.coalesce("n_train", F.lit(0)).alias("n_train"), "test_auc")
     finally:
         release(data)
 

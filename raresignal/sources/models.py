@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresignal.config import N_FEATURES, TEST_FOLD
+from raresignal.config import N_FEATURES
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_model_text(spark: SparkSession, path: str) -> DataFrame:
+    """model_id and beta of models exported as text: a folder a model, each with one line of
+    comma-separated coefficients."""
+    lines = spark.read.schema("value string, model_id long").text(path)
+    return lines.select("model_id", F.split("value", ",").cast("array<double>").alias("beta"))
+
+
 def has_width(beta: Column, d: int = N_FEATURES) -> Column:
     """beta has exactly d elements and none is NULL."""
     return (F.size(beta) == d) & ~F.exists(beta, lambda v: v.isNull())
@@ -27,13 +34,6 @@ def valid_models(models: DataFrame, d: int = N_FEATURES) -> DataFrame:
     return models.where(F.col("beta").isNotNull() & has_width(F.col("beta"), d))
 
 
-def eval_fold() -> Column:
-    """The fold a model is evaluated on: its held-out fold, else the test fold."""
-    return F.coalesce(F.col("held_out"), F.lit(TEST_FOLD)).cast("int")
-
-
-
-
 def refit_model(models: DataFrame, lam: float, d: int = N_FEATURES) -> DataFrame:
     """The stored refit model at ``lam``: the valid model with the smallest model_id among
     origin 'sweep' and held_out NULL.  One row, or none if no such model exists."""

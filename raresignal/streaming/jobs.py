@@ -122,12 +122,13 @@ def score_with_model_refresh(
     spark: SparkSession, source: str, model_store: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score each micro-batch with the newest valid model in ``model_store`` at the time the
-    batch runs, so a newly stored model takes over without restarting the stream."""
+    batch runs, so a newly stored model takes over without restarting the stream.  Without any
+    valid model the batch fails, to be scored when the stream restarts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         models = load_models(spark.read.parquet(model_store))
         if not models:
-            return
+            raise RuntimeError(f"{model_store} holds no valid model; batch {batch_id} is not scored")
         newest = spark.read.parquet(model_store).where(
             F.col("model_id").isin([m.model_id for m in models])
         ).orderBy(F.col("created_at").desc(), F.col("model_id").desc()).first()["model_id"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 
 from raresignal.plans import common, evaluation
+from raresignal.sources.versioned import read_current
 
 
 def _bits(v: float) -> bytes:
@@ -38,9 +39,9 @@ def test_registration_is_idempotent(spark, data_root, tmp_path):
     folder = str(data_root / "odd")
     out = str(tmp_path / "store")
     first = evaluation.register_models(spark, folder, out_dir=out).collect()
-    stored1 = sorted((r["model_id"], tuple(r["beta"])) for r in spark.read.parquet(f"{out}/store/current").collect())
+    stored1 = sorted((r["model_id"], tuple(r["beta"])) for r in read_current(spark, f"{out}/store").collect())
     evaluation.register_models(spark, folder, out_dir=out).collect()
-    stored2 = sorted((r["model_id"], tuple(r["beta"])) for r in spark.read.parquet(f"{out}/store/current").collect())
+    stored2 = sorted((r["model_id"], tuple(r["beta"])) for r in read_current(spark, f"{out}/store").collect())
     assert stored1 == stored2
     accepted = {r["model_id"] for r in first if r["accepted"]}
     assert {m for m, _ in stored1} == accepted
