@@ -31,7 +31,6 @@ from raresignal.session import materialize
 
 # Distinct margins one running-sum window may hold; larger groups are cut into buckets.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
 
 
 def _counts(scored: DataFrame, groups: list[str], margin: str, label: str) -> DataFrame:
@@ -46,7 +45,7 @@ def bucket_count(counts: DataFrame, groups: list[str]) -> int:
     """Buckets per group so that no running-sum window holds more than about
     ROWS_PER_BUCKET distinct margins of the largest group (one small aggregate)."""
     largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    return int(min(MAX_BUCKETS, max(1, -(-largest // ROWS_PER_BUCKET))))
+    return int(max(1, -(-largest // ROWS_PER_BUCKET)))
 
 
 def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int | None) -> DataFrame:
@@ -61,7 +60,7 @@ def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int | No
     totals = counts.groupBy(*groups).agg(
         F.sum("_p").alias("_tpos"), F.sum("_q").alias("_tneg"), *cut_agg
     )
-    bucketed = counts.join(totals, groups).withColumn(
+    bucketed = counts.join(F.broadcast(totals), groups).withColumn(  # one row per group
         "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_m")))
     ).drop("_cuts")
     if n_buckets > 1:

@@ -123,6 +123,50 @@ def matrix_loss_and_gradient(
     return out
 
 
+def matrix_loss_gradient_hessian(
+    spark: SparkSession, data: DataFrame, models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int
+) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Unpenalised loss, gradient and Hessian sums of every model over its training folds.
+
+    ``models``: (key, training folds, beta).  Each task emits, per model, the d rows of its
+    Hessian, its gradient and its loss as d + 2 rows of d values.
+    """
+    xs = feature_cols(d)
+    keys = np.array([int(m[0]) for m in models], dtype=np.int64)
+    bc = _broadcast_models(
+        spark, len(models), np.stack([np.asarray(m[2], dtype=np.float64) for m in models]), _membership([m[1] for m in models])
+    )
+
+    def partial_sums(it):
+        B, mask = bc.value
+        sums = np.zeros((len(keys), d + 2, d))
+        with np.errstate(over="ignore"):
+            for X, y, fold in _chunks(it, xs, len(keys)):
+                w = _row_weights(fold, mask)
+                z = X @ B.T
+                yz = y[:, None] * z
+                curvature = w / ((1.0 + np.exp(z)) * (1.0 + np.exp(-z)))
+                for j in range(len(keys)):
+                    sums[j, :d] += X.T @ (curvature[:, j, None] * X)
+                sums[:, d] += ((-y[:, None] / (1.0 + np.exp(yz))) * w).T @ X
+                sums[:, d + 1, 0] += (_logistic_loss(yz) * w).sum(axis=0)
+        out = pd.DataFrame(sums.reshape(-1, d), columns=xs)
+        out.insert(0, "_row", np.tile(np.arange(d + 2), len(keys)))
+        out.insert(0, "_mid", np.repeat(keys, d + 2))
+        yield out
+
+    schema = "_mid bigint, _row bigint" + "".join(f", {x} double" for x in xs)
+    try:
+        partials = data.select("fold", "y", *xs).mapInPandas(partial_sums, schema)
+        rows = partials.groupBy("_mid", "_row").agg(*[F.sum(x).alias(x) for x in xs]).collect()
+    finally:
+        bc.unpersist()
+    sums = {int(k): np.zeros((d + 2, d)) for k in keys}
+    for r in rows:
+        sums[r["_mid"]][r["_row"]] = [r[x] for x in xs]
+    return {k: (float(s[d + 1, 0]), s[d], s[:d]) for k, s in sums.items()}
+
+
 def matrix_directional_losses(
     spark: SparkSession,
     data: DataFrame,

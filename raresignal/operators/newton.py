@@ -3,10 +3,10 @@
     F(beta) = sum ln(1 + e^(-y beta.x)) + lam ||beta||^2
 
 F is strictly convex for lam > 0, so Newton's method converges to its unique minimiser in a
-handful of iterations.  Each iteration is one Spark aggregation per batch of models: the
+handful of iterations.  Each iteration is one pass for all models: the
 gradient ``sum r x + 2 lam beta`` and the Hessian ``sum w x x^T + 2 lam I`` with
-``w = s (1 - s)``, ``s = 1 / (1 + e^(-z))``.  Only the upper triangle of the d x d Hessian
-is summed (d (d + 1) / 2 columns), two-phase, so each task ships one partial sum per model.
+``w = s (1 - s)``, ``s = 1 / (1 + e^(-z))``.  Each task sums both up as matrix products
+(see :mod:`raresignal.operators.blocks`) and ships one partial sum per model.
 The driver solves the small d x d system and chooses a damped step by evaluating all
 candidate step lengths in one more pass.
 """
@@ -18,58 +18,16 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from raresignal.config import MAX_BROADCAST_MODELS, N_FEATURES
-from raresignal.functions.logistic import (
-    feature_cols,
-    gradient_weight,
-    coef_frame,
-    margin_expr,
-    sigmoid,
-    stable_log_loss,
-)
+from raresignal.config import N_FEATURES
+from raresignal.functions.logistic import feature_cols
+from raresignal.operators.blocks import matrix_loss_gradient_hessian
 from raresignal.operators.descent import directional_losses, fold_stats
 
 # Step lengths tried along the Newton direction, all in one pass: 1, 1/2, ..., 2^-19.
 DAMPING_STEPS = 20
 
 
-def _model_frame(spark: SparkSession, models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int) -> DataFrame:
-    return coef_frame(spark, [(k, f, b) for k, folds, b in models for f in folds], d)
-
-
-def gradient_and_hessian(
-    spark: SparkSession,
-    data: DataFrame,
-    models: list[tuple[int, tuple[int, ...], np.ndarray]],
-    d: int = N_FEATURES,
-) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """Unpenalised loss, gradient and Hessian sums of each model over its training folds."""
-    if len(models) > MAX_BROADCAST_MODELS:
-        raise ValueError(f"{len(models)} models in one pass; at most {MAX_BROADCAST_MODELS}")
-    mdf = _model_frame(spark, models, d)
-    z = F.col("_z")
-    y = F.col("y")
-    j = data.join(F.broadcast(mdf), "fold").withColumn("_z", margin_expr(d))
-    j = j.withColumn("_r", gradient_weight(z, y)).withColumn(
-        "_w", sigmoid(z) * sigmoid(-z)
-    )
-    xs = feature_cols(d)
-    aggs = [F.sum(stable_log_loss(z, y)).alias("_loss")]
-    aggs += [F.sum(F.col("_r") * F.col(x)).alias(f"_g{i}") for i, x in enumerate(xs)]
-    pairs = [(a, b) for a in range(d) for b in range(a, d)]
-    aggs += [F.sum(F.col("_w") * F.col(xs[a]) * F.col(xs[b])).alias(f"_h{a}_{b}") for a, b in pairs]
-    out = {}
-    for r in j.groupBy("_mid").agg(*aggs).collect():
-        g = np.array([r[f"_g{i}"] for i in range(d)], dtype=float)
-        h = np.zeros((d, d))
-        for a, b in pairs:
-            h[a, b] = h[b, a] = r[f"_h{a}_{b}"]
-        out[int(r["_mid"])] = (float(r["_loss"]), g, h)
-    return out
-
-
 def newton_fit(
     spark: SparkSession,
     data: DataFrame,
@@ -101,7 +59,7 @@ def newton_fit(
     active = [key for key, _, _ in specs]
     it = 0
     while active and it <= max_iter:
-        sums = gradient_and_hessian(spark, data, [(k, folds_of[k], state[k]) for k in active], d)
+        sums = matrix_loss_gradient_hessian(spark, data, [(k, folds_of[k], state[k]) for k in active], d)
         directions = {}
         values = {}
         for k in active:
