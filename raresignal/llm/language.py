@@ -43,7 +43,7 @@ def _bucket(*values: np.ndarray, kind: int) -> np.ndarray:
     code = np.full(len(values[0]), kind, np.uint64)
     for v in values:
         code = code * np.uint64(257) + v.astype(np.uint64)
-    return (mix(code) & np.uint64(PARTS - 1)).astype(np.int64)
+    return (mix(code) & np.uint64(PARTS - 1)).astype(np.int32)
 
 
 @dataclass
@@ -131,7 +131,9 @@ def train(text: pa.ChunkedArray, lang: list[str], *, steps: int = 800, chains: i
     random = np.random.default_rng(seed)
     languages = sorted(set(lang))
     words = split_words(text, NOT_SPACE)
-    f, k = features(words), len(languages)
+    parts = [features(part) for part in words.pieces()]
+    word, affixes, triple, letters = (np.concatenate([getattr(x, name) for x in parts]) for name in ("word", "affixes", "triple", "letters"))
+    f, k = Features(word, affixes, triple, np.concatenate([[0], np.cumsum(letters)]), letters), len(languages)
     code = np.searchsorted(languages, lang)
     usable = [np.flatnonzero((code == c) & (words.counts >= 1)) for c in range(k)]
     usable = [x for x in usable if len(x)]

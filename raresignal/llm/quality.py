@@ -81,15 +81,16 @@ def random_index(size: int, seed: int) -> np.ndarray:
 
 def word_vectors(words: Words, window: int = 2) -> np.ndarray:
     """Sum of the index vectors of the words and shapes within `window` places, scaled to length 1."""
-    word, shape = (words.hashes & np.uint64(WORDS - 1)).astype(np.int64), _shapes(words)
-    of_word, of_shape, text = random_index(WORDS, 1), random_index(SHAPES * 2, 2), words.text_of_word
+    of_word, of_shape = random_index(WORDS, 1), random_index(SHAPES * 2, 2)
     total = of_word.copy()
-    index = of_word[word] + of_shape[shape]
-    for k in range(window + 1):
-        same = text[k:] == text[: len(text) - k]
-        for here, there in ((word[k:][same], index[: len(text) - k][same]), (word[: len(text) - k][same], index[k:][same])):
-            for j in range(SIZE):
-                total[:, j] += np.bincount(here, there[:, j], WORDS)
+    for part in words.pieces():
+        word, text = (part.hashes & np.uint64(WORDS - 1)).astype(np.int64), part.text_of_word
+        index = of_word[word] + of_shape[_shapes(part)]
+        for k in range(window + 1):
+            same = text[k:] == text[: len(text) - k]
+            for here, there in ((word[k:][same], index[: len(text) - k][same]), (word[: len(text) - k][same], index[k:][same])):
+                for j in range(SIZE):
+                    total[:, j] += np.bincount(here, there[:, j], WORDS)
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
 
 
@@ -102,7 +103,7 @@ def train(sample: Sample, *, steps: int = 3000, batch: int = 128, rate: float =
     words, label = split_words(sample.text, NOT_SPACE), sample.label
     layers = {"in": random.normal(0, 0.15, (2 * SIZE + 1, HIDDEN)), "in_bias": np.zeros(HIDDEN), "out": random.normal(0, 0.15, HIDDEN), "out_bias": np.zeros(1)}
     model = QualityModel(word_vectors(words), random_index(SHAPES * 2, 2), np.zeros(1), np.ones(1), layers, 1.0, 0.0)
-    x = model.pooled(words)
+    x = np.concatenate([model.pooled(part) for part in words.pieces()])
     model.mean, model.scale = x.mean(0), x.std(0) + 1e-3
     x = (x - model.mean) / model.scale
     kept_back = random.random(len(label)) < 0.2

@@ -85,7 +85,7 @@ def train(sample: Sample, *, epochs: int = 6, steps: int = 600, batch: int = 64,
         return ToxicityModel(none(WORDS, columns), none(STEMS, columns), none(len(WIDTHS) * FILTERS), none(len(WIDTHS) * FILTERS), sample.log_odds, none(WORDS, 1), none(1))
     random = np.random.default_rng(seed)
     words = split_words(sample.text, ALPHANUMERIC)
-    word, stem = _buckets(words)
+    word, stem = (np.concatenate(x) for x in zip(*map(_buckets, words.pieces()), strict=True))
     label, first = sample.label, words.first
     kept_back = random.random(len(label)) < 0.25
     fitted = np.flatnonzero(~kept_back)
@@ -153,7 +153,7 @@ def train(sample: Sample, *, epochs: int = 6, steps: int = 600, batch: int = 64,
 
     filters = np.concatenate([p[f"filter{w}"][k] for w in WIDTHS for k in range(w)], axis=1)
     model = ToxicityModel(p["word"] @ filters, p["stem"] @ filters, p["bias"], p["out"], float(p["out_bias"][0]), _language_table(sample, words, word), np.zeros(1, np.float32))
-    value, language = model.log_odds(words)
+    value, language = (np.concatenate(x) for x in zip(*map(model.log_odds, words.pieces()), strict=True))
     model.shift = _thresholds(value, language, label, kept_back, sample.log_odds, model.languages.shape[1], threshold)
     return model
 

@@ -87,6 +87,15 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    def pieces(self) -> Iterator[Words]:
+        """The same texts a few at a time, in order, so that work on a large sample stays small."""
+        for i, j in _ranges(self.offsets):
+            at, word = self.offsets[i], slice(self.first[i], self.first[j])
+            yield Words(
+                self.data[at : self.offsets[j]], self.offsets[i : j + 1] - at, self.starts[word] - at, self.ends[word] - at,
+                self.hashes[word], self.first[i : j + 1] - self.first[i],
+            )
+
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]].tobytes().lower()
 
@@ -104,8 +113,29 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _ranges(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First text and end of runs of texts that hold about SLICE_BYTES together."""
+    at = 0
+    while at < len(offsets) - 1:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1)
+        yield at, end
+        at = end
+
+
 def split_words(column: pa.Array, kind: str = NOT_SPACE) -> Words:
     data, offsets = text_bytes(column)
+    if len(data) <= 2 * SLICE_BYTES:
+        return _split(data, offsets, kind)
+    places, hashes = [], []
+    for i, j in _ranges(offsets):
+        part = _split(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], kind)
+        places.append(np.stack([part.starts, part.ends]) + offsets[i])
+        hashes.append(part.hashes)
+    starts, ends = np.concatenate(places, axis=1)
+    return Words(data, offsets, starts, ends, np.concatenate(hashes), np.searchsorted(starts, offsets))
+
+
+def _split(data: np.ndarray, offsets: np.ndarray, kind: str) -> Words:
     inside = word_bytes(kind)[data]
     change = np.zeros(len(data) + 1, bool)
     if len(data):
