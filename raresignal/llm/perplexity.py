@@ -25,10 +25,12 @@ from raresignal.llm.words import Words, mix, slices, split_words
 from raresignal.session import materialize
 
 CLASSES = 64
+CLASS_BITS = np.uint64(CLASSES - 1)
 FEATURES = 1 << 14
 COMMON_WORDS = 1 << 19
 DISCOUNT = 0.5
 STEP_TOKENS = 16_384
+SHORT_RUN = 16
 WEIGHT_ROWS = 64  # rows of the weight table that travel together
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -46,11 +48,12 @@ class Tokens:
         ending[at] = _endings(words)
         self.classes = (mix(ending) % np.uint64(CLASSES - 1)).astype(np.int64) + 1
         self.classes[self.first[1:] - 1] = 0
+        self.hashes = self.hashes & ~CLASS_BITS | self.classes.astype(np.uint64)  # so that a hash tells its class
         place = np.arange(len(self.hashes)) - np.repeat(self.first[:-1], np.diff(self.first))
         before = lambda x, k: np.where(place >= k, np.concatenate([np.zeros(k, np.uint64), x])[: len(x)], np.uint64(0))
         one, two = before(self.hashes, 1), before(self.hashes, 2)
         both = before(ending, 1) * np.uint64(1 << 24) + before(ending, 2)
-        bucket = lambda x, kind: (mix(x + np.uint64(kind)) & np.uint64(FEATURES - 1)).astype(np.int32)
+        bucket = lambda x, kind: (mix(x + np.uint64(kind)) & np.uint64(FEATURES - 1)).astype(np.uint16)  # sorts fastest
         self.features = np.stack([bucket(one, 1), bucket(two, 2), bucket(both, 3)])
 
 
@@ -70,15 +73,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
 
     def merged() -> pa.RecordBatch:
-        hashes, classes, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-        hashes, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        hashes, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+        hashes, inverse = np.unique(hashes, return_inverse=True)
         total = np.bincount(inverse, counts).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(classes[at], pa.int32()), pa.array(total)], ["word", "class", "n"])
+        classes = (hashes & CLASS_BITS).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(classes), pa.array(total)], ["word", "class", "n"])
 
     for batch in slices(batches):
         tokens = Tokens(split_words(batch["text"]))
-        hashes, at, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
-        held.append((hashes, tokens.classes[at], counts))
+        hashes, counts = np.unique(tokens.hashes, return_counts=True)
+        held.append((hashes, counts))
         size += len(hashes)
         if size > 3_000_000:
             yield merged()
@@ -87,6 +91,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield merged()
 
 
+def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each the sum of its rows.
+
+    Most keys have few rows: those are added one by one for all keys at once, which is much
+    faster than `reduceat` over many short runs.
+    """
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    size = np.diff(np.append(edge, len(keys)))
+    total = rows[order[edge]]
+    for k in range(1, SHORT_RUN):
+        longer = np.flatnonzero((size > k) & (size <= SHORT_RUN))
+        total[longer] += rows[order[edge[longer] + k]]
+    long = size > SHORT_RUN
+    if long.any():
+        total[long] = np.add.reduceat(rows[order[np.repeat(long, size)]], np.cumsum(size[long]) - size[long], axis=0)
+    return ordered[edge], total
+
+
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adagrad steps over the texts in turn; yields the weights in pieces."""
     weights, squares = np.zeros((FEATURES, CLASSES), np.float32), np.full(FEATURES, 1e-3, np.float32)
@@ -100,12 +124,10 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             p /= p.sum(1, keepdims=True)
             p[np.arange(len(y)), y] -= 1
             for rows in f:
-                order = np.argsort(rows, kind="stable")
-                ordered = rows[order]
-                edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-                g, at = np.add.reduceat(p[order], edge, axis=0), ordered[edge]
-                squares[at] += (g * g).mean(1)
-                weights[at] -= 0.3 * g / np.sqrt(squares[at])[:, None]
+                at, g = _sum_by(rows, p)
+                squares[at] += np.einsum("ij,ij->i", g, g) / CLASSES
+                g *= (0.3 / np.sqrt(squares[at]))[:, None]
+                weights[at] -= g
     if seen:
         pieces = range(0, FEATURES, WEIGHT_ROWS)
         values = [weights[i : i + WEIGHT_ROWS].tobytes() for i in pieces]
