@@ -18,6 +18,8 @@ from raresignal.llm.toxicity import PER_LABEL, THRESHOLD, score_toxicity, train
 from raresignal.session import materialize
 
 LEAST_LANGUAGE_SHARE = 0.5  # of a document's letters, in its main language
+COPY_WIDTH = 5  # words of a shingle, by which near copies are told
+COPY_SIMILARITY = 80  # percent of the shingles of both
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows that repeat a doc_id and its text count once. Rows without doc_id stay.
     """
-    groups = similar_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct()
+    groups = similar_groups(docs, width=COPY_WIDTH, percent=COPY_SIMILARITY).where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct()
     kept = docs.join(groups, F.col("doc_id") == F.col("copy"), "left_anti")
     return kept.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 

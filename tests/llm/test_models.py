@@ -112,3 +112,10 @@ def test_pipeline_stages_keep_whole_rows(spark, odd_docs, no_docs, data_root):
             assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 4, 5, 7, 8, 9, 10, 12, 13]
         else:
             assert stage(spark, no_docs, folder).count() == 0, name
+
+
+def test_pipeline_drops_texts_with_a_fifth_of_words_added(spark, data_root):
+    """Made-up texts: 96 of the 116 runs of five words that two of them have are in both."""
+    words = [f"w{i}" for i in range(120)]
+    docs = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[60:]))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, str(data_root)).collect()) == [1, 3]
