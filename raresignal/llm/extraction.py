@@ -37,6 +37,8 @@ BOILERPLATE = set(
     advertisement banner sponsored promo cookie cookies consent notice newsletter subscribe breadcrumb breadcrumbs
     comment comments disqus related share sharing social login popup modal""".split()
 )
+#: Those that tell of other texts than the page's own, even as part of a longer class name.
+OTHER_TEXTS = set("comment comments disqus related sponsored promo advert adverts advertisement newsletter".split())
 #: Elements that a line of text does not go on beyond.
 BLOCKS = set(
     """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -53,6 +55,8 @@ _TOKEN = re.compile(
     rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*+>|<[a-z/!?][^>]*+\Z",
     re.I | re.S,
 )
+#: Class names that say what a layout has beside the content, as in "with-sidebar".
+_LAYOUT = re.compile(r"(?:^|[-_])(?:with|without|has|no)[-_]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -68,13 +72,18 @@ class Run:
 
 
 def read_page(html: str) -> list[Run]:
-    """All visible text and all tags of a page, in order."""
+    """All visible text and all tags of a page, in order.
+
+    Layouts name their parts on wrappers of the whole page too (`right-sidebar`). So an element
+    that holds the content clears such names of the elements around it, but not where one of them
+    is boilerplate beyond doubt: by its tag, by a whole class name, or as a place for other texts.
+    """
     runs, at, block = [], 0, 0
-    stack: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+    stack: list[tuple[str, frozenset[str], bool, bool]] = [("", frozenset(), False, False)]
 
     def text(upto: int) -> None:
         if upto > at:
-            runs.append(Run(html[at:upto], "", block, *stack[-1][1:]))
+            runs.append(Run(html[at:upto], "", block, *stack[-1][1:3]))
 
     for m in _TOKEN.finditer(html):
         text(m.start())
@@ -85,30 +94,42 @@ def read_page(html: str) -> list[Run]:
         if tag in BLOCKS:
             block += 1
         elif tag in ("br", "td", "th", "img", "input", "option"):
-            runs.append(Run(" ", "", block, *stack[-1][1:]))
+            runs.append(Run(" ", "", block, *stack[-1][1:3]))
         if m["close"]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
-                    runs.append(Run(None, tag, block, *stack[i][1:]))
+                    runs.append(Run(None, tag, block, *stack[i][1:3]))
                     del stack[i:]
                     break
             continue
-        _, names, in_content = stack[-1]
-        given = {w for value in _NAMES.findall(m["attributes"]) for w in re.split(r"[^a-z0-9]+", "".join(value).lower()) if w}
+        _, names, in_content, shut = stack[-1]
+        classes = {c for value in _NAMES.findall(m["attributes"]) for c in "".join(value).lower().split() if not _LAYOUT.search(c)}
+        if tag in ("html", "body"):
+            classes = set()
+        given = {w for c in classes for w in re.split(r"[^a-z0-9]+", c) if w}
         own = ({tag} & HOLDERS) | {f".{w}" for w in given}
         if in_content:
-            own -= {"header"}  # a heading of the article itself
-        inside = (in_content or tag in CONTENT or "main" in given) and not (own & _SEEN_OUTSIDE)
+            own -= {"header", ".header"}  # a heading of the article itself
+        certain = own & (_BOILERPLATE_TAGS | {f".{w}" for w in OTHER_TEXTS | classes & BOILERPLATE})
+        holds_content = tag in CONTENT or "main" in classes
+        if holds_content or "content" in classes:
+            own -= _SEEN_OUTSIDE - certain
+        outside = own & _SEEN_OUTSIDE
+        shut = shut or bool(certain or in_content and outside)
+        if holds_content and not shut:
+            names = names - _SEEN_OUTSIDE
+        inside = (in_content or holds_content or "main" in given) and not shut and not outside
         if own - names or inside != in_content:
             names = names | own
         runs.append(Run(None, tag, block, names, inside))
         if tag in BLOCKS - {"p", "hr"} | {"button"} and not m["attributes"].endswith("/"):
-            stack.append((tag, names, inside))
+            stack.append((tag, names, inside, shut))
     text(len(html))
     return runs
 
 
 _SEEN_OUTSIDE = BOILERPLATE | {f".{w}" for w in BOILERPLATE}
+_BOILERPLATE_TAGS = BOILERPLATE & HOLDERS - {"form"}  # a form may span the whole page
 
 
 @dataclass

@@ -95,6 +95,30 @@ def test_page_text(spark, data_root):
     assert page_texts(spark, f"{data_root}/sf0.001").where("n_chars > 0").count() > 0
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='right-sidebar'><article>{}</article></body>",
+        "<body class='has-navbar modal-open'><div>{}</div></body>",
+        "<div class='content with-sidebar'>{}</div>",
+        "<div class='content sidebar-right'>{}<div class='sidebar'>Latest posts</div></div>",
+        "<div class='layout-sidebar'><main class='main no-ads'>{}</main><div class='sidebar'><article>Latest posts</article></div></div>",
+        "<form id='page'><div class='sidebar-left'><div role='main'>{}</div></div></form>",
+        "<article>{}<div class='share-bar'><article>Another post</article></div></article><div class='related-posts'><article>Another post</article></div>",
+        "<article>{}</article><div id='comments'><article class='item'>Me too</article></div><aside><article>Advice</article></aside>",
+        "<div class='related'><article>Another post</article></div><div>{}</div>",
+    ],
+)
+def test_page_text_in_wrappers_named_after_other_parts(page):
+    """Made-up pages whose layout names a sidebar or a menu on elements around the article."""
+    text = "<p>Some words of the text itself, and a few more.</p>"
+    for weights in (Weights(), learn([page.format(text)] * 30)):
+        assert main_text(page.format(text), weights) == "Some words of the text itself, and a few more."
+    headed = page.format(f"<header class='entry-header'><h1>Head</h1></header>{text}")
+    if "<article>{}" in page:
+        assert main_text(headed, Weights()).startswith("Head\n\n")
+
+
 def test_pipeline(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
