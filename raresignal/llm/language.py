@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raresignal.llm.labelled import Adam, fold_is, pool
@@ -25,11 +25,13 @@ from raresignal.llm.words import NOT_SPACE, Words, mix, result, result_type, sli
 
 UNKNOWN = "und"
 PER_LANGUAGE = 400
-MAX_LANGUAGES = 64
+STEPS_PER_LANGUAGE = 10  # of training at least
 STRETCH = 96
 CONTEXT = 16
 WORDS = 1 << 16
 PARTS = 1 << 15
+BLOCK = 1 << 22  # probabilities that are worked out at once
+COLUMNS = 16  # languages whose letter triples are looked up at once
 
 
 def _byte_classes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +58,11 @@ class Features:
     triple_first: np.ndarray
     letters: np.ndarray  # bytes of letters in each word
 
+    def between(self, i: int, j: int) -> Features:
+        """Those of the words from i on and before j."""
+        a, b = self.triple_first[i], self.triple_first[j]
+        return Features(self.word[i:j], self.affixes[i:j], self.triple[a:b], self.triple_first[i : j + 1] - a, self.letters[i:j])
+
 
 def features(words: Words) -> Features:
     byte, letter = _byte_classes(words)
@@ -83,22 +90,38 @@ class LanguageModel:
 
     def evidence(self, f: Features) -> np.ndarray:
         """Score of each word in each language, before its neighbours are heard."""
-        triples = pool(np.add, self.part[f.triple], f.triple_first) / np.maximum(f.letters, 1)[:, None]
+        triples = _sum_triples(self.part, f) / np.maximum(f.letters, 1)[:, None]
         found = self.word[f.word] + self.part[f.affixes[:, 0]] + self.part[f.affixes[:, 1]] + triples
         return np.where(f.letters[:, None] > 0, found, 0)
 
-    def marginals(self, evidence: np.ndarray, words: Words) -> np.ndarray:
-        """Probability of each language for each word."""
+    def letters_by_language(self, f: Features, words: Words) -> np.ndarray:
+        """Expected letters of each text in each language, worked out for some stretches at a time."""
+        total = np.zeros((len(words.first) - 1, len(self.languages)))
         pieces = -(-words.counts // STRETCH)
         text = np.repeat(np.arange(len(pieces)), pieces)
         number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = words.first[text] + number * STRETCH
-        at = begin[:, None] + np.arange(-CONTEXT, STRETCH + CONTEXT)[None]
-        real = (at >= words.first[text][:, None]) & (at < words.first[text + 1][:, None])
-        e = np.where(real[:, :, None], evidence[np.clip(at, 0, len(evidence) - 1)], 0).astype(np.float32)
-        inner = slice(CONTEXT, CONTEXT + STRETCH)
-        both, _, _ = forward_backward(e, real, self.move)
-        return both[:, inner][real[:, inner]]  # stretches lie in the order of the words
+        begin, text_of_word = words.first[text] + number * STRETCH, words.text_of_word
+        step = max(1, BLOCK // ((STRETCH + 2 * CONTEXT) * len(self.languages)))
+        for i in range(0, len(text), step):
+            own, start = text[i : i + step], begin[i : i + step]
+            low, high = max(0, start[0] - CONTEXT), min(len(f.word), start[-1] + STRETCH + CONTEXT)
+            evidence = self.evidence(f.between(low, high))
+            at = start[:, None] + np.arange(-CONTEXT, STRETCH + CONTEXT)[None]
+            real = (at >= words.first[own][:, None]) & (at < words.first[own + 1][:, None])
+            e = np.where(real[:, :, None], evidence[np.clip(at - low, 0, high - low - 1)], 0).astype(np.float32)
+            both, _, _ = forward_backward(e, real, self.move)
+            inner = slice(CONTEXT, CONTEXT + STRETCH)
+            found = both[:, inner][real[:, inner]]  # stretches lie in the order of the words
+            place = slice(start[0], start[0] + len(found))
+            edge = np.flatnonzero(np.diff(text_of_word[place], prepend=-1))
+            total[text_of_word[place][edge]] += np.add.reduceat(found * f.letters[place, None].astype(float), edge, axis=0)
+        return total
+
+
+def _sum_triples(table: np.ndarray, f: Features) -> np.ndarray:
+    """For each word, the sum of the table's rows of its letter triples."""
+    columns = range(0, table.shape[1], COLUMNS)
+    return np.concatenate([pool(np.add, table[:, c : c + COLUMNS][f.triple], f.triple_first) for c in columns], axis=1)
 
 
 def forward_backward(e: np.ndarray, real: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,7 +162,7 @@ def train(text: pa.ChunkedArray, lang: list[str], *, steps: int = 800, chains: i
     usable = [x for x in usable if len(x)]
     p = {"word": np.zeros((WORDS, k), np.float32), "part": np.zeros((PARTS, k), np.float32), "move": np.zeros((k, k), np.float32)}
     model, adam, one = LanguageModel(languages, *p.values()), Adam(p, rate), np.eye(k, dtype=np.float32)
-    for _ in range(steps if k > 1 else 0):
+    for _ in range(max(steps, STEPS_PER_LANGUAGE * k) if k > 1 else 0):
         at, real, label = np.zeros((chains, length), np.int64), np.zeros((chains, length), bool), np.zeros((chains, length), np.int64)
         for i in range(chains):
             cut, place = random.integers(length // 4, length + 1), 0
@@ -157,12 +180,14 @@ def train(text: pa.ChunkedArray, lang: list[str], *, steps: int = 800, chains: i
         e = np.where(real[:, :, None], model.evidence(own).reshape(chains, length, k), 0).astype(np.float32)
         both, ahead, back = forward_backward(e, real, p["move"])
         error = (both - one[label]) * (real & (n.reshape(real.shape) > 0))[:, :, None] / chains
-        pairs = ahead[:, :-1, :, None] * np.exp(p["move"]) * back[:, 1:, None, :]
-        pairs = pairs / pairs.sum((2, 3), keepdims=True) - one[label[:, :-1], :, None] * one[label[:, 1:], None, :]
+        step, left, right = np.exp(p["move"]), ahead[:, :-1], back[:, 1:]
+        weight = real[:, 1:] / ((left @ step) * right).sum(2)
+        expected = step * ((left * weight[:, :, None]).reshape(-1, k).T @ right.reshape(-1, k))
+        seen = np.bincount((label[:, :-1] * k + label[:, 1:])[real[:, 1:]], minlength=k * k).reshape(k, k)
         error = error.reshape(-1, k)
         of_part = np.concatenate([own.affixes[:, 0], own.affixes[:, 1], triple])
         to_part = np.concatenate([error, error, np.repeat(error / np.maximum(n, 1)[:, None], n, axis=0)])
-        g, touched = {"move": (pairs * real[:, 1:, None, None]).sum((0, 1)) / chains}, {}
+        g, touched = {"move": (expected - seen) / chains}, {}
         for name, bucket, value in (("word", own.word, error), ("part", of_part, to_part)):
             touched[name], inverse = np.unique(bucket, return_inverse=True)
             g[name] = np.stack([np.bincount(inverse, value[:, j], len(touched[name])) for j in range(k)], 1).astype(np.float32)
@@ -186,9 +211,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, with_row: bool =
         for batch in slices(batches):
             words = split_words(batch["text"], NOT_SPACE)
             f = features(words)
-            share = np.zeros((batch.num_rows, len(model.languages)))
-            if len(f.word):
-                share = pool(np.add, model.marginals(model.evidence(f), words) * f.letters[:, None].astype(float), words.first)
+            share = model.letters_by_language(f, words)
             letters = share.sum(1)
             # Bytes beyond ASCII count as letters above; a text with those alone is looked at in full.
             for i in np.flatnonzero(letters > 0):
@@ -204,17 +227,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, with_row: bool =
 
 
 def fit_language_model(docs: DataFrame, *, per_language: int = PER_LANGUAGE, held_out: tuple[int, int] = (4, 2)) -> LanguageModel:
-    """Train on up to `per_language` texts of each of the commonest languages in `docs` (doc_id, text, lang)."""
+    """Train on up to `per_language` texts of every language in `docs` (doc_id, text, lang)."""
     known = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     known = known.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").where(~fold_is("doc_id", *held_out))
-    common = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    if not common:
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    picked = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
+    picked = picked.select("doc_id", "lang").distinct().toArrow()  # at most per_language rows a language
+    if not picked.num_rows:
         return LanguageModel([UNKNOWN], *(np.zeros((n, 1), np.float32) for n in (WORDS, PARTS, 1)))
-    picked = None
-    for lang in common:
-        ids = known.where(F.col("lang") == lang).select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
-        picked = ids if picked is None else picked.unionAll(ids)
-    ids = docs.sparkSession.createDataFrame(picked.distinct().toArrow())  # at most per_language rows a language
+    ids = docs.sparkSession.createDataFrame(picked)
     rows = known.join(F.broadcast(ids), ["doc_id", "lang"]).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return train(rows["text"], rows["lang"].to_pylist())
 

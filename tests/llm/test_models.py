@@ -10,6 +10,7 @@ import corpus_pipeline
 from raresignal.llm import language, neighbours, quality, toxicity
 from raresignal.llm.extraction import Weights, extract, learn, main_text, page_texts
 from raresignal.llm.labelled import labelled_sample
+from tests.llm.conftest import prose
 
 
 def auc(rows, label: str) -> float:
@@ -46,6 +47,16 @@ def test_language(spark, data_root, odd_docs, no_docs):
     assert language.identify_language(odd_docs, language.fit_language_model(no_docs)).where("lang_pred = 'und'").count() == odd_docs.count()
 
 
+def test_every_language_with_labels_is_learned(spark):
+    """Made-up texts in 66 languages, each with letters of its own; the last has the fewest."""
+    letters = [chr(0x4E00 + 7 * i) + chr(0x4E03 + 7 * i) for i in range(66)]
+    rows = [(100 * i + j, prose(100 * i + j, 30, x), f"l{i}") for i, x in enumerate(letters) for j in range(2 + (i < 65))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs, held_out=(1, 1))
+    assert len(model.languages) == 66
+    assert language.identify_language(docs, model).join(docs, "doc_id").where("lang = lang_pred").count() == len(rows)
+
+
 def test_nearest_vectors(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = [r for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect() if r.embedding and None not in r.embedding]
