@@ -17,7 +17,7 @@ from raresignal.llm.similar import similar_groups
 from raresignal.llm.toxicity import PER_LABEL, THRESHOLD, score_toxicity, train
 from raresignal.session import materialize
 
-LEAST_LANGUAGE_SHARE = 0.5  # of a document's letters, in its main language
+LEAST_KNOWN_SHARE = 0.5  # of a document's letters, in words that fit any known language
 COPY_WIDTH = 5  # words of a shingle, by which near copies are told
 COPY_SIMILARITY = 80  # percent of the shingles of both
 
@@ -30,9 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with letters, more than half of them in one known language."""
-    found = identify_language(docs, fit_language_model(docs), with_row=True)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select("row.*")
+    """Documents with letters, at least half of them in words of known languages, be it one or several.
+
+    All documents stay if none names its language, as there is then nothing to know one by.
+    """
+    model = fit_language_model(docs)
+    if model.languages == [UNKNOWN]:
+        return docs
+    found = identify_language(docs, model, with_row=True, with_known=True)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("known") >= LEAST_KNOWN_SHARE)).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -87,6 +87,7 @@ class LanguageModel:
     word: np.ndarray
     part: np.ndarray
     move: np.ndarray  # from language, to language
+    usual: np.ndarray  # how much likelier than by chance each letter triple is in each language, as a logarithm
 
     def evidence(self, f: Features) -> np.ndarray:
         """Score of each word in each language, before its neighbours are heard."""
@@ -94,6 +95,10 @@ class LanguageModel:
         found = self.word[f.word] + self.part[f.affixes[:, 0]] + self.part[f.affixes[:, 1]] + triples
         return np.where(f.letters[:, None] > 0, found, 0)
 
+    def fits(self, f: Features) -> np.ndarray:
+        """Whether each word's letters are likelier in one of the languages than by chance."""
+        return _sum_triples(self.usual, f).max(1) > 0
+
     def letters_by_language(self, f: Features, words: Words) -> np.ndarray:
         """Expected letters of each text in each language, worked out for some stretches at a time."""
         total = np.zeros((len(words.first) - 1, len(self.languages)))
@@ -149,6 +154,18 @@ def forward_backward(e: np.ndarray, real: np.ndarray, move: np.ndarray) -> tuple
     return both / both.sum(2, keepdims=True), ahead, back * e
 
 
+def _usual_triples(f: Features, language: np.ndarray, languages: int) -> np.ndarray:
+    """Logarithm of each triple's frequency in each language over that of evenly spread ones."""
+    count, step = np.zeros((languages, PARTS)), 1 << 18
+    for i in range(0, len(f.word), step):
+        own = f.between(i, min(i + step, len(f.word)))
+        spoken = np.repeat(language[i : i + step], own.letters)
+        for c in np.unique(spoken):
+            count[c] += np.bincount(own.triple[spoken == c], minlength=PARTS)
+    count += 1
+    return np.log(count / count.mean(1, keepdims=True)).T.astype(np.float32)
+
+
 def train(text: pa.ChunkedArray, lang: list[str], *, steps: int = 800, chains: int = 32, length: int = 48, rate: float = 0.03, seed: int = 0) -> LanguageModel:
     """Fit the field to chains made of two pieces of the labelled texts each."""
     random = np.random.default_rng(seed)
@@ -161,7 +178,7 @@ def train(text: pa.ChunkedArray, lang: list[str], *, steps: int = 800, chains: i
     usable = [np.flatnonzero((code == c) & (words.counts >= 1)) for c in range(k)]
     usable = [x for x in usable if len(x)]
     p = {"word": np.zeros((WORDS, k), np.float32), "part": np.zeros((PARTS, k), np.float32), "move": np.zeros((k, k), np.float32)}
-    model, adam, one = LanguageModel(languages, *p.values()), Adam(p, rate), np.eye(k, dtype=np.float32)
+    model, adam, one = LanguageModel(languages, *p.values(), _usual_triples(f, code[words.text_of_word], k)), Adam(p, rate), np.eye(k, dtype=np.float32)
     for _ in range(max(steps, STEPS_PER_LANGUAGE * k) if k > 1 else 0):
         at, real, label = np.zeros((chains, length), np.int64), np.zeros((chains, length), bool), np.zeros((chains, length), np.int64)
         for i in range(chains):
@@ -196,12 +213,13 @@ def train(text: pa.ChunkedArray, lang: list[str], *, steps: int = 800, chains: i
     return model
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, *, with_row: bool = False) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, *, with_row: bool = False, with_known: bool = False) -> DataFrame:
     """doc_id, lang_pred and score of every row of `docs` (doc_id, text).
 
     score is the mean probability of the language over the text's letters. Texts that are NULL or
     have no letter are `und`, with score 0. With `with_row`, the struct column `row` holds the
-    columns of `docs`.
+    columns of `docs`. With `with_known`, `known` is the share of the letters that stand in words
+    which fit any of the model's languages, however many a text has.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # tables of fixed size
 
@@ -220,10 +238,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, with_row: bool =
                     letters[i] = 0
             best = np.where(letters > 0, share.argmax(1), len(model.languages))
             score = np.where(letters > 0, share.max(1) / np.maximum(letters, 1e-9), 0).clip(0, 1)
-            yield result(batch, {"lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score)})
+            columns = {"lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score)}
+            if with_known:
+                columns["known"] = pa.array(pool(np.add, f.letters * model.fits(f), words.first) / np.maximum(pool(np.add, f.letters, words.first), 1))
+            yield result(batch, columns)
 
     texts = texts_of(docs, with_row)
-    return texts.mapInArrow(label, result_type(texts, "lang_pred string, score double"))
+    return texts.mapInArrow(label, result_type(texts, "lang_pred string, score double" + ", known double" * with_known))
 
 
 def fit_language_model(docs: DataFrame, *, per_language: int = PER_LANGUAGE, held_out: tuple[int, int] = (4, 2)) -> LanguageModel:
@@ -234,7 +255,7 @@ def fit_language_model(docs: DataFrame, *, per_language: int = PER_LANGUAGE, hel
     picked = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
     picked = picked.select("doc_id", "lang").distinct().toArrow()  # at most per_language rows a language
     if not picked.num_rows:
-        return LanguageModel([UNKNOWN], *(np.zeros((n, 1), np.float32) for n in (WORDS, PARTS, 1)))
+        return LanguageModel([UNKNOWN], *(np.zeros((n, 1), np.float32) for n in (WORDS, PARTS, 1, PARTS)))
     ids = docs.sparkSession.createDataFrame(picked)
     rows = known.join(F.broadcast(ids), ["doc_id", "lang"]).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return train(rows["text"], rows["lang"].to_pylist())

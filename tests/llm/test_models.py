@@ -154,3 +154,16 @@ def test_pipeline_drops_texts_with_a_fifth_of_words_added(spark, data_root):
     words = [f"w{i}" for i in range(120)]
     docs = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[60:]))], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, str(data_root)).collect()) == [1, 3]
+
+
+def test_pipeline_keeps_texts_in_several_languages(spark, data_root):
+    """Made-up texts in three languages: mixed ones stay, one in letters of no language goes."""
+    letters = ["abcde", "klmno", "uvwxy"]
+    rows = [(3 * j + i, prose(3 * j + i, 40, x), f"l{i}") for i, x in enumerate(letters) for j in range(12)]
+    mixed = " ".join(prose(900 + i, n, x) for i, (n, x) in enumerate(zip((40, 30, 30), letters, strict=True)))
+    rows += [(100, mixed, None), (101, prose(7, 60, "αβγδεζηθικλμνξ"), None), (102, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_unreadable(spark, docs, str(data_root)).collect()}
+    assert kept == {r[0] for r in rows} - {101, 102}
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.drop_unreadable(spark, unnamed, str(data_root)).count() == len(rows)
