@@ -59,6 +59,40 @@ def materialize(df: DataFrame, *, cache: bool = True) -> DataFrame:
     return out
 
 
+class Scratch:
+    """Tables that a job stores on its way to a result, and deletes once nothing reads them any more.
+
+    They lie in a new folder of their own in the shared checkpoint folder. As a context it deletes
+    all of them at the end, so the result must be stored elsewhere or be a plain value by then.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+        self._stored: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{len(self._stored)}"
+        df.write.mode("errorifexists").parquet(path)
+        self._stored.append((self._spark.read.schema(df.schema).parquet(path), path))
+        return self._stored[-1][0]
+
+    def drop(self, *frames: DataFrame) -> None:
+        for stored, path in self._stored:
+            if any(stored is frame for frame in frames):
+                self._delete(path)
+
+    def _delete(self, path: str) -> None:
+        target = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._delete(self._folder)
+
+
 def release(*frames: DataFrame | None) -> None:
     """Drop cached blocks of frames built by :func:`materialize`."""
     for f in frames:
