@@ -185,7 +185,7 @@ def compress(
             count = total[:, :, -1:]
             moved = np.where(count > 0, total[:, :, :-1] // np.maximum(count, 1), history[-1].astype(np.int64))
             history = np.concatenate([history, moved[None].astype(np.float64)])
-            if before:
+            if before is not None:
                 scratch.drop(before)
             before, rows = stored, stored.where("change IS NULL").drop("change")
         sent = spark.sparkContext.broadcast(history)

@@ -20,9 +20,12 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
-#: Bytes of a word: anything but ASCII white space; or ASCII letters, digits and all of non-ASCII.
+#: Bytes of a word: anything but ASCII white space; or ASCII letters, digits and all of non-ASCII;
+#: or anything but white space and the marks that end a piece of a sentence.
 NOT_SPACE = "not space"
 ALPHANUMERIC = "alphanumeric"
+IN_PIECES = "in pieces"
+PIECE_ENDS = b".,;:!?\n\v\f\r"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,6 +52,8 @@ def word_bytes(kind: str) -> np.ndarray:
     byte = np.arange(256)
     if kind == NOT_SPACE:
         return ~((byte == 32) | ((byte >= 9) & (byte <= 13)))
+    if kind == IN_PIECES:
+        return ~np.isin(byte, list(b" \t" + PIECE_ENDS))
     alnum = ((byte >= 48) & (byte <= 57)) | ((byte >= 65) & (byte <= 90)) | ((byte >= 97) & (byte <= 122))
     return alnum | (byte >= 128)
 
