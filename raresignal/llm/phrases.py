@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from raresignal.llm.bitmap import Bitmap
 from raresignal.llm.words import IN_PIECES, PIECE_ENDS, Words, mix, run_hashes, slices, split_words
 from raresignal.session import Scratch, materialize
 
@@ -33,7 +34,6 @@ ROOM = 1 << 20  # phrases that a task holds
 BURST = 1 << 15  # phrases that a container holds
 BRANCH_BITS = 4  # of a trie's node
 PREFIX_WORDS = 1 << 16  # occurrences to which one prefix should come
-LARGEST_FILTER = 27  # bits of a place in the bitmap: 16 MB
 
 _PIECE_ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -147,22 +147,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), lang, text.cast(pa.string()), pa.array(counts)], ["id", "lang", "word", "f"])
 
 
-class _Filter:
-    """Bitmap of frequent words or phrases, by the last bits of their hashes."""
-
-    def __init__(self, frequent: DataFrame, largest: int = LARGEST_FILTER):
-        self.bits = min(largest, max(10, (32 * frequent.count()).bit_length()))
-        place = F.col("hash").bitwiseAND((1 << self.bits) - 1)
-        bit = F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")
-        found = frequent.groupBy(F.shiftrightunsigned(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-        self.map = np.zeros(1 << (self.bits - 6), np.uint64)
-        self.map[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes & np.uint64((1 << self.bits) - 1)
-        return (self.map[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _count_phrases(sent, known_width: int, widths: range, prefix_bits: int, room: int):
     """Runs of the phrases of some lengths in which all phrases of `known_width` words may be frequent."""
 
@@ -237,7 +221,7 @@ def frequent_phrases(docs: DataFrame, scratch: Scratch, *, least: int = LEAST, l
     frequent, known_width, phrases = words.where(F.col("f") >= least).select(F.col("id").alias("hash")), 1, None
     for widths in (range(2, 3), range(3, longest + 1)):
         if len(widths):
-            sent = docs.sparkSession.sparkContext.broadcast(_Filter(frequent))
+            sent = docs.sparkSession.sparkContext.broadcast(Bitmap(frequent))
             runs = texts.select("text", "lang_hash").mapInArrow(_count_phrases(sent, known_width, widths, prefix_bits, room), _RUN)
             dealt = runs.repartition("width", "prefix").sortWithinPartitions("width", "prefix")
             frequent = scratch.store(dealt.mapInArrow(_merge_runs(least, room), "ids array<long>, f long, hash long"))
