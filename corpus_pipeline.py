@@ -46,9 +46,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows that repeat a doc_id and its text count once. Rows without doc_id stay.
     """
-    groups = similar_groups(docs, width=COPY_WIDTH, percent=COPY_SIMILARITY).where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct()
-    kept = docs.join(groups, F.col("doc_id") == F.col("copy"), "left_anti")
-    return kept.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+    groups = similar_groups(docs, width=COPY_WIDTH, percent=COPY_SIMILARITY)
+    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
+    text = F.xxhash64("text").alias("text")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id", text).count().where(F.col("count") > 1).select("doc_id").distinct()
+    single = docs.join(copies.unionAll(repeated), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").select("doc_id", text, F.struct(docs.columns).alias("row"))
+    return single.unionAll(rows.dropDuplicates(["doc_id", "text"]).select("row.*"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
