@@ -39,14 +39,14 @@ def _membership(folds_per_model: list[tuple[int, ...]]) -> np.ndarray:
 
 
 def _chunks(it, xs: list[str], n_models: int):
-    """(X, y, fold) arrays from Arrow batches, split so rows x models stays bounded."""
+    """(X, y, fold, rows) from Arrow batches, split so rows x models stays bounded."""
     step = max(1, CELLS_PER_CHUNK // max(n_models, 1))
     for pdf in it:
         X = pdf[xs].to_numpy(dtype=np.float64)
         y = pdf["y"].to_numpy(dtype=np.float64)
         fold = pdf["fold"].fillna(-1).to_numpy(dtype=np.int64)
         for lo in range(0, len(pdf), step):
-            yield X[lo : lo + step], y[lo : lo + step], fold[lo : lo + step]
+            yield X[lo : lo + step], y[lo : lo + step], fold[lo : lo + step], pdf.iloc[lo : lo + step]
 
 
 def _row_weights(fold: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -78,10 +78,12 @@ def matrix_loss_and_gradient(
     models: list[tuple[int, tuple[int, ...], np.ndarray]],
     d: int,
     with_gradient: bool = True,
+    weights: list[str | None] | None = None,
 ) -> dict[int, tuple[int, float, np.ndarray | None]]:
     """Rows, unpenalised loss sum and gradient sum of every model over its training folds.
 
     ``models``: (key, training folds, beta); ``data`` has fold, y and x1..xd.  One pass.
+    ``weights`` names, for each model, the column by which its rows count (None: each once).
     Models without training rows are absent from the result.
     """
     xs = feature_cols(d)
@@ -90,6 +92,7 @@ def matrix_loss_and_gradient(
         spark, len(models), np.stack([np.asarray(m[2], dtype=np.float64) for m in models]), _membership([m[1] for m in models])
     )
     grads = [f"_g{i}" for i in range(1, d + 1)] if with_gradient else []
+    weighted = [(j, name) for j, name in enumerate(weights or []) if name]
 
     def partial_sums(it):
         B, mask = bc.value
@@ -97,10 +100,12 @@ def matrix_loss_and_gradient(
         loss = np.zeros(len(keys))
         g = np.zeros((len(keys), d))
         with np.errstate(over="ignore"):
-            for X, y, fold in _chunks(it, xs, len(keys)):
+            for X, y, fold, rows in _chunks(it, xs, len(keys)):
                 w = _row_weights(fold, mask)
                 yz = y[:, None] * (X @ B.T)
                 n += w.sum(axis=0).astype(np.int64)
+                for j, name in weighted:
+                    w[:, j] *= rows[name].to_numpy(dtype=np.float64)
                 loss += (_logistic_loss(yz) * w).sum(axis=0)
                 if with_gradient:
                     g += ((-y[:, None] / (1.0 + np.exp(yz))) * w).T @ X
@@ -111,7 +116,8 @@ def matrix_loss_and_gradient(
 
     schema = "_mid bigint, _n bigint, _loss double" + "".join(f", {c} double" for c in grads)
     try:
-        rows = _sum_partials(data.select("fold", "y", *xs).mapInPandas(partial_sums, schema), ["_n", "_loss", *grads])
+        columns = ["fold", "y", *xs, *sorted({name for _, name in weighted})]
+        rows = _sum_partials(data.select(*columns).mapInPandas(partial_sums, schema), ["_n", "_loss", *grads])
     finally:
         bc.unpersist()
     out = {}
@@ -141,7 +147,7 @@ def matrix_loss_gradient_hessian(
         B, mask = bc.value
         sums = np.zeros((len(keys), d + 2, d))
         with np.errstate(over="ignore"):
-            for X, y, fold in _chunks(it, xs, len(keys)):
+            for X, y, fold, _ in _chunks(it, xs, len(keys)):
                 w = _row_weights(fold, mask)
                 z = X @ B.T
                 yz = y[:, None] * z
@@ -197,7 +203,7 @@ def matrix_directional_losses(
         n = np.zeros(len(keys), dtype=np.int64)
         loss = np.zeros((len(ts), len(keys)))
         with np.errstate(over="ignore"):
-            for X, y, fold in _chunks(it, xs, len(keys) * max(len(ts), 1)):
+            for X, y, fold, _ in _chunks(it, xs, len(keys) * max(len(ts), 1)):
                 w = _row_weights(fold, mask)
                 z0, zu = X @ B.T, X @ U.T
                 n += w.sum(axis=0).astype(np.int64)

@@ -57,7 +57,10 @@ SAVE_PASSES = 10  # between two saves of the fits' state
 
 @dataclass(frozen=True)
 class FitSpec:
-    """One model to fit.  ``gain`` None means 1 / sum ||x||^2 over the model's training rows."""
+    """One model to fit.  ``gain`` None means 1 / sum ||x||^2 over the model's training rows.
+
+    ``weight`` names a column of the training table by which each row's loss counts.
+    """
 
     key: int
     lam: float
@@ -67,6 +70,7 @@ class FitSpec:
     eps: float = DEFAULT_EPS
     max_iter: int = DEFAULT_MAX_ITER
     beta0: tuple[float, ...] | None = None
+    weight: str | None = None
 
 
 @dataclass
@@ -116,9 +120,11 @@ LITERAL_MODELS = 4
 ROWS_PER_PARTITION = 400_000
 
 
-def fold_stats(data: DataFrame, d: int = N_FEATURES) -> dict[int, tuple[int, float]]:
-    """Rows and sum of ||x||^2 per fold, in one pass."""
+def fold_stats(data: DataFrame, d: int = N_FEATURES, weight: str | None = None) -> dict[int, tuple[int, float]]:
+    """Rows and sum of ||x||^2, times the ``weight`` column if given, per fold, in one pass."""
     sq = sum((F.col(c) * F.col(c) for c in feature_cols(d)), F.lit(0.0))
+    if weight:
+        sq = sq * F.col(weight)
     rows = data.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum(sq).alias("ss")).collect()
     return {int(r["fold"]): (int(r["n"]), float(r["ss"] or 0.0)) for r in rows}
 
@@ -135,6 +141,7 @@ def loss_and_gradient(
     models: list[tuple[int, tuple[int, ...], np.ndarray]],
     d: int = N_FEATURES,
     with_gradient: bool = True,
+    weights: list[str | None] | None = None,
 ) -> dict[int, tuple[int, float, np.ndarray | None]]:
     """Unpenalised loss sum (and gradient sum) of every model over its training folds.
 
@@ -145,9 +152,9 @@ def loss_and_gradient(
         return {}
     if len(models) > MAX_BROADCAST_MODELS:
         raise ValueError(f"{len(models)} models in one pass; at most {MAX_BROADCAST_MODELS}")
-    if len(models) <= LITERAL_MODELS:
+    if len(models) <= LITERAL_MODELS and not any(weights or []):
         return _literal_pass(data, models, d, with_gradient)
-    return matrix_loss_and_gradient(spark, data, models, d, with_gradient)
+    return matrix_loss_and_gradient(spark, data, models, d, with_gradient, weights)
 
 
 def _literal_pass(
@@ -253,7 +260,8 @@ def fit_batch(
 ) -> list[FitResult]:
     """Fit every spec on the materialised training table ``data`` (fold, y, x1..xd).
 
-    With ``line_search`` each step is chosen by backtracking instead of ``gain / k**power``,
+    Weighted fits need their ``gain`` given, as ``stats`` count each row once.
+    With ``line_search``, which knows no weights, each step is chosen by backtracking instead of ``gain / k**power``,
     and a model stops before updating once its gradient norm is at most eps.
 
     ``save`` receives the state of all fits every few passes and at the end. Given back as
@@ -283,7 +291,8 @@ def fit_batch(
         while active:
             passes += 1
             sums = loss_and_gradient(
-                spark, data, [(key, folds_of[key], results[key].beta) for key in active], d
+                spark, data, [(key, folds_of[key], results[key].beta) for key in active], d,
+                weights=[spec_of[key].weight for key in active],
             )
             finished: list[int] = []
             searches = []
@@ -334,7 +343,8 @@ def fit_batch(
                 save(list(results.values()))
     if final_loss:
         sums = loss_and_gradient(
-            spark, data, [(key, folds_of[key], r.beta) for key, r in results.items()], d, with_gradient=False
+            spark, data, [(key, folds_of[key], r.beta) for key, r in results.items()], d, with_gradient=False,
+            weights=[spec_of[key].weight for key in results],
         )
         for key, r in results.items():
             r.final_loss = sums[key][1] + r.lam * float(r.beta @ r.beta)

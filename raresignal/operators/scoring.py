@@ -26,7 +26,7 @@ from raresignal.sources.models import valid_models
 @dataclass(frozen=True)
 class StoredModel:
     model_id: int
-    lam: float
+    lam: float  # NaN where it is not known
     held_out: int | None
     origin: str
     beta: np.ndarray
@@ -55,7 +55,7 @@ def load_models(models: DataFrame, d: int = N_FEATURES, limit: int = MAX_BROADCA
     return [
         StoredModel(
             int(r["model_id"]),
-            float(r["lam"]),
+            np.nan if r["lam"] is None else float(r["lam"]),
             None if r["held_out"] is None else int(r["held_out"]),
             r["origin"],
             np.array(r["beta"], dtype=float),

@@ -25,6 +25,25 @@ def threshold_by_expected_cost(spark: SparkSession, data_dir: str, review_cost:
     refits = [m for m in load_models(common.models(spark, data_dir)) if m.held_out is None and np.isfinite(m.beta).all()]
     rows = common.usable(spark, data_dir, keep=("amount",)).where(F.col("fold") == TEST_FOLD)
     scored = score_on_folds(rows, [(m.model_id, TEST_FOLD, m.beta) for m in refits], keep=("y", "amount"))
+    best = cheapest_cuts(scored, [m.model_id for m in refits], review_cost)
+    return best.select(
+        "model_id",
+        "margin_cut",
+        F.coalesce(sigmoid(F.col("margin_cut")), F.lit(0.0)).alias("tau"),
+        "n_alerts",
+        "n_missed",
+        "missed_amount",
+        "cost",
+    )
+
+
+def cheapest_cuts(scored: DataFrame, model_ids: list[int], review_cost: float = REVIEW_COST) -> DataFrame:
+    """The cheapest cut of each model over its ``scored`` rows (model_id, y, amount, margin).
+
+    Returns model_id, margin_cut, n_alerts, n_missed, missed_amount and cost, also for models
+    without rows.
+    """
+    spark = scored.sparkSession
     fraud = F.col("y") == 1
     by_margin = scored.groupBy("model_id", "margin").agg(
         F.count(F.lit(1)).alias("n"),
@@ -32,8 +51,8 @@ def threshold_by_expected_cost(spark: SparkSession, data_dir: str, review_cost:
         F.sum(F.when(fraud, F.col("amount")).otherwise(0.0)).alias("lost"),
     )
     sums = running_sums(by_margin, ["model_id"], "margin", ["n", "frauds", "lost"])
-    keys = local_table(spark, [(m.model_id, 0) for m in refits] or [(-1, 0)], ["model_id", "n"])
-    keys = keys.where(F.lit(bool(refits)))
+    keys = local_table(spark, [(m, 0) for m in model_ids] or [(-1, 0)], ["model_id", "n"])
+    keys = keys.where(F.lit(bool(model_ids)))
     totals = keys.select("model_id").join(sums.groupBy("model_id").agg(F.max("n_upto").alias("total")), "model_id", "left")
     totals = totals.select("model_id", F.coalesce("total", F.lit(0)).alias("total"))
 
@@ -48,15 +67,7 @@ def threshold_by_expected_cost(spark: SparkSession, data_dir: str, review_cost:
     best = cuts.unionByName(alert_all).groupBy("model_id").agg(
         F.min(F.struct(cost.alias("cost"), "n_alerts", "margin", "n_missed", "missed_amount")).alias("b")
     )
-    return best.select(
-        "model_id",
-        F.col("b.margin").alias("margin_cut"),
-        F.coalesce(sigmoid(F.col("b.margin")), F.lit(0.0)).alias("tau"),
-        "b.n_alerts",
-        "b.n_missed",
-        "b.missed_amount",
-        "b.cost",
-    )
+    return best.select("model_id", F.col("b.margin").alias("margin_cut"), "b.n_alerts", "b.n_missed", "b.missed_amount", "b.cost")
 
 
 def rank_inputs_by_separation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresignal.config import N_FEATURES
+from raresignal.sources.fold_lines import DECIMAL_RE
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:
@@ -24,6 +25,28 @@ def read_model_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("model_id", F.split("value", ",").cast("array<double>").alias("beta"))
 
 
+def read_model_files(spark: SparkSession, folder: str, d: int = N_FEATURES) -> DataFrame:
+    """Plain coefficient files below ``folder``, each read whole: numbers joined by commas.
+
+    A file is named by its model_id, as in ``12.txt``, or lies in a folder ``model_id=12``. Returns
+    model_id, file_path, text, n_values (0 for a blank file) and beta, which is NULL unless the file
+    holds exactly ``d`` finite numbers. White space around the text and its numbers does not count.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    in_folder, in_name = F.regexp_extract("path", "model_id=([0-9]+)/", 1), F.regexp_extract("path", "([0-9]+)[^/0-9]*$", 1)
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"^\s+|\s+$", "")  # reads any bytes; numbers are ASCII
+    fields = F.transform(F.split("text", ",", -1), F.trim)
+    read = files.select(
+        F.when(in_folder != "", in_folder).otherwise(in_name).try_cast("long").alias("model_id"),
+        F.col("path").alias("file_path"),
+        text.alias("text"),
+    )
+    numbers = F.transform(fields, lambda v: F.when(v.rlike(DECIMAL_RE), v.cast("double")))
+    finite = F.forall(numbers, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
+    n_values = F.when(F.col("text") == "", 0).otherwise(F.size(fields))
+    return read.select("*", n_values.alias("n_values"), F.when((n_values == d) & finite, numbers).alias("beta"))
+
+
 def has_width(beta: Column, d: int = N_FEATURES) -> Column:
     """beta has exactly d elements and none is NULL."""
     return (F.size(beta) == d) & ~F.exists(beta, lambda v: v.isNull())
