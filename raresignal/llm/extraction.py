@@ -27,6 +27,8 @@ from raresignal.llm.words import slices
 
 LABELLED_PAGES = 2000  # that weights are learned from
 
+OTHER_ARTICLES = 1 / 3  # least score of a further article, as a share of the best one's
+
 #: Elements whose text is never shown as part of a page.
 HIDDEN = "script|style|title|template|noscript|textarea|select|svg|iframe|object"
 #: Elements that name a page's content.
@@ -39,6 +41,8 @@ BOILERPLATE = set(
 )
 #: Those that tell of other texts than the page's own, even as part of a longer class name.
 OTHER_TEXTS = set("comment comments disqus related sponsored promo advert adverts advertisement newsletter".split())
+#: Words that say nothing about what a part of a page holds, as in "share-buttons".
+NEUTRAL = set("area bar block box button buttons container count form group icon icons inner item items label link links list section slot unit widget wrap wrapper".split())
 #: Elements that a line of text does not go on beyond.
 BLOCKS = set(
     """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -46,6 +50,8 @@ BLOCKS = set(
 )
 #: Elements that can hold whole parts of a page, and so say something about the words in them.
 HOLDERS = BLOCKS - set("p h1 h2 h3 h4 h5 h6 hr li ul ol dl dt dd tr tbody thead tfoot table pre blockquote html body div section".split()) | {"button"}
+#: Elements that menus and articles both use: they count apart where they begin with a link.
+LISTS = set("ul ol li dl dt dd table tbody tr td th".split())
 #: Elements that are never closed.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -55,6 +61,7 @@ _TOKEN = re.compile(
     rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*+>|<[a-z/!?][^>]*+\Z",
     re.I | re.S,
 )
+_LINK_FIRST = re.compile(r"(?:\s*<(?:li|d[dt]|t[dhr]|tbody|span|div|p)\b[^>]*>)*\s*<a\b", re.I)
 #: Class names that say what a layout has beside the content, as in "with-sidebar".
 _LAYOUT = re.compile(r"(?:^|[-_])(?:with|without|has|no)[-_]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -65,7 +72,7 @@ class Run:
     """Text between two tags; or a tag, with no text."""
 
     text: str | None
-    tag: str
+    tag: str  # its name, for lists also whether they begin with a link
     block: int  # runs of one block share this number
     names: frozenset[str]  # tags and class names of the elements around it
     in_content: bool  # of an element that names the page's content
@@ -79,7 +86,7 @@ def read_page(html: str) -> list[Run]:
     is boilerplate beyond doubt: by its tag, by a whole class name, or as a place for other texts.
     """
     runs, at, block = [], 0, 0
-    stack: list[tuple[str, frozenset[str], bool, bool]] = [("", frozenset(), False, False)]
+    stack: list[tuple[str, frozenset[str], bool, bool, str]] = [("", frozenset(), False, False, "")]
 
     def text(upto: int) -> None:
         if upto > at:
@@ -93,20 +100,31 @@ def read_page(html: str) -> list[Run]:
             continue
         if tag in BLOCKS:
             block += 1
+            if not m["close"]:  # ends a paragraph that was not closed
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i][0] == "p":
+                        del stack[i:]
+                        break
+                    if stack[i][0] in BLOCKS:
+                        break
         elif tag in ("br", "td", "th", "img", "input", "option"):
             runs.append(Run(" ", "", block, *stack[-1][1:3]))
         if m["close"]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
-                    runs.append(Run(None, tag, block, *stack[i][1:3]))
+                    if tag in _CLOSES:
+                        runs.append(Run(None, stack[i][4], block, *stack[i][1:3]))
                     del stack[i:]
                     break
             continue
-        _, names, in_content, shut = stack[-1]
+        _, names, in_content, shut, _ = stack[-1]
         classes = {c for value in _NAMES.findall(m["attributes"]) for c in "".join(value).lower().split() if not _LAYOUT.search(c)}
         if tag in ("html", "body"):
             classes = set()
-        given = {w for c in classes for w in re.split(r"[^a-z0-9]+", c) if w}
+        parts = [{w for w in re.split(r"[^a-z0-9]+", c) if w} for c in classes]
+        if in_content:  # an article may well have a part named "social-history"
+            parts = [p for p in parts if p & OTHER_TEXTS or p <= BOILERPLATE | NEUTRAL or not p & BOILERPLATE]
+        given = set().union(*parts)
         own = ({tag} & HOLDERS) | {f".{w}" for w in given}
         if in_content:
             own -= {"header", ".header"}  # a heading of the article itself
@@ -121,13 +139,15 @@ def read_page(html: str) -> list[Run]:
         inside = (in_content or holds_content or "main" in given) and not shut and not outside
         if own - names or inside != in_content:
             names = names | own
-        runs.append(Run(None, tag, block, names, inside))
-        if tag in BLOCKS - {"p", "hr"} | {"button"} and not m["attributes"].endswith("/"):
-            stack.append((tag, names, inside, shut))
+        kind = f"{tag} of links" if tag in LISTS and _LINK_FIRST.match(html, at) else tag
+        runs.append(Run(None, kind, block, names, inside))
+        if tag not in VOID and not m["attributes"].endswith("/"):
+            stack.append((tag, names, inside, shut, kind))
     text(len(html))
     return runs
 
 
+_CLOSES = BLOCKS - {"p", "hr"} | {"button"}  # whose end is a sign of a page's structure too
 _SEEN_OUTSIDE = BOILERPLATE | {f".{w}" for w in BOILERPLATE}
 _BOILERPLATE_TAGS = BOILERPLATE & HOLDERS - {"form"}  # a form may span the whole page
 
@@ -140,7 +160,7 @@ class Weights:
     outside: set[str] = field(default_factory=lambda: set(_SEEN_OUTSIDE))  # names of elements without content
 
     def of(self, tag: str) -> float:
-        return self.tag.get(tag, 1.0)
+        return self.tag.get(tag, 0.5 if self.tag else 1.0)  # a tag that no labelled page has says little
 
 
 def learn(pages: Iterable[str]) -> Weights:
@@ -176,8 +196,26 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def regions(scores: list[float], share: float) -> list[tuple[int, int]]:
+    """The best region, and those before and after it that score at least `share` times as much, in order."""
+    found, open_, least = [], [(0, len(scores))], 0.0
+    while open_:
+        low, high = open_.pop()
+        begin, end = (low + i for i in best_region(scores[low:high]))
+        total = sum(scores[begin:end])
+        if begin < end and total >= least:
+            least = least or share * total
+            found.append((begin, end))
+            open_ += [(low, begin), (end, high)]
+    return sorted(found)
+
+
 def main_text(html: str | None, weights: Weights) -> str:
-    """Blocks of the main text, two line breaks apart; white space within a block is one space."""
+    """Blocks of the main text, two line breaks apart; white space within a block is one space.
+
+    A page that names its content may hold several articles. Those that score at least a third as
+    much as the best belong to the text; smaller ones are mostly teasers for other pages.
+    """
     runs = read_page(html or "")
     named = any(r.in_content and r.text and r.text.strip() for r in runs)
     scores, content = [], []
@@ -191,16 +229,15 @@ def main_text(html: str | None, weights: Weights) -> str:
         else:
             n = len(r.text.split())
             scores.append(float(n if content[-1] else -n))
-    begin, end = best_region(scores)
-    if begin < end:  # a block belongs to the region as a whole
-        while begin and runs[begin - 1].block == runs[begin].block:
+    blocks: dict[int, list[str]] = {}
+    for begin, end in regions(scores, OTHER_ARTICLES if named else 1.1):
+        while begin and runs[begin - 1].block == runs[begin].block:  # a block belongs to the region as a whole
             begin -= 1
         while end < len(runs) and runs[end].block == runs[end - 1].block:
             end += 1
-    blocks: dict[int, list[str]] = {}
-    for r, plain in zip(runs[begin:end], content[begin:end], strict=True):
-        if plain and r.text is not None:
-            blocks.setdefault(r.block, []).append(unescape(r.text))
+        for r, plain in zip(runs[begin:end], content[begin:end], strict=True):
+            if plain and r.text is not None:
+                blocks.setdefault(r.block, []).append(unescape(r.text))
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(x for x in lines if x)
 
