@@ -11,12 +11,14 @@ from their last saved pass.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from raresignal.config import DEFAULT_EPS, DEFAULT_GAIN, DEFAULT_MAX_ITER, DEFAULT_POWER, DEV_FOLDS, TEST_FOLD
+from raresignal.config import DEFAULT_EPS, DEFAULT_GAIN, DEFAULT_MAX_ITER, DEFAULT_POWER, DEV_FOLDS, N_FEATURES, TEST_FOLD
+from raresignal.functions.logistic import feature_cols
 from raresignal.operators.descent import trace_frame, training_table
 from raresignal.operators.folds import training_folds
 from raresignal.plans import common
@@ -179,6 +181,20 @@ def _finished_cells(spark: SparkSession, out: str) -> dict[tuple[float, int], fl
     return {(float(r["lam"]), int(r["fold"])): r["auc"] for r in done}
 
 
+def _claim(spark: SparkSession, data: DataFrame, out: str, settings: dict) -> None:
+    """Note in ``out`` what its cells are fitted with, or fail if the note there says otherwise."""
+    rows = data.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("fold", "y", *feature_cols(N_FEATURES)))).first()
+    note = json.dumps(settings | {"rows": rows[0], "content": rows[1]})
+    try:
+        stored = spark.read.text(f"{out}/settings").first()
+    except AnalysisException:
+        stored = None
+    if stored is None:
+        spark.createDataFrame([(note,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/settings")
+    elif stored["value"] != note:
+        raise ValueError(f"{out} holds a run with other settings or rows: {stored['value']}, now {note}")
+
+
 def cross_validate(
     spark: SparkSession,
     data: DataFrame,
@@ -194,7 +210,11 @@ def cross_validate(
 ) -> tuple[DataFrame, list]:
     """Validation AUC of every (λ, held-out fold) cell, fitting only cells not yet in
     ``out/cells``.  Finished cells are appended to ``out/cells`` with their traces in
-    ``out/trace``; returns the full cell table (lam, fold, auc, source) and the new fits."""
+    ``out/trace``; returns the full cell table (lam, fold, auc, source) and the new fits.
+
+    A run only goes on with cells of its own rows, folds and step settings; a folder that holds
+    others is refused.  The grid of λ may change."""
+    _claim(spark, data, out, {"folds": list(dev_folds), "gain": gain, "power": power, "eps": eps, "max_iter": max_iter})
     finished = _finished_cells(spark, out)
     cells = []
     for lam in lams:

@@ -31,11 +31,12 @@ def read_model_files(spark: SparkSession, folder: str, d: int = N_FEATURES) -> D
     A file is named by its model_id, as in ``12.txt``, or lies in a folder ``model_id=12``. Returns
     model_id, file_path, text, n_values (0 for a blank file) and beta, which is NULL unless the file
     holds exactly ``d`` finite numbers. White space around the text and its numbers does not count.
+    Spark's readers pass over files without a single byte, so these have no row.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     in_folder, in_name = F.regexp_extract("path", "model_id=([0-9]+)/", 1), F.regexp_extract("path", "([0-9]+)[^/0-9]*$", 1)
     text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"^\s+|\s+$", "")  # reads any bytes; numbers are ASCII
-    fields = F.transform(F.split("text", ",", -1), F.trim)
+    fields = F.transform(F.split("text", ",", -1), lambda v: F.trim(v))
     read = files.select(
         F.when(in_folder != "", in_folder).otherwise(in_name).try_cast("long").alias("model_id"),
         F.col("path").alias("file_path"),

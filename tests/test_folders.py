@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from raresignal.plans import folders
+from raresignal.operators.descent import training_table
+from raresignal.plans import common, folders
+from raresignal.plans.sweeps import cross_validate
 from raresignal.sources.versioned import read_current
 from tests.brute import roc_auc
 from tests.test_validation import fit, inputs, usable
@@ -41,6 +43,8 @@ def test_stratified_folds_feed_a_complete_run(spark, data_root, tmp_path):
     assert (got["lam"], got["n_train"], got["n_test"]) == (lam, (fold < 4).sum(), (fold == 4).sum())
     assert got["cv_auc"] == pytest.approx(auc[lam], abs=1e-9)
     assert got["test_auc"] == pytest.approx(roc_auc(x[fold == 4] @ beta, y[fold == 4]), abs=1e-9)
+    with pytest.raises(ValueError, match="other settings"):
+        cross_validate(spark, training_table(common.usable(spark, tables)), lams, (0, 1, 2, 3), f"{tmp_path}/out")
     (line,) = spark.read.text(f"{tmp_path}/out/coefficients").collect()
     assert np.allclose(np.array(line["value"].split(","), float), beta, rtol=1e-8, atol=1e-14)
     assert spark.read.parquet(f"{tmp_path}/out/mean_auc").count() == 3
@@ -53,7 +57,7 @@ def test_models_read_from_text_files(spark, data_root, tmp_path):
     text = ",".join(map(repr, beta.tolist()))
     # Made-up files, most of them damaged.
     files = {
-        "1.txt": text, "model_id=2/part-0001.txt": f"  {text}\n\n", "3.txt": "", "4.txt": "\n", "5.txt": text + ",1", "6.txt": text.replace(",", ",,", 1),
+        "1.txt": text, "model_id=2/part-0001.txt": f"  {text}\n\n", "3.txt": "   ", "4.txt": "\n", "5.txt": text + ",1", "6.txt": text.replace(",", ",,", 1),
         "7.csv": "NaN," * 28 + "1", "8.txt": "1e999," * 28 + "1", "9": "0," * 28 + "1d", "10.txt": b"\xff\xfe,\x00", "notes.txt": text,
     }
     for name, content in files.items():
