@@ -3,20 +3,26 @@
 The probability of a token is that of its class given the words before it, times that of the word
 within its class. Classes come from word endings. A softmax over the classes reads hashed
 features of the context: the word before, the word before that (a skip), and the endings of both.
-Within a class, the words' counts over the whole training part decide; a fixed discount on every
-known word is left for unknown words, which are one event of their class.
 
-Each Spark core's task takes gradient steps on its share of the training texts, all of them once,
-and the weights are averaged. Counts of common words go to all tasks in a table of fixed size;
-those of rare words are joined.
+Within a class, a second softmax has a weight for every word and class before it that the training
+texts hold together, so this table grows with them. Its best weights under a fixed penalty per
+feature are known without steps: each pair's count less a discount. What the discounts leave goes to
+the class's words by their own counts, and a part of that to unknown words, one event per class.
+
+The class weights are learned in rounds. Texts are dealt by a hash to shares of about
+SHARE_TOKENS tokens, every share takes gradient steps from the common weights over its texts of the
+round, and the results are averaged. So neither scores nor the work of a task depend on the number of cores.
+Counts of common words go to all tasks in a table of fixed size; those of rare words are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +33,11 @@ from raresignal.session import materialize
 CLASSES = 64
 CLASS_BITS = np.uint64(CLASSES - 1)
 FEATURES = 1 << 14
-COMMON_WORDS = 1 << 19
+COMMON_WORDS = 1 << 17
 DISCOUNT = 0.5
+SHARE_TOKENS = 1 << 23
+ROUNDS = 3
+AVERAGED_TOGETHER = 64
 STEP_TOKENS = 16_384
 SHORT_RUN = 16
 WEIGHT_ROWS = 64  # rows of the weight table that travel together
@@ -52,6 +61,7 @@ class Tokens:
         place = np.arange(len(self.hashes)) - np.repeat(self.first[:-1], np.diff(self.first))
         before = lambda x, k: np.where(place >= k, np.concatenate([np.zeros(k, np.uint64), x])[: len(x)], np.uint64(0))
         one, two = before(self.hashes, 1), before(self.hashes, 2)
+        self.before = (one & CLASS_BITS).astype(np.int64)  # class of the word before, 0 at the beginning
         both = before(ending, 1) * np.uint64(1 << 24) + before(ending, 2)
         bucket = lambda x, kind: (mix(x + np.uint64(kind)) & np.uint64(FEATURES - 1)).astype(np.uint16)  # sorts fastest
         self.features = np.stack([bucket(one, 1), bucket(two, 2), bucket(both, 3)])
@@ -69,26 +79,29 @@ def _endings(words: Words) -> np.ndarray:
     return np.where(last > words.starts, lower(data[np.maximum(last - 1, 0)]), 0).astype(np.uint64) * np.uint64(256) + lower(data[last])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word follows a word of each class."""
+
+    def merged(hashes: np.ndarray, before: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        words, word = np.unique(hashes, return_inverse=True)
+        pairs, pair = np.unique(word * CLASSES + before, return_inverse=True)
+        return words[pairs // CLASSES], pairs % CLASSES, np.bincount(pair, counts).astype(np.int64)
 
-    def merged() -> pa.RecordBatch:
-        hashes, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-        hashes, inverse = np.unique(hashes, return_inverse=True)
-        total = np.bincount(inverse, counts).astype(np.int64)
-        classes = (hashes & CLASS_BITS).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(classes), pa.array(total)], ["word", "class", "n"])
+    def batch_of(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, before, counts = merged(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        columns = [hashes.view(np.int64), (hashes & CLASS_BITS).astype(np.int32), before.astype(np.int32), counts]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "class", "before", "n"])
 
+    held, size = [], 0
     for batch in slices(batches):
         tokens = Tokens(split_words(batch["text"]))
-        hashes, counts = np.unique(tokens.hashes, return_counts=True)
-        held.append((hashes, counts))
-        size += len(hashes)
+        held.append(merged(tokens.hashes, tokens.before))
+        size += len(held[-1][0])
         if size > 3_000_000:
-            yield merged()
+            yield batch_of(held)
             held, size = [], 0
     if held:
-        yield merged()
+        yield batch_of(held)
 
 
 def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,27 +124,67 @@ def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return ordered[edge], total
 
 
-def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adagrad steps over the texts in turn; yields the weights in pieces."""
-    weights, squares = np.zeros((FEATURES, CLASSES), np.float32), np.full(FEATURES, 1e-3, np.float32)
-    seen = False
-    for batch in slices(batches):
-        tokens = Tokens(split_words(batch["text"]))
-        for begin in range(0, len(tokens.hashes), STEP_TOKENS):
-            seen = True
-            f, y = tokens.features[:, begin : begin + STEP_TOKENS], tokens.classes[begin : begin + STEP_TOKENS]
-            p = np.exp(_class_scores(weights, f))
-            p /= p.sum(1, keepdims=True)
-            p[np.arange(len(y)), y] -= 1
-            for rows in f:
-                at, g = _sum_by(rows, p)
-                squares[at] += np.einsum("ij,ij->i", g, g) / CLASSES
-                g *= (0.3 / np.sqrt(squares[at]))[:, None]
-                weights[at] -= g
-    if seen:
-        pieces = range(0, FEATURES, WEIGHT_ROWS)
-        values = [weights[i : i + WEIGHT_ROWS].tobytes() for i in pieces]
-        yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int32()), pa.array(values, pa.binary())], ["piece", "weights"])
+def _learner(sent):
+    """Adagrad steps over a share's texts in turn; yields the new weights and squares in pieces."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, squares = sent.value[:, :CLASSES].copy(), sent.value[:, CLASSES].copy()
+        seen = 0
+        for batch in slices(batches):
+            tokens = Tokens(split_words(batch["text"]))
+            seen += len(tokens.hashes)
+            for begin in range(0, len(tokens.hashes), STEP_TOKENS):
+                f, y = tokens.features[:, begin : begin + STEP_TOKENS], tokens.classes[begin : begin + STEP_TOKENS]
+                p = np.exp(_class_scores(weights, f))
+                p /= p.sum(1, keepdims=True)
+                p[np.arange(len(y)), y] -= 1
+                for rows in f:
+                    at, g = _sum_by(rows, p)
+                    squares[at] += np.einsum("ij,ij->i", g, g) / CLASSES
+                    g *= (0.3 / np.sqrt(squares[at]))[:, None]
+                    weights[at] -= g
+        if seen:
+            state, pieces = np.column_stack([weights, squares]), range(0, FEATURES, WEIGHT_ROWS)
+            values = [state[i : i + WEIGHT_ROWS].tobytes() for i in pieces]
+            share = [TaskContext.get().partitionId()] * len(values)
+            yield pa.RecordBatch.from_pydict({"piece": pieces, "share": share, "tokens": [seen] * len(values), "state": values}, STATE)
+
+    return learn
+
+
+STATE = pa.schema([("piece", pa.int32()), ("share", pa.int32()), ("tokens", pa.int64()), ("state", pa.binary())])
+STATE_DDL = "piece int, share int, tokens long, state binary"
+
+
+def _mean(pieces: pa.Table) -> pa.Table:
+    """Mean of one piece over several shares, each counting by its tokens."""
+    pieces = pieces.sort_by("share")  # so that reruns add up in the same order
+    tokens = pieces["tokens"].to_numpy()
+    total = sum(np.frombuffer(x, np.float32) * (n / tokens.sum()) for x, n in zip(pieces["state"].to_pylist(), tokens, strict=True))
+    share = pieces["share"][0].as_py() // AVERAGED_TOGETHER
+    return pa.Table.from_pydict({"piece": [pieces["piece"][0].as_py()], "share": [share], "tokens": [tokens.sum()], "state": [total.astype(np.float32).tobytes()]}, STATE)
+
+
+def _learn_classes(training: DataFrame, tokens: int, share_tokens: int) -> np.ndarray:
+    """Weights of the class softmax, learned from all of `training` (deal, text)."""
+    spark = training.sparkSession
+    state = np.zeros((FEATURES, CLASSES + 1), np.float32)
+    state[:, CLASSES] = 1e-3
+    shares = -(-tokens // share_tokens)
+    for k in range(ROUNDS if shares else 0):
+        sent = spark.sparkContext.broadcast(state)  # of fixed size, 4 MB
+        texts = training.where(F.pmod("deal", F.lit(ROUNDS)) == k).repartition(shares, "deal").sortWithinPartitions("deal")
+        learned, left = texts.mapInArrow(_learner(sent), STATE_DDL), shares
+        while True:
+            learned = learned.groupBy("piece", F.floor(F.col("share") / AVERAGED_TOGETHER)).applyInArrow(_mean, STATE_DDL)
+            left = -(-left // AVERAGED_TOGETHER)
+            if left == 1:
+                break
+        state = state.copy()
+        for r in learned.collect():
+            state[r["piece"] : r["piece"] + WEIGHT_ROWS] = np.frombuffer(r["state"], np.float32).reshape(-1, CLASSES + 1)
+        sent.unpersist()
+    return np.ascontiguousarray(state[:, :CLASSES])
 
 
 def _class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -142,87 +195,132 @@ def _class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return z
 
 
-def _mean(pieces: pa.Table) -> pa.Table:
-    total = np.mean([np.frombuffer(x, np.float32) for x in pieces["weights"].to_pylist()], axis=0, dtype=np.float32)
-    return pa.table({"piece": pieces["piece"][:1], "weights": pa.array([total.tobytes()], pa.binary())})
+@dataclass
+class LanguageModel:
+    """What every task needs, of fixed size (about 45 MB).
+
+    The last three have a row per class and a column per class before. A word seen n times, m of them after
+    the class before, has the probability own * (m - DISCOUNT) + spare * (n - DISCOUNT) within its
+    class, without the first part if m is 0; all unknown words together have `unknown`.
+    """
+
+    weights: np.ndarray
+    words: np.ndarray  # hashes of the common words, ascending
+    count: np.ndarray
+    after: np.ndarray  # a row per common word: its count after each class
+    own: np.ndarray
+    spare: np.ndarray
+    unknown: np.ndarray
+
+    def log_classes(self, features: np.ndarray) -> np.ndarray:
+        """log10 probability of every class at each token."""
+        z = _class_scores(self.weights, features)
+        return (z - np.log(np.exp(z).sum(1, keepdims=True))) / np.log(10)
+
+    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: whether it is a common word, its count, and its log10 probability, for rare words that of the class alone."""
+        size = len(tokens.hashes)
+        value = np.empty(size)
+        for i in range(0, size, STEP_TOKENS):
+            y = tokens.classes[i : i + STEP_TOKENS]
+            value[i : i + STEP_TOKENS] = self.log_classes(tokens.features[:, i : i + STEP_TOKENS])[np.arange(len(y)), y]
+        if not len(self.words):
+            return np.zeros(size, bool), np.zeros(size, np.int64), value
+        at = np.minimum(np.searchsorted(self.words, tokens.hashes), len(self.words) - 1)
+        found = self.words[at] == tokens.hashes
+        at, place = at[found], (tokens.classes[found], tokens.before[found])
+        inside = self.own[place] * np.maximum(self.after[at, place[1]] - DISCOUNT, 0) + self.spare[place] * (self.count[at] - DISCOUNT)
+        value[found] += np.log10(inside)
+        count = np.zeros(size, np.int64)
+        count[found] = self.count[at]
+        return found, count, value
+
+
+def count_words(training: DataFrame) -> DataFrame:
+    """word (a hash), class, n and `after` (counts by class before) of every distinct token of `training` (text)."""
+    pairs = training.select("text").mapInArrow(_count_pairs, "word long, class int, before int, n long").repartition("word")
+    pairs = pairs.groupBy("word", "class", "before").agg(F.sum("n").alias("n"))
+    after = F.map_from_entries(F.collect_list(F.struct("before", "n")))  # at most one entry per class
+    return materialize(pairs.groupBy("word", "class").agg(F.sum("n").alias("n"), after.alias("after")), cache=False)
+
+
+def fit(training: DataFrame, counts: DataFrame, share_tokens: int = SHARE_TOKENS) -> LanguageModel:
+    """The model of the texts in `training` (deal, text), whose words are counted in `counts`."""
+    tokens, words, together, pairs = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES))
+    each = counts.select("class", F.explode("after").alias("before", "n"))
+    for r in each.groupBy("class", "before").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        together[r["class"], r["before"]], pairs[r["class"], r["before"]] = r["n"], r["words"]
+    for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        tokens[r["class"]], words[r["class"]] = r["n"], r["words"]
+    left = np.where(together > 0, DISCOUNT * pairs / np.maximum(together, 1), 1)
+    new = np.where(tokens > 0, DISCOUNT * words / np.maximum(tokens, 1), 1)
+
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
+    common = common.select("word", "n", F.map_keys("after").alias("before"), F.map_values("after").alias("times")).toArrow().combine_chunks()
+    after = np.zeros((common.num_rows, CLASSES), np.float32)
+    if common.num_rows:
+        lists = [common[x].combine_chunks() for x in ("before", "times")]
+        row = np.repeat(np.arange(common.num_rows), lists[0].value_lengths().to_numpy())
+        after[row, lists[0].flatten().to_numpy()] = lists[1].flatten().to_numpy()
+    hashes = common["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return LanguageModel(
+        _learn_classes(training, int(tokens.sum()), share_tokens), hashes[order], common["n"].to_numpy()[order], after[order],
+        np.where(together > 0, 1 / np.maximum(together, 1), 0), left / np.maximum(tokens, 1)[:, None], left * new[:, None],
+    )
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of every row of `docs` (doc_id, text) by a model of the texts in `training` (text).
+def score_texts(docs: DataFrame, training: DataFrame, *, share_tokens: int = SHARE_TOKENS) -> DataFrame:
+    """Scores of every row of `docs` (doc_id, text) by a model of the texts in `training` (doc_id, text).
 
     Returns doc_id, n_tokens (words and one end), n_known (those in training), train_tokens,
     base_score (log10 probability by add-one word counts) and score (that of the model). NULL is
     an empty text: the end token alone. Without training texts every token is unknown.
     """
     spark = docs.sparkSession
-    training = training.select(F.col("text").cast("string").alias("text"))
-    counts = training.mapInArrow(_count_words, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
-    counts = materialize(counts, cache=False)
-    by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    tokens, known = sum(r["n"] for r in by_class), sum(r["words"] for r in by_class)
-    of_class = np.zeros((2, CLASSES))
-    for r in by_class:
-        of_class[:, r["class"]] = r["n"], r["words"]
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").toArrow()
-    hashes, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(hashes)
-
-    learners = max(1, spark.sparkContext.defaultParallelism)
-    learned = training.coalesce(learners).mapInArrow(_learn, "piece int, weights binary")
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    for r in learned.groupBy("piece").applyInArrow(_mean, "piece int, weights binary").collect():
-        weights[r["piece"] : r["piece"] + WEIGHT_ROWS] = np.frombuffer(r["weights"], np.float32).reshape(-1, CLASSES)
-    # What is known of words within their class: log10 of the class's tokens, and of what unknown words get.
-    whole = np.log10(np.maximum(of_class[0], 1))
-    unknown = np.log10(np.where(of_class[1] > 0, DISCOUNT * of_class[1], 1))
-    sent = spark.sparkContext.broadcast((weights, hashes[order], n[order], whole))  # of fixed size, about 12 MB
-
-    plain = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    schema = f"doc_id {dict(plain.dtypes)['doc_id']}, n_tokens long, n_known long, base double, score double, rare array<long>, classes array<int>"
+    text = F.col("text").cast("string")
+    training = training.select(F.xxhash64("doc_id", text).alias("deal"), text.alias("text"))
+    counts = count_words(training)
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
+    model = fit(training, counts, share_tokens)
+    sent = spark.sparkContext.broadcast(model)
+
+    plain = docs.select("doc_id", text.alias("text"))
+    schema = f"doc_id {dict(plain.dtypes)['doc_id']}, n_tokens long, n_known long, base double, score double, rare array<long>, place array<int>"
     scored = materialize(plain.mapInArrow(_scorer(sent), schema).withColumn("row", F.monotonically_increasing_id()), cache=False)
 
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "classes")).alias("w")).select("row", "w.rare", "w.classes")
-    looked_up = rare.join(counts.select(F.col("word").alias("rare"), "n"), "rare", "left")
-    spare = F.element_at(F.array(*(F.lit(float(x)) for x in unknown)), F.col("classes") + 1)
+    places = [(i, i % CLASSES, *map(float, x)) for i, x in enumerate(zip(model.own.ravel(), model.spare.ravel(), model.unknown.ravel(), strict=True))]
+    places = F.broadcast(spark.createDataFrame(places, "place int, before int, own double, spare double, unknown double"))  # one row per pair of classes
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "place")).alias("w")).select("row", "w.rare", "w.place")
+    looked_up = rare.join(counts.select(F.col("word").alias("rare"), "n", "after"), "rare", "left").join(places, "place")
+    followed = F.coalesce(F.try_element_at("after", F.col("before")) - DISCOUNT, F.lit(0.0))
+    inside = F.coalesce(F.col("own") * followed + F.col("spare") * (F.col("n") - DISCOUNT), F.col("unknown"))
     summed = looked_up.groupBy("row").agg(
         F.count("n").alias("rare_known"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
-        F.sum(F.coalesce(F.log10(F.col("n") - DISCOUNT), spare)).alias("rare_score"),
+        F.sum(F.log10(inside)).alias("rare_score"),
     )
     zero = lambda c: F.coalesce(c, F.lit(0))
     return scored.join(summed, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + zero("rare_known")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rare_base") - F.col("n_tokens") * F.lit(float(np.log10(tokens + known + 1)))).alias("base_score"),
+        F.lit(total["tokens"]).cast("long").alias("train_tokens"),
+        (F.col("base") + zero("rare_base") - F.col("n_tokens") * F.lit(float(np.log10(total["tokens"] + total["words"] + 1)))).alias("base_score"),
         (F.col("score") + zero("rare_score")).alias("score"),
     )
 
 
 def _scorer(sent):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, common, count, whole = sent.value
-        base_of, score_of = np.log10(count + 1.0), np.log10(count - DISCOUNT)
         for batch in slices(batches):
             tokens = Tokens(split_words(batch["text"]))
-            size = len(tokens.hashes)
-            log_class = np.empty(size)
-            for i in range(0, size, STEP_TOKENS):
-                z, y = _class_scores(weights, tokens.features[:, i : i + STEP_TOKENS]), tokens.classes[i : i + STEP_TOKENS]
-                log_class[i : i + STEP_TOKENS] = (z[np.arange(len(y)), y] - np.log(np.exp(z).sum(1))) / np.log(10)
-            found, at = np.zeros(size, bool), np.zeros(size, np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, tokens.hashes), len(common) - 1)
-                found = common[at] == tokens.hashes
-            value = log_class - whole[tokens.classes]
-            base = np.zeros(size)
-            base[found] = base_of[at[found]]
-            value[found] += score_of[at[found]]
+            found, count, value = sent.value.look_up(tokens)
             rare = pa.array(np.concatenate([[0], np.cumsum(pool(np.add, (~found).astype(np.int64), tokens.first))]), pa.int32())
-            lists = [pa.ListArray.from_arrays(rare, pa.array(x[~found])) for x in (tokens.hashes.view(np.int64), tokens.classes.astype(np.int32))]
-            known, base, value = (pa.array(pool(np.add, x, tokens.first)) for x in (found.astype(np.int64), base, value))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(tokens.first)), known, base, value, *lists], ["doc_id", "n_tokens", "n_known", "base", "score", "rare", "classes"])
+            place = (tokens.classes * CLASSES + tokens.before).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(rare, pa.array(x[~found])) for x in (tokens.hashes.view(np.int64), place)]
+            known, base, value = (pa.array(pool(np.add, x, tokens.first)) for x in (found.astype(np.int64), np.log10(count + 1.0), value))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(tokens.first)), known, base, value, *lists], ["doc_id", "n_tokens", "n_known", "base", "score", "rare", "place"])
 
     return score
 

@@ -8,12 +8,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from raresignal.llm.decontaminate import contamination_report, find_passages
 from raresignal.llm.mixture import apportion, mix_sources
-from raresignal.llm.perplexity import score_texts
+from raresignal.llm.perplexity import Tokens, count_words, fit, score_texts
 from raresignal.llm.token_counts import Vocabulary, count_tokens
+from raresignal.llm.words import split_words
+from tests.llm.conftest import prose
 
 
 def lower(text: str | None) -> str:
@@ -101,6 +104,33 @@ def test_language_model_scores(odd_docs, no_docs):
     assert score_texts(odd_docs, no_docs).where("n_known = 0").count() == odd_docs.count()
 
 
+def test_language_model_is_a_probability(spark):
+    """Made-up texts over few words: all words that may follow, and the unknown ones, sum to 1."""
+    texts = [prose(i, 30, "abc") for i in range(20)]
+    training = spark.createDataFrame(list(enumerate(texts)), "deal long, text string")
+    model = fit(training, count_words(training))
+    known = sorted({w for t in texts for w in t.split()})
+    for start in (texts[0].split()[:2], ["never", "seen"]):
+        n = len(start)
+        tokens = Tokens(split_words(pa.array([" ".join([*start, w]) for w in known] + [" ".join(start)])))
+        found, _, value = model.look_up(tokens)
+        at = tokens.first[:-1] + n
+        assert found[at].all()
+        classes = 10 ** model.log_classes(tokens.features[:, at[:1]])[0]
+        unknown = classes @ model.unknown[:, tokens.before[at[0]]]
+        assert math.isclose((10 ** value[at]).sum() + unknown, 1, rel_tol=1e-5)
+
+
+def test_language_model_does_not_depend_on_partitions_and_prefers_known_text(spark):
+    """Made-up texts, learned in several shares; the order and number of partitions change nothing."""
+    texts = [(i, prose(i % 90, 40, "abcd")) for i in range(100)] + [(i, prose(i, 40, "abcd")) for i in range(200, 210)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    score = lambda d: {r.doc_id: r.score for r in score_texts(d, d.where("doc_id < 100"), share_tokens=500).collect()}
+    one, many = score(docs.coalesce(1)), score(docs.orderBy(F.desc("doc_id")).repartition(7))
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-9) for i in one)
+    assert np.mean([one[i] for i in range(100)]) > np.mean([one[i] for i in range(200, 210)])
+
+
 def test_token_counts_are_those_of_a_unigram_tokenizer(spark, odd_docs, no_docs):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
