@@ -19,8 +19,8 @@ def fold_is(doc_id: str, folds: int, fold: int) -> Column:
 class Sample:
     """Texts with 0/1 labels; `log_odds` of label 1 among all labelled rows, not only these."""
 
+    doc_id: pa.ChunkedArray
     text: pa.ChunkedArray
-    lang: list[str | None]
     label: np.ndarray
     log_odds: float
 
@@ -29,6 +29,16 @@ class Sample:
         """Whether nothing can be learned: there are no examples, or only of one label."""
         return len(np.unique(self.label)) < 2
 
+    def take(self, rows: np.ndarray) -> Sample:
+        """Those rows for which `rows` is true."""
+        return Sample(self.doc_id.filter(pa.array(rows)), self.text.filter(pa.array(rows)), self.label[rows], self.log_odds)
+
+
+def known_labels(labels: DataFrame, label: str, held_out: tuple[int, int] = (4, 2)) -> DataFrame:
+    """doc_id and 0/1 label of every labelled document outside the held-out fold; 1 if rows disagree."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~fold_is("doc_id", *held_out))
+    return known.select("doc_id", F.col(label).cast("int").alias("label")).groupBy("doc_id").agg(F.max("label").alias("label"))
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *, per_label: int, held_out: tuple[int, int] = (4, 2)) -> Sample:
     """Up to `per_label` documents of each label, chosen by a hash of their ids.
@@ -37,20 +47,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, *, per_label
     label, an id or a text are no examples. Where all rows have one label, `log_odds` is that of near
     certainty, and where none has a label, that of label 0.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~fold_is("doc_id", *held_out))
-    known = known.select("doc_id", F.col(label).cast("int").alias("label")).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known_labels(labels, label, held_out)
     count = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     picked = None
     for value in (0, 1):
         some = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         picked = some if picked is None else picked.unionAll(some)
     ids = docs.sparkSession.createDataFrame(picked.toArrow())  # at most 2 * per_label rows
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    text = docs.select("doc_id", F.col("text").cast("string").alias("text"), lang.alias("lang")).where("text IS NOT NULL")
+    text = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
     rows = text.join(F.broadcast(ids), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     found = rows["label"].to_numpy()
     log_odds = float(np.log(count[1] / count[0])) if len(count) == 2 else 30.0 if 1 in count else -30.0
-    return Sample(rows["text"], rows["lang"].to_pylist(), found.astype(np.float32), log_odds)
+    return Sample(rows["doc_id"], rows["text"], found.astype(np.float32), log_odds)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -7,8 +7,8 @@ is indexed in the same way. A document is the mean of its words' vectors and of
 vectors. A two-layer network in NumPy reads that, and a temperature set on training rows kept
 back from the fit makes its scores probabilities.
 
-Word vectors and network are fitted on a bounded sample of labelled documents; scoring reads
-every text whole.
+Word vectors are summed over all documents; only the network is fitted on a bounded sample of
+labelled ones. Scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -79,22 +79,44 @@ def random_index(size: int, seed: int) -> np.ndarray:
     return (random.choice([-1, 0, 0, 0, 0, 1], (size, SIZE))).astype(np.float32)
 
 
-def word_vectors(words: Words, window: int = 2) -> np.ndarray:
-    """Sum of the index vectors of the words and shapes within `window` places, scaled to length 1."""
-    of_word, of_shape = random_index(WORDS, 1), random_index(SHAPES * 2, 2)
-    total = of_word.copy()
-    for part in words.pieces():
-        word, text = (part.hashes & np.uint64(WORDS - 1)).astype(np.int64), part.text_of_word
-        index = of_word[word] + of_shape[_shapes(part)]
-        for k in range(window + 1):
-            same = text[k:] == text[: len(text) - k]
-            for here, there in ((word[k:][same], index[: len(text) - k][same]), (word[: len(text) - k][same], index[k:][same])):
-                for j in range(SIZE):
-                    total[:, j] += np.bincount(here, there[:, j], WORDS)
+def context_sums(words: Words, window: int = 2) -> np.ndarray:
+    """For each word bucket, the index vectors of the words and shapes within `window` places of it; its own count twice."""
+    word, text = (words.hashes & np.uint64(WORDS - 1)).astype(np.int64), words.text_of_word
+    index = random_index(WORDS, 1)[word] + random_index(SHAPES * 2, 2)[_shapes(words)]
+    around = 2 * index
+    for k in range(1, window + 1):
+        same = (text[k:] == text[:-k])[:, None]
+        around[k:] += index[:-k] * same
+        around[:-k] += index[k:] * same
+    return np.stack([np.bincount(word, around[:, j], WORDS) for j in range(SIZE)], axis=1)
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """Context vectors of all word buckets over every text of `docs`, scaled to length 1."""
+    places = [f"at{j}" for j in range(SIZE)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((WORDS, SIZE))
+        for batch in slices(batches):
+            total += context_sums(split_words(batch["text"], NOT_SPACE))
+        bucket = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (bucket, *total[bucket].T)], ["bucket", *places])
+
+    text = docs.select(F.col("text").cast("string").alias("text"))
+    sums = text.mapInArrow(add_up, ", ".join(f"{x} long" for x in ("bucket", *places)))
+    found = sums.groupBy("bucket").agg(*(F.sum(x).alias(x) for x in places)).toArrow()  # at most WORDS rows
+    total = random_index(WORDS, 1).astype(np.float64)
+    total[found["bucket"].to_numpy()] += np.stack([found[x].to_numpy() for x in places], axis=1)
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
 
 
-def train(sample: Sample, *, steps: int = 3000, batch: int = 128, rate: float = 0.003, seed: int = 0) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, *, per_label: int = PER_LABEL) -> QualityModel:
+    """Learn from the texts of `docs` (doc_id, text), and from up to `per_label` documents of each label in `labels` (doc_id, quality)."""
+    sample = labelled_sample(docs, labels, "quality", per_label=per_label)
+    return train(sample, np.zeros((WORDS, SIZE)) if sample.one_sided else word_vectors(docs))
+
+
+def train(sample: Sample, vectors: np.ndarray, *, steps: int = 3000, batch: int = 128, rate: float = 0.003, seed: int = 0) -> QualityModel:
     """Fit the network; without examples of both labels, every text scores alike by the labels' shares."""
     if sample.one_sided:
         layers = {"in": np.zeros((2 * SIZE + 1, HIDDEN)), "in_bias": np.zeros(HIDDEN), "out": np.zeros(HIDDEN), "out_bias": np.zeros(1)}
@@ -102,7 +124,7 @@ def train(sample: Sample, *, steps: int = 3000, batch: int = 128, rate: float =
     random = np.random.default_rng(seed)
     words, label = split_words(sample.text, NOT_SPACE), sample.label
     layers = {"in": random.normal(0, 0.15, (2 * SIZE + 1, HIDDEN)), "in_bias": np.zeros(HIDDEN), "out": random.normal(0, 0.15, HIDDEN), "out_bias": np.zeros(1)}
-    model = QualityModel(word_vectors(words), random_index(SHAPES * 2, 2), np.zeros(1), np.ones(1), layers, 1.0, 0.0)
+    model = QualityModel(vectors, random_index(SHAPES * 2, 2), np.zeros(1), np.ones(1), layers, 1.0, 0.0)
     x = np.concatenate([model.pooled(part) for part in words.pieces()])
     model.mean, model.scale = x.mean(0), x.std(0) + 1e-3
     x = (x - model.mean) / model.scale
@@ -138,6 +160,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labelled ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = train(labelled_sample(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), "quality", per_label=PER_LABEL))
-    scored = score_quality(docs, model)
+    scored = score_quality(docs, fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
     return scored.select("doc_id", fold_is("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from raresignal.llm import language, neighbours, quality, toxicity
 from raresignal.llm.extraction import Weights, extract, learn, main_text, page_texts
-from raresignal.llm.labelled import labelled_sample
+from raresignal.llm.words import split_words
 from tests.llm.conftest import prose
 
 
@@ -29,14 +30,49 @@ def test_classifiers_on_held_out_documents(spark, data_root, scores, label):
 
 def test_classifiers_without_labels(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(0, 1, 0), (1, None, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
-    for module, score, label in ((toxicity, toxicity.score_toxicity, "toxic"), (quality, quality.score_quality, "quality")):
+    for fit, score in ((toxicity.fit_toxicity, toxicity.score_toxicity), (quality.fit_quality, quality.score_quality)):
         for known in (labels, labels.limit(0)):
-            model = module.train(labelled_sample(odd_docs, known, label, per_label=10))
+            model = fit(odd_docs, known, per_label=10)
             found = score(odd_docs, model).select("score").distinct().collect()
             assert len(found) == 1 and 0 <= found[0].score <= 1
             assert score(no_docs, model).count() == 0
 
 
+def test_trained_classifiers_on_odd_texts(spark, data_root, odd_docs, no_docs):
+    """Models that have learned something, on NULL, empty, very long and repeated texts."""
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{x}.parquet") for x in ("documents", "labels"))
+    for fit, score in ((toxicity.fit_toxicity, toxicity.score_toxicity), (quality.fit_quality, quality.score_quality)):
+        model = fit(docs, labels)
+        rows = score(odd_docs, model).collect()
+        found = {r.doc_id: r.score for r in rows}
+        assert len(rows) == odd_docs.count() and all(0 <= x <= 1 for x in found.values())
+        assert found[0] == found[1] == found[14] and found[7] == found[8] == found[9]
+        assert score(no_docs, model).count() == 0
+
+
+def test_word_vectors_are_those_of_all_texts(odd_docs):
+    """Against a plain loop over every word and its neighbours."""
+    words = split_words(pa.array([r.text for r in odd_docs.select("text").collect() if r.text is None or len(r.text) < 1000]), quality.NOT_SPACE)
+    of_word, of_shape, shape = quality.random_index(quality.WORDS, 1), quality.random_index(quality.SHAPES * 2, 2), quality._shapes(words)
+    want = of_word.astype(float)
+    bucket = [int(h) % quality.WORDS for h in words.hashes]
+    for begin, end in zip(words.first[:-1], words.first[1:], strict=True):
+        for i in range(begin, end):
+            for j in [i, *range(max(begin, i - 2), min(end, i + 3))]:
+                want[bucket[i]] += of_word[bucket[j]] + of_shape[shape[j]]
+    want /= np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-6)
+    assert np.allclose(quality.word_vectors(odd_docs.where("text IS NULL OR length(text) < 1000").repartition(3)), want)
+
+
+def test_every_language_gets_its_own_toxicity_threshold():
+    """Made-up counts in 40 languages, whose labels part at a different value each."""
+    rows = [(k, 10 * k + side, label, 200) for k in range(40) for label, sides in ((0, (-9, -3)), (1, (3, 9))) for side in sides]
+    table = pa.table(dict(zip(("language", "bin", "label", "count"), map(list, zip(*rows, strict=True)), strict=True)))
+    cut = toxicity.logit(0.3) - toxicity._thresholds(table, 41, 0.0, 0.3)
+    assert all(k - 0.3 < cut[k] < k + 0.4 for k in range(40))
+    assert 0 < cut[40] < 40  # a language without rows has the common threshold
+
+
 def test_language(spark, data_root, odd_docs, no_docs):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
