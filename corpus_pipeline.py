@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresignal.llm.decontaminate import find_passages
-from raresignal.llm.labelled import labelled_sample
 from raresignal.llm.language import UNKNOWN, fit_language_model, identify_language
 from raresignal.llm.mixture import mix_sources
 from raresignal.llm.similar import similar_groups
-from raresignal.llm.toxicity import PER_LABEL, THRESHOLD, score_toxicity, train
+from raresignal.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from raresignal.session import materialize
 
 LEAST_KNOWN_SHARE = 0.5  # of a document's letters, in words that fit any known language
@@ -25,8 +24,7 @@ COPY_SIMILARITY = 80  # percent of the shingles of both
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = train(labelled_sample(docs, labels, "toxic", per_label=PER_LABEL))
-    return score_toxicity(docs, model, with_row=True).where(F.col("score") < THRESHOLD).select("row.*")
+    return score_toxicity(docs, fit_toxicity(docs, labels), with_row=True).where(F.col("score") < THRESHOLD).select("row.*")
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
