@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,12 +124,12 @@ def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _learner(sent):
-    """Adagrad steps over a share's texts in turn; yields the new weights and squares in pieces."""
+    """Adagrad steps over a share's texts in turn; returns the new weights and squares in pieces."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(share: pa.Table) -> pa.Table:
         weights, squares = sent.value[:, :CLASSES].copy(), sent.value[:, CLASSES].copy()
         seen = 0
-        for batch in slices(batches):
+        for batch in slices(share.sort_by("deal").to_batches()):
             tokens = Tokens(split_words(batch["text"]))
             seen += len(tokens.hashes)
             for begin in range(0, len(tokens.hashes), STEP_TOKENS):
@@ -143,11 +142,9 @@ def _learner(sent):
                     squares[at] += np.einsum("ij,ij->i", g, g) / CLASSES
                     g *= (0.3 / np.sqrt(squares[at]))[:, None]
                     weights[at] -= g
-        if seen:
-            state, pieces = np.column_stack([weights, squares]), range(0, FEATURES, WEIGHT_ROWS)
-            values = [state[i : i + WEIGHT_ROWS].tobytes() for i in pieces]
-            share = [TaskContext.get().partitionId()] * len(values)
-            yield pa.RecordBatch.from_pydict({"piece": pieces, "share": share, "tokens": [seen] * len(values), "state": values}, STATE)
+        state, pieces = np.column_stack([weights, squares]), range(0, FEATURES, WEIGHT_ROWS)
+        values = [state[i : i + WEIGHT_ROWS].tobytes() for i in pieces]
+        return pa.Table.from_pydict({"piece": pieces, "share": [share["share"][0].as_py()] * len(values), "tokens": [seen] * len(values), "state": values}, STATE)
 
     return learn
 
@@ -173,8 +170,9 @@ def _learn_classes(training: DataFrame, tokens: int, share_tokens: int) -> np.nd
     shares = -(-tokens // share_tokens)
     for k in range(ROUNDS if shares else 0):
         sent = spark.sparkContext.broadcast(state)  # of fixed size, 4 MB
-        texts = training.where(F.pmod("deal", F.lit(ROUNDS)) == k).repartition(shares, "deal").sortWithinPartitions("deal")
-        learned, left = texts.mapInArrow(_learner(sent), STATE_DDL), shares
+        texts = training.where(F.pmod("deal", F.lit(ROUNDS)) == k)
+        texts = texts.withColumn("share", F.pmod(F.xxhash64("deal"), F.lit(shares)).cast("int"))
+        learned, left = texts.groupBy("share").applyInArrow(_learner(sent), STATE_DDL), shares
         while True:
             learned = learned.groupBy("piece", F.floor(F.col("share") / AVERAGED_TOGETHER)).applyInArrow(_mean, STATE_DDL)
             left = -(-left // AVERAGED_TOGETHER)
