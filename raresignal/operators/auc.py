@@ -6,185 +6,109 @@ area is the trapezoid area under the (recall, precision) points taken at each di
 margin from the highest down (rows at or above it predicted positive), preceded by the point
 (0, first precision).
 
-Plan:
-
-1. Class counts ``p``, ``q`` per (group, distinct margin): a two-phase aggregate, so the
-   shuffle carries at most one row per distinct margin and map task.
-2. Per group, class totals and approximate quantile cut points of the distinct margins.
-3. Each distinct margin falls into a bucket between cut points; running sums run over a
-   window partitioned by (group, bucket), so no window holds a whole group.
-4. Bucket totals, prefix-summed over the small (group, bucket) table, give each bucket the
-   counts below it.  Each distinct margin then knows how many positives and negatives lie
-   strictly below it, which yields both areas with no lag across buckets.
-
-The cut points only balance the work; the result does not depend on them.
+Both areas only ask how many rows of each class lie above each positive.  So negatives need
+their own margin only near a positive:
+
+1. Margins are rounded to a few significant bits.  The cells that hold a positive are few,
+   as positives are rare.
+2. Class counts per group and margin, where the negatives of every other cell share the cell's
+   rounded margin.  The shuffle carries these counts, not one row per distinct margin.
+3. Running sums of the counts from the highest margin down, dealt by ranges of margins.
+
+The cells only save work; the result does not depend on them.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raresignal.session import materialize
+from raresignal.operators.running import running_sums
+from raresignal.session import Scratch, materialize
 
-# Distinct margins one running-sum window may hold; larger groups are cut into buckets.
-ROWS_PER_BUCKET = 2_000_000
+# Significant bits of a rounded margin: neighbours differ by a thousandth to a five-hundredth.
+CELL_BITS = 10
 
 
-def _counts(scored: DataFrame, groups: list[str], margin: str, label: str) -> DataFrame:
-    y = F.col(label)
-    return scored.groupBy(*groups, F.col(margin).alias("_m")).agg(
-        F.sum(F.when(y == 1, 1).otherwise(0)).cast("long").alias("_p"),
-        F.sum(F.when(y == 1, 0).otherwise(1)).cast("long").alias("_q"),
-    )
+def rounded(margin: Column, bits: int = CELL_BITS) -> Column:
+    """``margin`` to the nearest number of ``bits`` significant bits, whatever its scale.
 
+    Rounding keeps the order: a rounded margin lies among those rounded to it.  Adding and
+    taking away a large multiple of the margin drops its lower bits.
+    """
+    large = margin * F.lit(float(2 ** (53 - bits) + 1))
+    return F.when(F.abs(margin) < F.lit(2.0**900), large - (large - margin)).otherwise(margin)
 
-def bucket_count(counts: DataFrame, groups: list[str]) -> int:
-    """Buckets per group so that no running-sum window holds more than about
-    ROWS_PER_BUCKET distinct margins of the largest group (one small aggregate)."""
-    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    return int(max(1, -(-largest // ROWS_PER_BUCKET)))
-
-
-def _areas_from_counts(counts: DataFrame, groups: list[str], n_buckets: int | None) -> DataFrame:
-    """counts: groups, _m (distinct within a group), _p, _q -> groups, n_pos, n_neg, auc, pr_auc."""
-    if n_buckets is None:
-        n_buckets = bucket_count(counts, groups)
-    if n_buckets > 1:
-        fracs = [i / n_buckets for i in range(1, n_buckets)]
-        cut_agg = [F.percentile_approx("_m", fracs, 10 * n_buckets).alias("_cuts")]
-    else:
-        cut_agg = [F.array().cast("array<double>").alias("_cuts")]
-    totals = counts.groupBy(*groups).agg(
-        F.sum("_p").alias("_tpos"), F.sum("_q").alias("_tneg"), *cut_agg
-    )
-    bucketed = counts.join(F.broadcast(totals), groups).withColumn(  # one row per group
-        "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_m")))
-    ).drop("_cuts")
-    if n_buckets > 1:
-        # The bucket of each margin is used twice below; compute it once.
-        bucketed = materialize(bucketed, cache=False)
-
-    in_bucket = (
-        Window.partitionBy(*groups, "_b")
-        .orderBy("_m")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = bucketed.withColumn("_cp", F.sum("_p").over(in_bucket)).withColumn(
-        "_cq", F.sum("_q").over(in_bucket)
-    )
 
-    bucket_tot = bucketed.groupBy(*groups, "_b").agg(F.sum("_p").alias("_bp"), F.sum("_q").alias("_bq"))
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = bucket_tot.select(
-        *groups,
-        "_b",
-        F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
-        F.coalesce(F.sum("_bq").over(before), F.lit(0)).alias("_oq"),
-    )
+def ranked_counts(
+    scored: DataFrame, groups: list[str], margin: str, label: str, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """groups, p, q, p_upto, q_upto: positives and negatives at a margin, and at or above it.
 
-    r = running.join(offsets, [*groups, "_b"])
-    p = F.col("_p").cast("double")
-    q = F.col("_q").cast("double")
-    pos_below = (F.col("_op") + F.col("_cp") - F.col("_p")).cast("double")
-    neg_below = (F.col("_oq") + F.col("_cq") - F.col("_q")).cast("double")
-    P = F.col("_tpos").cast("double")
-    N = F.col("_tneg").cast("double")
-    tp = P - pos_below
-    fp = N - neg_below
-    prec = tp / (tp + fp)
-    tp_prev = tp - p
-    fp_prev = fp - q
-    prec_prev = F.when(tp_prev + fp_prev == 0, prec).otherwise(tp_prev / (tp_prev + fp_prev))
-    pieces = r.select(
-        *groups,
-        "_tpos",
-        "_tneg",
-        (p * (neg_below + F.lit(0.5) * q)).alias("_auc"),
-        F.when(F.col("_p") > 0, (p / P) * (prec + prec_prev) / F.lit(2.0))
-        .otherwise(F.lit(0.0))
-        .alias("_pr"),
+    There is one row for each margin of a positive or near one, and one for each other cell.
+    ``store`` writes an intermediate table and reads it back.
+    """
+    m = F.col(margin).cast("double")
+    rows = store(scored.select(*groups, m.alias("_m"), (F.col(label) == 1).alias("_pos")))
+    rows = rows.withColumn("_cell", rounded(F.col("_m")))
+    # Stored, so that Spark knows its size and broadcasts it only if it is small.
+    near = store(rows.where("_pos").select(*groups, "_cell").distinct()).withColumn("_near", F.lit(True))
+    at = F.when(F.col("_near"), F.col("_m")).otherwise(F.col("_cell"))
+    counts = rows.join(near, [*groups, "_cell"], "left").groupBy(*groups, (-at).alias("_down")).agg(
+        F.count_if("_pos").alias("p"), F.count_if(~F.col("_pos")).alias("q")
+    )
+    return running_sums(counts, groups, "_down", ["p", "q"], store).drop("_down")
+
+
+def areas(ranked: DataFrame, groups: list[str]) -> DataFrame:
+    """groups, n_pos, n_neg, auc and pr_auc from the result of :func:`ranked_counts`."""
+    p, q, tp, fp = (F.col(c).cast("double") for c in ("p", "q", "p_upto", "q_upto"))
+    precision = tp / (tp + fp)
+    before = F.coalesce(F.try_divide(tp - p, tp - p + fp - q), precision)
+    sums = ranked.groupBy(*groups).agg(
+        F.sum("p").alias("n_pos"),
+        F.sum("q").alias("n_neg"),
+        F.sum(p * (fp - q / 2)).alias("_lost"),
+        F.sum(p * (precision + before) / 2).alias("_area"),
     )
     both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    return pieces.groupBy(*groups).agg(
-        F.first("_tpos").alias("n_pos"),
-        F.first("_tneg").alias("n_neg"),
-        F.sum("_auc").alias("_sa"),
-        F.sum("_pr").alias("_sp"),
-    ).select(
+    return sums.select(
         *groups,
         "n_pos",
         "n_neg",
-        F.when(both, F.col("_sa") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double"))).alias("auc"),
-        F.when(both, F.col("_sp")).alias("pr_auc"),
+        F.when(both, 1 - F.col("_lost") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
+        F.when(both, F.col("_area") / F.col("n_pos")).alias("pr_auc"),
     )
 
 
-def exact_auc(
-    scored: DataFrame,
-    groups: list[str] | tuple[str, ...] = (),
-    margin: str = "margin",
-    label: str = "y",
-    n_buckets: int | None = None,
-) -> DataFrame:
+def exact_auc(scored: DataFrame, groups: list[str] | tuple[str, ...] = (), margin: str = "margin", label: str = "y") -> DataFrame:
     """Exact ROC and PR AUC of ``margin`` against ``label`` (+1 / -1) per group.
 
     Returns groups, n_pos, n_neg (long), auc, pr_auc (double, NULL if a class is absent).
     Groups with no rows are absent.
     """
-    groups = list(groups)
-    if not groups:
-        scored = scored.withColumn("_all", F.lit(0))
-        out = _areas_from_counts(_stored_counts(scored, ["_all"], margin, label), ["_all"], n_buckets)
-        return out.drop("_all")
-    return _areas_from_counts(_stored_counts(scored, groups, margin, label), groups, n_buckets)
-
-
-def _stored_counts(scored: DataFrame, groups: list[str], margin: str, label: str) -> DataFrame:
-    """The class counts, written once as a table in the shared checkpoint folder.
-
-    The later steps read the counts three times (cut points, running sums, bucket totals);
-    reading them back from the checkpoint spares three more runs of whatever scan,
-    deduplication and scoring produced ``scored``.
-    """
-    return materialize(_counts(scored, groups, margin, label), cache=False)
-
-
-def log_bin(margin: Column, rel_width: float = 1e-3, floor_abs: float = 1e-9) -> Column:
-    """Monotone bin key of a margin: bins of relative width ``rel_width`` on each side of 0.
-
-    One O(1) expression per row.  Margins with |m| below ``floor_abs`` share bin 0.
-    """
-    step = math.log1p(rel_width)
-    offset = math.ceil(-math.log(floor_abs) / step) + 1
-    mag = F.floor(F.log(F.abs(margin)) / F.lit(step)) + F.lit(float(offset))
-    return (
-        F.when(F.abs(margin) < F.lit(floor_abs), F.lit(0.0))
-        .otherwise(F.signum(margin) * mag)
-        .cast("double")
-    )
+    keys = list(groups) or ["_all"]
+    rows = scored if groups else scored.withColumn("_all", F.lit(0))
+    with Scratch(scored.sparkSession) as scratch:
+        found = areas(ranked_counts(rows, keys, margin, label, scratch.store), keys)
+        return materialize(found if groups else found.drop("_all"), cache=False)
 
 
 def binned_auc(
-    scored: DataFrame,
-    groups: list[str] | tuple[str, ...],
-    margin: str = "margin",
-    label: str = "y",
-    rel_width: float = 1e-3,
+    scored: DataFrame, groups: list[str] | tuple[str, ...], margin: str = "margin", label: str = "y", bits: int = CELL_BITS
 ) -> DataFrame:
-    """Approximate ROC and PR AUC from margins rounded to narrow logarithmic bins.
+    """Approximate ROC and PR AUC from margins rounded to ``bits`` significant bits.
 
-    Rows only need class counts per (group, bin): a single two-phase aggregate whose
-    output is bounded by the number of bins, not by the number of distinct margins.  The
-    areas of the binned counts are then computed exactly.  Pairs sharing a bin count as
-    ties, so the ROC error is at most half the share of cross-class pairs whose margins lie
-    within a relative ``rel_width`` of each other.
+    Rows only need class counts per group and rounded margin: a single aggregate whose output is
+    bounded by the number of such margins, not by the number of rows.  Pairs with the same
+    rounded margin count as ties, so the ROC error is at most half their share.
     """
     groups = list(groups)
-    binned = scored.select(*groups, log_bin(F.col(margin), rel_width).alias("_bin"), F.col(label))
-    return _areas_from_counts(_counts(binned, groups, "_bin", label), groups, 1)
-
+    positive = F.col(label) == 1
+    counts = scored.groupBy(*groups, (-rounded(F.col(margin), bits)).alias("_down")).agg(
+        F.count_if(positive).alias("p"), F.count_if(~positive).alias("q")
+    )
+    with Scratch(scored.sparkSession) as scratch:
+        return materialize(areas(running_sums(counts, groups, "_down", ["p", "q"], scratch.store), groups), cache=False)

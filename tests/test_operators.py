@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from raresignal.functions.logistic import LOSS_SQL, WEIGHT_SQL
-from raresignal.operators.auc import binned_auc, exact_auc
+from raresignal.operators.auc import binned_auc, exact_auc, ranked_counts, rounded
 from raresignal.operators.curves import curve_points, grid_bucket
 from raresignal.operators.folds import hashed_fold, split_roles
+from raresignal.session import Scratch, scoped_conf
 from raresignal.sources.fold_lines import classify_lines
 
 from tests import brute
@@ -29,7 +30,7 @@ def test_exact_auc_with_ties_and_one_class_groups(spark):
         y = np.where(rng.random(200) < 0.2, 1, -1)
         rows += [(g, float(a), int(b)) for a, b in zip(m, y)]
     rows += [(9, 0.5, -1), (9, 0.7, -1)]  # a group with no positive
-    got = {r["g"]: r for r in exact_auc(_scored(spark, rows), ["g"], n_buckets=4).collect()}
+    got = {r["g"]: r for r in exact_auc(_scored(spark, rows), ["g"]).collect()}
     for g in range(3):
         m = np.array([r[1] for r in rows if r[0] == g])
         y = np.array([r[2] for r in rows if r[0] == g])
@@ -53,14 +54,39 @@ def test_auc_does_not_depend_on_partitioning(spark):
     rows = [(0, float(a), int(b)) for a, b in zip(rng.normal(size=500), np.where(rng.random(500) < 0.05, 1, -1))]
     df = _scored(spark, rows)
     one = exact_auc(df.repartition(1), ["g"]).first()
-    many = exact_auc(df.repartition(7), ["g"], n_buckets=16).first()
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        many = exact_auc(df.repartition(7), ["g"]).first()
     assert one["auc"] == pytest.approx(many["auc"], abs=1e-12)
     assert one["pr_auc"] == pytest.approx(many["pr_auc"], abs=1e-12)
 
 
-def test_binned_auc_close_to_exact(spark):
+def test_auc_of_rare_positives_and_heavy_ties_counts_few_margins(spark):
+    rng = np.random.default_rng(17)
+    m = np.concatenate([rng.normal(size=20_000), np.full(5_000, 0.25), rng.normal(size=20) + 1, [0.25, 0.0, -0.0]])
+    y = np.where(np.arange(len(m)) < 25_000, -1, 1)
+    df = spark.createDataFrame([(0, float(a), int(b)) for a, b in zip(m, y)], "g int, margin double, y int")
+    got = exact_auc(df).first()
+    assert (got["n_pos"], got["n_neg"]) == (23, 25_000)
+    assert got["auc"] == pytest.approx(brute.roc_auc(m, y), abs=1e-12)
+    assert got["pr_auc"] == pytest.approx(brute.pr_auc(m, y), abs=1e-12)
+    with Scratch(spark) as scratch:
+        assert ranked_counts(df, ["g"], "margin", "y", scratch.store).count() < 8_000
+
+
+def test_rounding_keeps_the_order_at_every_scale(spark):
+    rng = np.random.default_rng(19)
+    m = rng.normal(size=3_000) * 10.0 ** rng.integers(-300, 300, size=3_000)
+    m = sorted([*m, 0.0, 5e-324, 1.7e308, -1.7e308])
+    df = spark.createDataFrame([(float(v),) for v in m], "m double").select("m", rounded(F.col("m")).alias("r")).orderBy("m")
+    r = np.array([row["r"] for row in df.collect()])
+    assert (np.diff(r) >= 0).all()
+    assert np.allclose(r, m, rtol=2.0**-10, atol=1e-320)
+
+
+@pytest.mark.parametrize("scale", [3.0, 1e-12])
+def test_binned_auc_close_to_exact(spark, scale):
     rng = np.random.default_rng(7)
-    rows = [(0, float(a), int(b)) for a, b in zip(rng.normal(size=2000) * 3, np.where(rng.random(2000) < 0.05, 1, -1))]
+    rows = [(0, float(a), int(b)) for a, b in zip(rng.normal(size=2000) * scale, np.where(rng.random(2000) < 0.05, 1, -1))]
     df = _scored(spark, rows)
     exact = exact_auc(df, ["g"]).first()
     approx = binned_auc(df, ["g"]).first()
