@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresignal.config import DEV_FOLDS, TEST_FOLD
-from raresignal.operators.auc import exact_auc
+from raresignal.operators.auc import areas, exact_auc, ranked_counts
+from raresignal.operators.bootstrap import gaps, resampled_areas
 from raresignal.operators.descent import FitSpec, fit_batch, fold_stats, split_size, training_table
 from raresignal.operators.running import running_sums
 from raresignal.operators.scoring import load_models, score_on_folds
 from raresignal.plans import common
 from raresignal.plans.thresholds import REVIEW_COST, cheapest_cuts
-from raresignal.session import job_dir, materialize, release
+from raresignal.session import Scratch, job_dir, materialize, release
 
 PAIRS_PER_PASS = 100  # pairs of models whose sums one aggregate holds
+RESAMPLES = 2000
 
 
 def win_rates(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,6 +82,33 @@ def compare_refit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(found, schema)
 
 
+def auc_bootstrap_intervals(
+    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, level: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """Both test AUCs of every refit model with the range that holds ``level`` of their resamples.
+
+    With few frauds a single figure says little. Returns model_id and auc, auc_low, auc_high,
+    pr_auc, pr_auc_low, pr_auc_high, all NULL where the test fold lacks a class.
+    """
+    refits = [m for m in load_models(common.models(spark, data_dir)) if m.held_out is None and np.isfinite(m.beta).all()]
+    measures = ("auc", "pr_auc")
+    schema = "model_id long, " + ", ".join(f"{m} double, {m}_low double, {m}_high double" for m in measures)
+    if not refits:
+        return spark.createDataFrame([], schema)
+    rows = common.usable(spark, data_dir).where(F.col("fold") == TEST_FOLD)
+    scored = score_on_folds(rows, [(m.model_id, TEST_FOLD, m.beta) for m in refits])
+    tail = (1 - level) / 2
+    with Scratch(spark) as scratch:
+        ranked = scratch.store(ranked_counts(scored, ["model_id"], "margin", "y", scratch.store))
+        again = resampled_areas(gaps(ranked, "model_id"), "model_id", resamples, seed, scratch.store)
+        bounds = again.groupBy("model_id").agg(
+            *[F.percentile(m, F.lit(at)).alias(f"{m}_{end}") for m in measures for end, at in (("low", tail), ("high", 1 - tail))]
+        )
+        models = spark.createDataFrame([(m.model_id,) for m in refits], "model_id long")
+        found = models.join(areas(ranked, ["model_id"]), "model_id", "left").join(bounds, "model_id", "left")
+        return materialize(found.select("model_id", *[f"{m}{end}" for m in measures for end in ("", "_low", "_high")]), cache=False)
+
+
 def train_cost_sensitive(
     spark: SparkSession, data_dir: str, lam: float = 1.0, review_cost: float = REVIEW_COST, out_dir: str | None = None
 ) -> DataFrame:

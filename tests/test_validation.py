@@ -10,7 +10,10 @@ import pandas as pd
 import pytest
 
 from raresignal.plans import comparison, validation
-from tests.brute import roc_auc
+from raresignal.operators.auc import ranked_counts
+from raresignal.operators.bootstrap import gaps, resampled_areas
+from raresignal.session import Scratch
+from tests.brute import pr_auc, roc_auc
 
 V = [f"v{i}" for i in range(1, 29)]
 
@@ -90,6 +93,49 @@ def test_model_comparison(spark, data_root, folder):
         assert r["z"] == (None if se < 1e-12 else pytest.approx((auc[a] - auc[b]) / se, rel=1e-4, abs=1e-6))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_auc_intervals(spark, data_root, folder):
+    t = usable(data_root / folder)
+    x, y = inputs(t[t["fold"] == 4])
+    rng = np.random.default_rng(23)
+    draws = [np.repeat(np.arange(len(y)), rng.poisson(1, len(y))) for _ in range(300)]
+    got = {r["model_id"]: r for r in comparison.auc_bootstrap_intervals(spark, str(data_root / folder)).collect()}
+    stored = duckdb.sql(f"SELECT model_id, beta FROM '{data_root / folder}/models.parquet' WHERE held_out IS NULL").fetchall()
+    betas = {k: np.array(b, float) for k, b in stored if b and len(b) == 29 and None not in b and np.isfinite(b).all()}
+    assert set(got) == set(betas) and got
+    for key in sorted(betas)[:3]:
+        m = x @ betas[key]
+        for measure, area in (("auc", roc_auc), ("pr_auc", pr_auc)):
+            exact, low, high = (got[key][measure + end] for end in ("", "_low", "_high"))
+            assert exact == (None if area(m, y) is None else pytest.approx(area(m, y), abs=1e-9))
+            if exact is None:
+                assert low is None and high is None
+                continue
+            again = np.array([a for a in (area(m[d], y[d]) for d in draws) if a is not None])
+            assert np.mean(again < low - 1e-9) < 0.06 and np.mean(again > high + 1e-9) < 0.06
+            assert np.mean(again <= low + 1e-9) > 0.002 and np.mean(again >= high - 1e-9) > 0.002
+
+
+def test_resampled_areas_do_not_depend_on_how_positives_are_dealt(spark):
+    rng = np.random.default_rng(29)
+    y = np.where(rng.random(3_000) < 0.05, 1, -1)
+    m = np.round(rng.normal(size=3_000) + (y == 1), 2)
+    df = spark.createDataFrame([(7, float(a), int(b)) for a, b in zip(m, y)], "g long, margin double, y int")
+    with Scratch(spark) as scratch:
+        found = scratch.store(gaps(ranked_counts(df, ["g"], "margin", "y", scratch.store), "g"))
+        spread = []
+        for per_block in (10, 500):
+            areas = [resampled_areas(rows, "g", 400, 1, scratch.store, per_block).toPandas().sort_values("resample") for rows in (found, found.repartition(5))]
+            assert np.array_equal(areas[0][["auc", "pr_auc"]].round(12), areas[1][["auc", "pr_auc"]].round(12))
+            spread.append(areas[0])
+    draws = [np.repeat(np.arange(len(y)), rng.poisson(1, len(y))) for _ in range(400)]
+    for measure, area in (("auc", roc_auc), ("pr_auc", pr_auc)):
+        want = np.array([area(m[d], y[d]) for d in draws])
+        for part in spread:
+            assert part[measure].mean() == pytest.approx(want.mean(), abs=5 * want.std() / 20)
+            assert part[measure].std() == pytest.approx(want.std(), rel=0.2)
+
+
 def test_cost_sensitive_training(spark, data_root, tmp_path):
     x, y = inputs(t := usable(data_root / "sf0.001"))
     amount, dev = t["amount"].to_numpy(float), t["fold"].to_numpy() < 4
