@@ -31,13 +31,15 @@ DAMPING_STEPS = 20
 def newton_fit(
     spark: SparkSession,
     data: DataFrame,
-    specs: list[tuple[int, float, tuple[int, ...]]],
+    specs: list[tuple[int, float | np.ndarray, tuple[int, ...]]],
     d: int = N_FEATURES,
     rel_tol: float = 1e-9,
     max_iter: int = 50,
 ) -> dict[int, tuple[np.ndarray, float, float, int]]:
     """Minimise F for every (key, lam, training folds) spec on the materialised table ``data``.
 
+    ``lam`` is one penalty for all coefficients or an array with one for each.
+
     Stops a model once its gradient norm is at most ``rel_tol * (1 + sum ||x||)`` over its
     training rows.  Returns key -> (beta, F(beta), gradient norm, iterations).
     """
@@ -65,7 +67,7 @@ def newton_fit(
         for k in active:
             loss, g, h = sums[k]
             b, lam = state[k], lam_of[k]
-            f0 = loss + lam * float(b @ b)
+            f0 = loss + float(b @ (lam * b))
             g = g + 2.0 * lam * b
             h = h + 2.0 * lam * np.eye(d)
             if not (math.isfinite(f0) and np.all(np.isfinite(g))):
@@ -94,7 +96,7 @@ def newton_fit(
             for j in range(DAMPING_STEPS):
                 t = 0.5**j
                 nb = state[k] - t * step
-                val = losses[(k, j)] + lam_of[k] * float(nb @ nb)
+                val = losses[(k, j)] + float(nb @ (lam_of[k] * nb))
                 if val <= f0 - 1e-4 * t * slope:
                     chosen = nb
                     break

@@ -17,9 +17,9 @@ from raresignal.session import job_dir, release
 BLOCK_HOURS = 6
 
 
-def best_lambda(means: dict[float, float | None], default: float = 1.0) -> float:
-    """The λ with the highest mean AUC (to 12 decimals), the smaller of several; ``default`` if all are None."""
-    known = [(-round(auc, 12), lam) for lam, auc in means.items() if auc is not None]
+def best_lambda(means: dict[float, float | None], default: float = 1.0, digits: int = 12) -> float:
+    """The λ with the highest mean AUC (to ``digits`` decimals), the smaller of several; ``default`` if all are None."""
+    known = [(-round(auc, digits), lam) for lam, auc in means.items() if auc is not None]
     return min(known)[1] if known else default
 
 
