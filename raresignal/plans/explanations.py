@@ -1,4 +1,4 @@
-"""Reports for investigators: why a transaction was flagged, and which ones are unlike normal traffic."""
+"""Reports for investigators: how likely fraud is, why a transaction was flagged, and which ones are unlike normal traffic."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresignal.config import DEV_FOLDS, N_FEATURES
+from raresignal.config import DEV_FOLDS, N_FEATURES, TEST_FOLD
 from raresignal.functions.logistic import feature_cols, margin_with, sigmoid
+from raresignal.operators.rising import height, rising_curve
 from raresignal.operators.running import running_sums
 from raresignal.operators.scaled import SMALLEST_SPREAD
-from raresignal.operators.scoring import refit_model
+from raresignal.operators.scoring import load_models, refit_model, score_on_folds
 from raresignal.plans import common
 from raresignal.session import Scratch, materialize
 from raresignal.sources.transactions import RAW_FEATURES
@@ -53,6 +54,37 @@ def explain_scores(spark: SparkSession, data_dir: str, lam: float = 1.0, top: in
         )
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str, lam: float = 1.0) -> DataFrame:
+    """Fraud probabilities for the test fold: txn_id, score, probability.
+
+    The scores of models without intercept lie far above the true fraud rate. Each development row
+    is scored by the model that was not trained on its fold; the never-falling curve closest to the
+    labels of these rows turns the refit model's margins into probabilities. They are NULL without
+    such rows. Unlabelled transactions get one too.
+    """
+    models = common.models(spark, data_dir).where((F.col("origin") == "sweep") & (F.col("lam") == lam))
+    chosen = {}
+    for m in load_models(models):
+        if np.isfinite(m.beta).all() and m.held_out != TEST_FOLD:
+            chosen.setdefault(m.eval_fold, m)
+    with Scratch(spark) as scratch:
+        entries = [(m.model_id, fold, m.beta) for fold, m in chosen.items()]
+        scored = score_on_folds(common.scorable_copies(spark, data_dir), entries, keep=("txn_id", "class"))
+        scored = scratch.store(scored.select("txn_id", "fold", "class", "margin", "score").dropDuplicates(["txn_id"]))
+        known = scored.where(F.col("fold").isin(*DEV_FOLDS) & F.col("class").isNotNull())
+        curve = rising_curve(known.withColumn("fraud", F.col("class") == 1), "margin", "fraud")
+        tests = scored.where(F.col("fold") == TEST_FOLD)
+        if not len(curve[0]):
+            return materialize(tests.select("txn_id", "score", F.lit(None).cast("double").alias("probability")), cache=False)
+
+        def probabilities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch[["txn_id", "score"]].assign(probability=height(curve, batch["margin"].to_numpy(float)))
+
+        found = tests.select("txn_id", "score", "margin").mapInPandas(probabilities, "txn_id long, score double, probability double")
+        return materialize(found, cache=False)
+
+
 def _whitening(base: DataFrame, xs: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
     """Mean of the rows of ``base``, and a matrix that gives centred rows unit covariance.
 

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from raresignal.operators.rising import height, rising_curve
 from raresignal.plans import explanations
+from raresignal.session import scoped_conf
 from tests.test_validation import V
 
 
@@ -52,3 +54,50 @@ def test_no_distance_without_invertible_covariance(spark, data_root, tmp_path, c
     txns.withColumn(change[0], F.expr(change[1])).write.parquet(f"{tmp_path}/card_txns.parquet")
     rows = explanations.unusual_transactions(spark, str(tmp_path)).collect()
     assert rows and all(r["distance"] is None and r["normal_share"] is None for r in rows)
+
+
+def rising(at, y):
+    """Height of the closest never-falling curve at each distinct value: of the least means of runs that end there or later, the largest."""
+    values = np.unique(at)
+    n = np.array([(at == v).sum() for v in values])
+    pos = np.array([y[at == v].sum() for v in values])
+    cn, cp = np.append(0, n.cumsum()), np.append(0, pos.cumsum())
+    with np.errstate(all="ignore"):
+        means = (cp[None, 1:] - cp[:-1, None]) / (cn[None, 1:] - cn[:-1, None])  # of the values i to j
+    means[np.tril_indices(len(values), -1)] = np.inf
+    least = np.minimum.accumulate(means[:, ::-1], axis=1)[:, ::-1]
+    return values, np.array([least[: m + 1, m].max() for m in range(len(values))])
+
+
+def test_rising_curve_over_several_ranges(spark):
+    rng = np.random.default_rng(37)
+    at = np.round(rng.normal(size=1_500), 1)
+    y = rng.random(1_500) < 1 / (1 + np.exp(3 - 2 * at))
+    df = spark.createDataFrame([(float(a), bool(b)) for a, b in zip(at, y)], "at double, pos boolean")
+    values, want = rising(at, y)
+    between = np.sort(rng.normal(size=5_000) * 3)
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        curve = rising_curve(df, "at", "pos")
+    assert np.allclose(height(curve, values), want, atol=1e-12)
+    assert np.allclose(height(curve, between), np.interp(between, values, want), atol=1e-12)
+    assert (np.diff(height(curve, between)) >= 0).all()
+    assert len(rising_curve(df.where("at > 99"), "at", "pos")[0]) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_calibrated_scores(spark, data_root, folder):
+    t, x = scorable(data_root / folder)
+    beta = {}
+    for fold, b in duckdb.sql(f"SELECT coalesce(held_out, 4), beta FROM '{data_root / folder}/models.parquet' WHERE origin = 'sweep' AND lam = 1 ORDER BY model_id").fetchall():
+        if b and len(b) == 29 and None not in b and np.isfinite(b).all():
+            beta.setdefault(fold, np.array(b))
+    fold = t["fold"].to_numpy()
+    margin = np.array([row @ beta[f] if f in beta else np.nan for row, f in zip(x, fold)])
+    known = (fold < 4) & np.isfinite(margin) & t["class"].notna().to_numpy()
+    values, shares = rising(margin[known].round(9), (t["class"] == 1).fillna(False).to_numpy(bool)[known])
+    got = {r["txn_id"]: r for r in explanations.calibrate_scores(spark, str(data_root / folder)).collect()}
+    test = (fold == 4) & np.isfinite(margin)
+    assert set(got) == set(t["txn_id"][test]) and got
+    for key, m in zip(t["txn_id"][test], margin[test]):
+        assert got[key]["score"] == pytest.approx(1 / (1 + np.exp(-m)), abs=1e-12)
+        assert got[key]["probability"] == pytest.approx(np.interp(m, values, shares), abs=1e-5)
