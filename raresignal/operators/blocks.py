@@ -2,21 +2,27 @@
 
 A batch of m models trained on different folds could be evaluated with native expressions
 by joining every row with the models that train on its fold, but that turns each row into
-up to m rows before the aggregate.  Here each task instead reads its rows as Arrow batches
-and computes all m margins at once as one matrix product ``X @ B.T``; a 0/1 matrix of
-(fold, model) membership masks out the models a row does not train.  Each task emits one
-row of partial sums per model, and a ``groupBy(model)`` over those few rows adds them up,
-so the shuffle carries m rows per task whatever the table size.
+up to m rows before the aggregate.  Here each task computes the margins of many rows and all
+models that train on them as one matrix product.  Each task emits one row of partial sums per
+model, and a ``groupBy(model)`` over those few rows adds them up, so the shuffle carries m
+rows per task whatever the table size.
+
+Handing 29 columns to Python value by value costs more than the sums of a few models.  So
+:func:`packed` turns the table into blocks, each the matrix of some rows of one fold as plain
+bytes.  A fit packs its table once and reads the blocks in every pass.
 
 The coefficient matrices reach the executors as Spark broadcast variables, bounded by
-``MAX_BROADCAST_MODELS`` models, and rows are processed in chunks so the n x m work arrays
-of one task stay near ``CELLS_PER_CHUNK`` values.
+``MAX_BROADCAST_MODELS`` models, and rows are processed in chunks whose work arrays stay
+small enough for a processor's cache.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +32,46 @@ from raresignal.functions.logistic import feature_cols
 # Upper bound on rows x models held in one work array of a task (8 MB of doubles).
 CELLS_PER_CHUNK = 1 << 20
 
+# The same for passes over blocks, whose work arrays are read several times in a row (256 kB).
+CELLS_IN_CACHE = 1 << 15
+
+# Rows whose factors 1 + e, each at most 2, can be multiplied without overflow.
+MOST_FACTORS = 1000
+
+
+def packed(data: DataFrame, d: int, weights: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``data`` (fold, y, x1..xd) as blocks: fold, and the values of some of its rows as bytes.
+
+    A row's values are y * x1 .. y * xd, all that loss and gradient need, and the ``weights``
+    columns.  Rows without fold train no model and are left out.
+    """
+    xs = feature_cols(d)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fold = batch["fold"].to_numpy(zero_copy_only=False)
+            y = batch["y"].to_numpy(zero_copy_only=False).astype(np.float64)
+            column = lambda name: batch[name].to_numpy(zero_copy_only=False).astype(np.float64)
+            values = np.stack([*(y * column(x) for x in xs), *(column(w) for w in weights)], axis=1)
+            folds = [int(f) for f in np.unique(fold) if f >= 0]
+            blocks = [values[fold == f].tobytes() for f in folds]
+            yield pa.RecordBatch.from_arrays([pa.array(folds, pa.int32()), pa.array(blocks, pa.binary())], ["fold", "_rows"])
+
+    return data.select("fold", "y", *xs, *weights).mapInArrow(pack, "fold int, _rows binary")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], mask: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Models that train on a block's fold, and the block's rows a few at a time."""
+    for batch in batches:
+        for fold, block in zip(batch["fold"].to_pylist(), batch["_rows"], strict=True):
+            models = np.flatnonzero(mask[fold]) if fold < len(mask) else np.zeros(0, np.int64)
+            if not len(models):
+                continue
+            rows = np.frombuffer(block.as_buffer(), np.float64).reshape(-1, width)
+            step = min(MOST_FACTORS, max(64, CELLS_IN_CACHE // len(models)))
+            for at in range(0, len(rows), step):
+                yield models, rows[at : at + step]
+
 
 def _membership(folds_per_model: list[tuple[int, ...]]) -> np.ndarray:
     """Boolean (fold, model) matrix: True where the model trains on that fold."""
@@ -62,6 +108,11 @@ def _logistic_loss(yz: np.ndarray) -> np.ndarray:
     return np.maximum(-yz, 0.0) + np.log1p(np.exp(-np.abs(yz)))
 
 
+def _summed_loss(yz: np.ndarray, e: np.ndarray) -> np.ndarray:
+    """Column sums of ln(1 + e^(-yz)) over at most MOST_FACTORS rows, given e = e^(-|yz|): one logarithm a column."""
+    return np.log(np.multiply.reduce(1.0 + e, axis=0)) - np.minimum(yz, 0.0).sum(axis=0)
+
+
 def _broadcast_models(spark: SparkSession, n_models: int, *arrays: np.ndarray):
     if n_models > MAX_BROADCAST_MODELS:
         raise ValueError(f"{n_models} models in one pass; at most {MAX_BROADCAST_MODELS}")
@@ -74,50 +125,52 @@ def _sum_partials(partials: DataFrame, value_cols: list[str]):
 
 def matrix_loss_and_gradient(
     spark: SparkSession,
-    data: DataFrame,
+    blocks: DataFrame,
     models: list[tuple[int, tuple[int, ...], np.ndarray]],
     d: int,
     with_gradient: bool = True,
     weights: list[str | None] | None = None,
+    columns: tuple[str, ...] = (),
 ) -> dict[int, tuple[int, float, np.ndarray | None]]:
     """Rows, unpenalised loss sum and gradient sum of every model over its training folds.
 
-    ``models``: (key, training folds, beta); ``data`` has fold, y and x1..xd.  One pass.
-    ``weights`` names, for each model, the column by which its rows count (None: each once).
-    Models without training rows are absent from the result.
+    ``models``: (key, training folds, beta); ``blocks`` come from :func:`packed`, with the weight
+    columns ``columns``.  ``weights`` names, for each model, the column by which its rows count
+    (None: each once).  One pass.  Models without training rows are absent from the result.
     """
-    xs = feature_cols(d)
     keys = np.array([int(m[0]) for m in models], dtype=np.int64)
     bc = _broadcast_models(
         spark, len(models), np.stack([np.asarray(m[2], dtype=np.float64) for m in models]), _membership([m[1] for m in models])
     )
     grads = [f"_g{i}" for i in range(1, d + 1)] if with_gradient else []
-    weighted = [(j, name) for j, name in enumerate(weights or []) if name]
+    weight_at = np.array([columns.index(name) if name else -1 for name in weights or [None] * len(models)])
 
-    def partial_sums(it):
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         B, mask = bc.value
         n = np.zeros(len(keys), dtype=np.int64)
         loss = np.zeros(len(keys))
         g = np.zeros((len(keys), d))
         with np.errstate(over="ignore"):
-            for X, y, fold, rows in _chunks(it, xs, len(keys)):
-                w = _row_weights(fold, mask)
-                yz = y[:, None] * (X @ B.T)
-                n += w.sum(axis=0).astype(np.int64)
-                for j, name in weighted:
-                    w[:, j] *= rows[name].to_numpy(dtype=np.float64)
-                loss += (_logistic_loss(yz) * w).sum(axis=0)
+            for on, rows in _blocks(batches, mask, d + len(columns)):
+                yx = rows[:, :d]
+                yz = yx @ B[on].T
+                e = np.exp(-np.abs(yz))
+                n[on] += len(rows)
+                by = weight_at[on]
+                if (by >= 0).any():
+                    w = np.where(by >= 0, rows[:, d + np.maximum(by, 0)], 1.0)
+                    loss[on] += (_logistic_loss(yz) * w).sum(axis=0)
+                else:
+                    w = 1.0
+                    loss[on] += _summed_loss(yz, e)
                 if with_gradient:
-                    g += ((-y[:, None] / (1.0 + np.exp(yz))) * w).T @ X
-        out = {"_mid": keys, "_n": n, "_loss": loss}
-        for i, c in enumerate(grads):
-            out[c] = g[:, i]
-        yield pd.DataFrame(out)
+                    g[on] -= (np.where(yz > 0, e, 1.0) / (1.0 + e) * w).T @ yx
+        sums = [pa.array(keys), pa.array(n), pa.array(loss), *(pa.array(g[:, i]) for i in range(len(grads)))]
+        yield pa.RecordBatch.from_arrays(sums, ["_mid", "_n", "_loss", *grads])
 
     schema = "_mid bigint, _n bigint, _loss double" + "".join(f", {c} double" for c in grads)
     try:
-        columns = ["fold", "y", *xs, *sorted({name for _, name in weighted})]
-        rows = _sum_partials(data.select(*columns).mapInPandas(partial_sums, schema), ["_n", "_loss", *grads])
+        rows = _sum_partials(blocks.mapInArrow(partial_sums, schema), ["_n", "_loss", *grads])
     finally:
         bc.unpersist()
     out = {}
@@ -175,18 +228,19 @@ def matrix_loss_gradient_hessian(
 
 def matrix_directional_losses(
     spark: SparkSession,
-    data: DataFrame,
+    blocks: DataFrame,
     items: list[tuple[int, tuple[int, ...], np.ndarray, np.ndarray]],
     steps: list[float],
     d: int,
+    n_weights: int = 0,
 ) -> dict[tuple[int, int], float]:
     """Unpenalised loss sums of ``beta - t * u`` for every step t, in one pass.
 
-    ``items``: (key, training folds, beta, direction u).  Each row's margins ``beta.x`` and
-    ``u.x`` come from two matrix products; every candidate margin is ``beta.x - t * u.x``.
+    ``items``: (key, training folds, beta, direction u); ``blocks`` come from :func:`packed`, with
+    ``n_weights`` weight columns, which are not used.  Each row's margins ``beta.x`` and ``u.x``
+    come from two matrix products; every candidate margin is ``beta.x - t * u.x``.
     Returns (key, step index) -> loss sum for models with training rows.
     """
-    xs = feature_cols(d)
     keys = np.array([int(it[0]) for it in items], dtype=np.int64)
     ts = np.asarray(steps, dtype=np.float64)
     bc = _broadcast_models(
@@ -198,25 +252,23 @@ def matrix_directional_losses(
     )
     cols = [f"_l{j}" for j in range(len(steps))]
 
-    def partial_sums(it):
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         B, U, mask = bc.value
         n = np.zeros(len(keys), dtype=np.int64)
         loss = np.zeros((len(ts), len(keys)))
         with np.errstate(over="ignore"):
-            for X, y, fold, _ in _chunks(it, xs, len(keys) * max(len(ts), 1)):
-                w = _row_weights(fold, mask)
-                z0, zu = X @ B.T, X @ U.T
-                n += w.sum(axis=0).astype(np.int64)
+            for on, rows in _blocks(batches, mask, d + n_weights):
+                yx = rows[:, :d]
+                z0, zu = yx @ B[on].T, yx @ U[on].T
+                n[on] += len(rows)
                 for j, t in enumerate(ts):
-                    loss[j] += (_logistic_loss(y[:, None] * (z0 - t * zu)) * w).sum(axis=0)
-        out = {"_mid": keys, "_n": n}
-        for j, c in enumerate(cols):
-            out[c] = loss[j]
-        yield pd.DataFrame(out)
+                    yz = z0 - t * zu
+                    loss[j, on] += _summed_loss(yz, np.exp(-np.abs(yz)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), *(pa.array(x) for x in loss)], ["_mid", "_n", *cols])
 
     schema = "_mid bigint, _n bigint" + "".join(f", {c} double" for c in cols)
     try:
-        rows = _sum_partials(data.select("fold", "y", *xs).mapInPandas(partial_sums, schema), ["_n", *cols])
+        rows = _sum_partials(blocks.mapInArrow(partial_sums, schema), ["_n", *cols])
     finally:
         bc.unpersist()
     return {(int(r["_mid"]), j): float(r[c]) for r in rows if r["_n"] for j, c in enumerate(cols)}

@@ -10,20 +10,20 @@ Iteration k (from 1) computes the gradient g at the current beta and applies
 iteration whose gradient norm is at most ``eps`` (that update still applies) or after
 ``max_iter`` iterations.
 
-Many models train together.  Each iteration is ONE Spark pass over the cached training
-table: every task multiplies its rows by the broadcast coefficient matrix of all active
-models, masks the models that do not train on each row's fold, and emits per-model partial
-sums that a ``groupBy(model)`` adds up (see :mod:`raresignal.operators.blocks`).  A batch of
-a few models skips Python entirely: their coefficients are folded into native expressions
-of one global aggregate.  Only d + 2 numbers per model reach the driver, which updates the
-coefficients and drops finished models from the next pass.
+Many models train together.  Each iteration is ONE Spark pass over the training table, which
+is packed into cached matrix blocks first: every task multiplies its blocks by the broadcast
+coefficients of the active models that train on them, and emits per-model partial sums that a
+``groupBy(model)`` adds up (see :mod:`raresignal.operators.blocks`).  Only d + 2 numbers per
+model reach the driver, which updates the coefficients and drops finished models from the next
+pass.
 """
 
 from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -42,14 +42,9 @@ from raresignal.config import (
     MAX_BROADCAST_MODELS,
     N_FEATURES,
 )
-from raresignal.functions.logistic import (
-    LOSS_SQL,
-    WEIGHT_SQL,
-    feature_cols,
-    double_literal,
-)
-from raresignal.operators.blocks import matrix_directional_losses, matrix_loss_and_gradient
-from raresignal.session import materialize, scoped_conf
+from raresignal.functions.logistic import feature_cols
+from raresignal.operators.blocks import matrix_directional_losses, matrix_loss_and_gradient, packed
+from raresignal.session import materialize, release, scoped_conf
 
 
 SAVE_PASSES = 10  # between two saves of the fits' state
@@ -113,12 +108,15 @@ def training_table(
     return spread
 
 
-# Batches up to this many models are summed with literal coefficients and no join.
-LITERAL_MODELS = 4
-
 # Rows per partition of a materialised training table: about 100 MB of 29 doubles.
 ROWS_PER_PARTITION = 400_000
 
+# Blocks of at most 10,000 rows that a task receives at once: some 10 MB.
+BLOCKS_PER_BATCH = 16
+
+# Models whose partial sums one task adds up.
+MODELS_PER_SUM = 1000
+
 
 def fold_stats(data: DataFrame, d: int = N_FEATURES, weight: str | None = None) -> dict[int, tuple[int, float]]:
     """Rows and sum of ||x||^2, times the ``weight`` column if given, per fold, in one pass."""
@@ -142,50 +140,24 @@ def loss_and_gradient(
     d: int = N_FEATURES,
     with_gradient: bool = True,
     weights: list[str | None] | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> dict[int, tuple[int, float, np.ndarray | None]]:
     """Unpenalised loss sum (and gradient sum) of every model over its training folds.
 
-    ``models``: (key, training folds, beta).  One aggregation pass over ``data``.
+    ``models``: (key, training folds, beta).  One aggregation pass over ``data``, a training table
+    or its blocks, packed with the weight columns ``columns``.
     Returns key -> (rows, loss, gradient).  Models with no training rows are absent.
     """
     if not models:
         return {}
-    if len(models) > MAX_BROADCAST_MODELS:
-        raise ValueError(f"{len(models)} models in one pass; at most {MAX_BROADCAST_MODELS}")
-    if len(models) <= LITERAL_MODELS and not any(weights or []):
-        return _literal_pass(data, models, d, with_gradient)
-    return matrix_loss_and_gradient(spark, data, models, d, with_gradient, weights)
+    if columns is None:
+        columns = _weight_columns(weights or [])
+        data = packed(data, d, columns)
+    return matrix_loss_and_gradient(spark, data, models, d, with_gradient, weights, columns)
 
 
-def _literal_pass(
-    data: DataFrame,
-    models: list[tuple[int, tuple[int, ...], np.ndarray]],
-    d: int,
-    with_gradient: bool,
-) -> dict[int, tuple[int, float, np.ndarray | None]]:
-    """The same sums for a few models with their coefficients folded in as literals: one
-    global aggregate with conditional sums per model, no join and no broadcast."""
-    xs = feature_cols(d)
-    proj, aggs = [], []
-    for m, (key, folds, beta) in enumerate(models):
-        z = " + ".join(f"{x} * {double_literal(b)}" for x, b in zip(xs, beta))
-        inside = f"fold IN ({', '.join(str(int(f)) for f in folds)})"
-        proj += [f"CASE WHEN {inside} THEN {z} END AS _z{m}"]
-    for m in range(len(models)):
-        z = f"_z{m}"
-        aggs += [f"count({z}) AS _n{m}", f"sum({LOSS_SQL.format(z=z)}) AS _l{m}"]
-        if with_gradient:
-            aggs += [f"sum(({WEIGHT_SQL.format(z=z)}) * {x}) AS _g{m}_{i}" for i, x in enumerate(xs, 1)]
-    # Each selectExpr sends its whole list of expressions in one client call; the pass is
-    # repeated every iteration, so per-expression calls would add up.
-    r = data.selectExpr("y", *xs, *proj).selectExpr(*aggs).first()
-    out = {}
-    for m, (key, _, _) in enumerate(models):
-        if not r[f"_n{m}"]:
-            continue
-        g = np.array([r[f"_g{m}_{i}"] for i in range(1, d + 1)], dtype=float) if with_gradient else None
-        out[int(key)] = (int(r[f"_n{m}"]), float(r[f"_l{m}"]), g)
-    return out
+def _weight_columns(weights: list[str | None]) -> tuple[str, ...]:
+    return tuple(sorted({name for name in weights if name}))
 
 
 def directional_losses(
@@ -194,9 +166,12 @@ def directional_losses(
     items: list[tuple[int, tuple[int, ...], np.ndarray, np.ndarray]],
     steps: list[float],
     d: int = N_FEATURES,
+    packed_rows: bool = False,
 ) -> dict[tuple[int, int], float]:
     """Unpenalised loss sums of ``beta - t * u`` for every step t of ``steps``, in one pass.
 
+    ``data`` is a training table, or with ``packed_rows`` its blocks without weights.
+
     ``items``: (key, training folds, beta, direction u).  Each row computes its two margins
     ``beta.x`` and ``u.x`` once; every candidate margin is then ``beta.x - t * u.x``, so
     trying many steps costs no extra dot products.
@@ -204,7 +179,7 @@ def directional_losses(
     """
     if not items:
         return {}
-    return matrix_directional_losses(spark, data, items, steps, d)
+    return matrix_directional_losses(spark, data if packed_rows else packed(data, d), items, steps, d)
 
 
 def _check_finite(key: int, loss: float, g: np.ndarray | None) -> None:
@@ -220,6 +195,7 @@ def backtrack(
     a: float = LINE_SEARCH_A,
     b: float = LINE_SEARCH_B,
     n_steps: int = LINE_SEARCH_STEPS,
+    packed_rows: bool = False,
 ) -> dict[int, tuple[float | None, float | None]]:
     """Backtracking line search for many models at once.
 
@@ -228,7 +204,7 @@ def backtrack(
     wins.  Returns key -> (t, F(beta - t g)), or (None, None) when no candidate passes.
     """
     steps = [b**j for j in range(n_steps)]
-    losses = directional_losses(spark, data, [(key, folds, beta, g) for key, folds, beta, _, _, g in items], steps, d)
+    losses = directional_losses(spark, data, [(key, folds, beta, g) for key, folds, beta, _, _, g in items], steps, d, packed_rows)
     out: dict[int, tuple[float | None, float | None]] = {}
     for key, _, beta, lam, f0, g in items:
         gg = float(g @ g)
@@ -246,6 +222,16 @@ def backtrack(
     return out
 
 
+@contextmanager
+def _cached_blocks(data: DataFrame, d: int, columns: tuple[str, ...]) -> Iterator[DataFrame]:
+    blocks = packed(data, d, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        blocks.count()
+        yield blocks
+    finally:
+        release(blocks)
+
+
 def fit_batch(
     spark: SparkSession,
     data: DataFrame,
@@ -285,14 +271,20 @@ def fit_batch(
     active = [s.key for s in specs if results[s.key].iterations < s.max_iter and not results[s.key].converged]
     t0 = time.perf_counter() - max([r.trace[-1][4] for r in results.values() if r.trace], default=0.0)
     passes = 0
+    columns = _weight_columns([s.weight for s in specs])
     # Each iteration is the same small aggregate over a materialised, evenly spread table;
     # adaptive re-planning has nothing to improve there but adds planning time to every pass.
-    with scoped_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCKS_PER_BATCH),
+        "spark.sql.shuffle.partitions": str(-(-len(specs) // MODELS_PER_SUM) or 1),
+    }
+    with _cached_blocks(data, d, columns) as blocks, scoped_conf(spark, settings):
         while active:
             passes += 1
             sums = loss_and_gradient(
-                spark, data, [(key, folds_of[key], results[key].beta) for key in active], d,
-                weights=[spec_of[key].weight for key in active],
+                spark, blocks, [(key, folds_of[key], results[key].beta) for key in active], d,
+                weights=[spec_of[key].weight for key in active], columns=columns,
             )
             finished: list[int] = []
             searches = []
@@ -324,7 +316,7 @@ def fit_batch(
                 elif k >= s.max_iter:
                     finished.append(key)
             if searches:
-                chosen = backtrack(spark, data, searches, d)
+                chosen = backtrack(spark, blocks, searches, d, packed_rows=True)
                 for key, _, beta, _, _, g in searches:
                     res, s = results[key], spec_of[key]
                     t, _ = chosen[key]
@@ -341,13 +333,13 @@ def fit_batch(
             active = [key for key in active if key not in done]
             if save and (not active or passes % SAVE_PASSES == 0):
                 save(list(results.values()))
-    if final_loss:
-        sums = loss_and_gradient(
-            spark, data, [(key, folds_of[key], r.beta) for key, r in results.items()], d, with_gradient=False,
-            weights=[spec_of[key].weight for key in results],
-        )
-        for key, r in results.items():
-            r.final_loss = sums[key][1] + r.lam * float(r.beta @ r.beta)
+        if final_loss:
+            sums = loss_and_gradient(
+                spark, blocks, [(key, folds_of[key], r.beta) for key, r in results.items()], d, with_gradient=False,
+                weights=[spec_of[key].weight for key in results], columns=columns,
+            )
+            for key, r in results.items():
+                r.final_loss = sums[key][1] + r.lam * float(r.beta @ r.beta)
     return [results[s.key] for s in specs]
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from raresignal.config import DEV_FOLDS
+from raresignal.operators.blocks import packed
 from raresignal.operators.descent import loss_and_gradient, training_table
 from raresignal.operators.newton import newton_fit
 from raresignal.plans import common, evaluation
@@ -159,3 +160,23 @@ def test_pr_auc_by_lambda_matches_numpy(spark, data_root, scale):
     key = lambda v: (got[v]["mean_pr_auc"] is not None, round(got[v]["mean_pr_auc"] or 0.0, 12), -v)
     assert sorted(got[v]["rank"] for v in lams) == [1, 2]
     assert got[max(lams, key=key)]["rank"] == 1
+
+
+def test_passes_read_blocks_of_many_rows(spark):
+    """Weighted and plain models of different folds in one pass, and how few rows it hands to Python."""
+    rng = np.random.default_rng(3)
+    x, y, fold, cost = rng.normal(size=(900, 2)), rng.choice([-1, 1], 900), rng.integers(0, 3, 900), rng.uniform(0, 5, 900)
+    rows = [(int(f), int(s), float(c), *map(float, r)) for f, s, c, r in zip(fold, y, cost, x, strict=True)]
+    data = spark.createDataFrame([*rows, (None, 1, 1.0, 9.0, 9.0)], "fold int, y int, cost double, x1 double, x2 double").coalesce(2)
+    blocks = packed(data, 2, ("cost",))
+    assert blocks.count() <= 6
+    models = [(1, (0, 1), np.array([0.5, -2.0])), (2, (2,), np.array([30.0, 800.0]))]
+    for weights in ([None, None], ["cost", None]):
+        found = loss_and_gradient(spark, blocks, models, 2, weights=weights, columns=("cost",))
+        for (key, folds, beta), weight in zip(models, weights, strict=True):
+            on = np.isin(fold, folds)
+            w, z = cost[on] if weight else 1.0, y[on] * (x[on] @ beta)
+            n, loss, g = found[key]
+            assert n == on.sum()
+            assert loss == pytest.approx((w * np.logaddexp(0, -z)).sum(), rel=1e-12)
+            np.testing.assert_allclose(g, -(w * y[on] * np.exp(-np.logaddexp(0, z))) @ x[on], rtol=1e-10)
