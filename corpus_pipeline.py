@@ -44,7 +44,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows that repeat a doc_id and its text count once. Rows without doc_id stay.
     """
-    groups = similar_groups(docs, width=COPY_WIDTH, percent=COPY_SIMILARITY)
+    groups = similar_groups(docs, width=COPY_WIDTH, percent=COPY_SIMILARITY, count_links=False)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     text = F.xxhash64("text").alias("text")
     repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id", text).count().where(F.col("count") > 1).select("doc_id").distinct()

@@ -12,6 +12,9 @@ first compared with the first and the last of its list, which joins copies into
 sets of one list that are then still in different components are compared with each other, once for
 all the lists they share, and only if their bitmaps (parities of hashed shingles, which bound the
 difference from below) allow it. What remains is compared shingle by shingle.
+
+Links are counted last, if asked for. Both sets of a link are in one component, so the sets of each
+component are compared with each other, in blocks whose shared shingles are one matrix product.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ WIDTH = 4
 SIMILARITY = 85  # percent
 SCAN_COST = 5  # of one inverted list, where listing one subset costs 1
 MAP_WORDS = 32  # 64-bit words of a bitmap
+BLOCK_SHINGLES = 400_000  # of the sets that are compared with each other at once: 3 MB
 FILTER_SLOTS = 1 << 22
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -122,20 +126,19 @@ def _describe(width: int, scheme: Scheme):
     return describe
 
 
-def similar_groups(docs: DataFrame, *, width: int = WIDTH, percent: int = SIMILARITY) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id, n_links.
+def similar_groups(docs: DataFrame, *, width: int = WIDTH, percent: int = SIMILARITY, count_links: bool = True) -> DataFrame:
+    """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id and, with `count_links`, n_links.
 
     A text's set holds its runs of `width` words; a shorter text is one run. component_id is the
-    smallest doc_id reachable over links, itself included; n_links counts the other texts with which
-    its text was found to be linked. Texts that a component already joins are not compared further,
-    so it need not count every link. NULL and empty texts have no shingles and no links, nor do rows
+    smallest doc_id reachable over links, itself included; n_links counts all other texts, each
+    with its copies once, that are linked with its text. NULL and empty texts have no shingles and no links, nor do rows
     without doc_id, whose component is NULL. Rows of one doc_id are one document.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return materialize(_groups(docs, width, Scheme(percent), scratch), cache=False)
+        return materialize(_groups(docs, width, Scheme(percent), scratch, count_links), cache=False)
 
 
-def _groups(docs: DataFrame, width: int, scheme: Scheme, scratch: Scratch) -> DataFrame:
+def _groups(docs: DataFrame, width: int, scheme: Scheme, scratch: Scratch, count_links: bool) -> DataFrame:
     plain = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = dict(plain.dtypes)["doc_id"]
     maps = ", ".join(f"m{k} long" for k in range(MAP_WORDS))
@@ -168,12 +171,64 @@ def _groups(docs: DataFrame, width: int, scheme: Scheme, scratch: Scratch) -> Da
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
     once = F.array_min(F.array_intersect("x.lists", "y.lists")) == F.col("x.key")
     more = x.join(y, apart & _may_be_similar("x", "y", scheme) & once).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = links.unionAll(_linked(plain, more, width, scheme, scratch)).distinct()
+    links = _linked(plain, more, width, scheme, scratch)
+
+    joined = group.where("node > component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    group = components(links.unionAll(joined), scratch)
+    found = rows.join(group.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
+    columns = ["doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")]
+    if not count_links:
+        return found.select(columns)
+    sizes = rows.where("doc_id = node").groupBy("node").agg(F.max("n").alias("n"))
+    count = _link_counts(plain, group.join(sizes, "node"), width, scheme, scratch).withColumnRenamed("node", "a")
+    return found.join(count, F.col("node") == F.col("a"), "left").select(*columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _link_counts(docs: DataFrame, members: DataFrame, width: int, scheme: Scheme, scratch: Scratch) -> DataFrame:
+    """node and n_links, the number of other sets of its component that it is linked with.
 
-    group = components(links.unionAll(same), scratch).withColumnRenamed("node", "member")
-    count = links.select("a").unionAll(links.select("b")).groupBy("a").agg(F.count(F.lit(1)).alias("n_links"))
-    found = rows.join(group, F.col("node") == F.col("member"), "left").join(count, F.col("node") == F.col("a"), "left")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    `members` holds different sets: node, component, n. Large components are dealt into blocks, and
+    each pair of blocks is compared by itself.
+    """
+    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    several = members.groupBy("component").agg(blocks, F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
+    placed = scratch.store(members.join(several, "component").select("node", "component", "blocks", F.expr("CAST(pmod(xxhash64(node), blocks) AS INT)").alias("part")))
+    sets = _sets_of(docs, placed.select("node"), width).distinct().join(placed, "node")
+    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = sets.select("node", "found", "component", "part", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+
+    def count(table: pa.Table) -> pa.Table:
+        part, low, high = table["part"].to_numpy(), table["x"][0].as_py(), table["y"][0].as_py()
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["found"]]
+        x, y = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        linked = _links_between([sets[i] for i in x], [sets[i] for i in y], scheme.percent)
+        if low == high:
+            np.fill_diagonal(linked, False)
+            at, n = x, linked.sum(1)
+        else:
+            at, n = np.concatenate([x, y]), np.concatenate([linked.sum(1), linked.sum(0)])
+        return pa.table({"node": table["node"].combine_chunks().take(pa.array(at)), "n": pa.array(n.astype(np.int64))})
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return pairs.groupBy("component", "x", "y").applyInArrow(count, f"node {kind}, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def _links_between(x: list[np.ndarray], y: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of x are similar to which of y."""
+    sizes = np.array([len(s) for s in x + y])
+    _, shingle, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *x, *y]), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(times > 1)
+    column = np.full(len(times), -1)
+    column[shared] = np.arange(len(shared))
+    column, owner = column[shingle], np.repeat(np.arange(len(sizes)), sizes)
+    both = np.zeros((len(x), len(y)), np.float32)  # exact below 2**24 shingles
+    order = np.argsort(column, kind="stable")
+    for at in range(0, len(shared), 4096):
+        some = order[slice(*np.searchsorted(column[order], [at, at + 4096]))]
+        holds = np.zeros((len(sizes), min(4096, len(shared) - at)), np.float32)
+        holds[owner[some], column[some] - at] = 1
+        both += holds[: len(x)] @ holds[len(x) :].T
+    return both.astype(np.int64) * (100 + percent) >= percent * (sizes[: len(x), None] + sizes[None, len(x) :])
 
 
 def _open(members: DataFrame, group: DataFrame) -> DataFrame:
@@ -211,12 +266,11 @@ def _possible(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     return both.where(_may_be_similar("x", "y", scheme)).select("a", "b").distinct()
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, width: int, scheme: Scheme, scratch: Scratch) -> DataFrame:
-    """Those of the pairs (a, b) whose texts are similar, compared shingle by shingle."""
-    pairs = scratch.store(pairs)
+def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """node and found, the hashed shingles, of documents with a doc_id in `nodes` and of a few others."""
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS)).cast("int").alias("slot")
-    used = np.zeros(FILTER_SLOTS, bool)  # spares most texts without a pair the way to the join
-    used[pairs.select(slot("a")).unionAll(pairs.select(slot("b"))).distinct().toArrow()["slot"].to_numpy()] = True
+    used = np.zeros(FILTER_SLOTS, bool)  # spares most other texts the way to the join
+    used[nodes.select(slot("node")).distinct().toArrow()["slot"].to_numpy()] = True
     sent = docs.sparkSession.sparkContext.broadcast(used)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,6 +280,13 @@ def _linked(docs: DataFrame, pairs: DataFrame, width: int, scheme: Scheme, scrat
                 values = [x.tobytes() for x in _sets(part["text"], width)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(values, pa.binary())], ["node", "found"])
 
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", slot("doc_id")).mapInArrow(gather, f"node {kind}, found binary")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, width: int, scheme: Scheme, scratch: Scratch) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are similar, compared shingle by shingle."""
+    pairs = scratch.store(pairs)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -236,8 +297,8 @@ def _linked(docs: DataFrame, pairs: DataFrame, width: int, scheme: Scheme, scrat
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = dict(docs.dtypes)["doc_id"]
-    found = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", slot("doc_id")).mapInArrow(gather, f"node {kind}, found binary")
-    found = scratch.store(found.distinct())
+    nodes = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b"))
+    found = scratch.store(_sets_of(docs, nodes, width).distinct())
     both = pairs.join(found.select(F.col("node").alias("a"), F.col("found").alias("x")), "a").join(found.select(F.col("node").alias("b"), F.col("found").alias("y")), "b")
     links = scratch.store(both.select("a", "b", "x", "y").mapInArrow(compare, f"a {kind}, b {kind}").distinct())
     scratch.drop(pairs, found)

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from raresignal.llm import similar
 from raresignal.llm.similar import similar_groups
 
 
@@ -57,5 +58,20 @@ def test_groups_are_those_of_all_pairs(spark, odd_docs, data_root, width, percen
     assert {(r.doc_id, r.n_shingles) for r in got} == {(i, len(shingles(t, width))) for i, t in rows}
 
 
+def test_every_link_is_counted(spark, monkeypatch):
+    """Also links inside a component and those of exact copies, and between blocks of a large component."""
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", 300)
+    words = [f"w{i}" for i in range(100)]
+    near = [(i, " ".join([*words[: 5 * i], f"e{i}", *words[5 * i :]])) for i in range(1, 20)]
+    far = [(i, " ".join(words[i - 30 : 70 + i - 30])) for i in range(30, 50)]
+    rows = [*near, *far, *edited_copies(), (90, near[3][1]), (91, near[3][1]), (92, None), (93, "")]
+    sets = {i: shingles(t) for i, t in rows}
+    texts = set(sets.values()) - {frozenset()}
+    want = {i: sum(s != t and 100 * len(s & t) >= 85 * len(s | t) for t in texts) if s else 0 for i, s in sets.items()}
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in got} == want
+    assert want[90] == want[4] >= 18
+
+
 def test_no_documents(no_docs):
     assert similar_groups(no_docs).count() == 0
