@@ -38,6 +38,7 @@ WIDTH = 4
 SIMILARITY = 85  # percent
 SCAN_COST = 5  # of one inverted list, where listing one subset costs 1
 MAP_WORDS = 32  # 64-bit words of a bitmap
+SHORT_WORDS = 8  # of its short form, which tells most sets of up to a thousand shingles apart
 BLOCK_SHINGLES = 400_000  # of the sets that are compared with each other at once: 3 MB
 FILTER_SLOTS = 1 << 22
 
@@ -161,7 +162,7 @@ def _groups(docs: DataFrame, width: int, scheme: Scheme, scratch: Scratch, count
     texts = scratch.store(keyed.drop("keys").distinct())
     scratch.drop(keyed)
     tested = ends.select(F.col("lo").alias("a"), F.col("hi").alias("b")).unionAll(between.select("lo", "node")).unionAll(between.select("node", "hi"))
-    links = _linked(plain, _possible(tested.distinct(), texts, scheme), width, scheme, scratch)
+    links = _linked(plain, _possible(tested.distinct(), texts, scheme, scratch), width, scheme, scratch)
 
     group = components(links.unionAll(same), scratch)
     rest = scratch.store(_open(between, group))
@@ -252,18 +253,22 @@ def _members_of(lists: Bitmap, docs: DataFrame):
     return run
 
 
-def _may_be_similar(a: str, b: str, scheme: Scheme) -> Column:
+def _may_be_similar(a: str, b: str, scheme: Scheme, words: int = MAP_WORDS) -> Column:
     """Whether sizes and bitmaps of two sets leave room for a link."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.m{k}").bitwiseXOR(F.col(f"{b}.m{k}"))) for k in range(MAP_WORDS)))
+    differ = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.m{k}").bitwiseXOR(F.col(f"{b}.m{k}"))) for k in range(words)))
     sizes = F.least(n, m) * 100 >= F.greatest(n, m) * scheme.percent
     return sizes & (differ * (100 + scheme.percent) <= (n + m) * (100 - scheme.percent))
 
 
-def _possible(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
-    x, y = texts.alias("x"), texts.alias("y")
-    both = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-    return both.where(_may_be_similar("x", "y", scheme)).select("a", "b").distinct()
+def _possible(pairs: DataFrame, texts: DataFrame, scheme: Scheme, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) that bitmaps leave room for: most drop out by short ones, before whole ones are sent."""
+    folded = [reduce(Column.bitwiseXOR, (F.col(f"m{k}") for k in range(i, MAP_WORDS, SHORT_WORDS))).alias(f"m{i}") for i in range(SHORT_WORDS)]
+    for maps, words in ((texts.select("node", "n", *folded), SHORT_WORDS), (texts, MAP_WORDS)):
+        x, y = maps.alias("x"), maps.alias("y")
+        both = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+        pairs = scratch.store(both.where(_may_be_similar("x", "y", scheme, words)).select("a", "b").distinct())
+    return pairs
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
