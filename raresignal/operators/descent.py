@@ -39,7 +39,6 @@ from raresignal.config import (
     LINE_SEARCH_A,
     LINE_SEARCH_B,
     LINE_SEARCH_STEPS,
-    MAX_BROADCAST_MODELS,
     N_FEATURES,
 )
 from raresignal.functions.logistic import feature_cols
