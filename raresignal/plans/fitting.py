@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from raresignal.config import DEFAULT_EPS, DEFAULT_MAX_ITER, DEFAULT_POWER, N_FEATURES
 from raresignal.operators.auc import exact_auc
 from raresignal.operators.descent import FitResult, FitSpec, fit_batch, fold_stats
+from raresignal.operators.ranks import areas_by_ranks, positives
 from raresignal.operators.scoring import score_on_folds
 
 
@@ -123,13 +124,18 @@ def evaluate_on_folds(
     Returns model_id, n_pos, n_neg, auc, pr_auc for every model in ``eval_folds`` (counts 0
     and NULL areas when its folds have no rows).
     """
-    entries = [(k, f, betas[k]) for k, folds in eval_folds.items() for f in folds]
-    scored = score_on_folds(rows, entries, d, keep=("y",))
-    areas = exact_auc(scored, ["model_id"], margin="margin", label="y")
+    few = positives(rows, eval_folds, d)
+    if few is None:
+        entries = [(k, f, betas[k]) for k, folds in eval_folds.items() for f in folds]
+        areas = exact_auc(score_on_folds(rows, entries, d, keep=("y",)), ["model_id"], margin="margin", label="y")
+    else:
+        areas = areas_by_ranks(spark, rows, betas, eval_folds, few, d)
     # One row per model: small enough to bring back, so the result outlives the cached input.
     got = {int(r["model_id"]): r for r in areas.collect()}
     out = []
-    for k in eval_folds:
+    for k, folds in eval_folds.items():
         r = got.get(int(k))
-        out.append((int(k), r["n_pos"], r["n_neg"], r["auc"], r["pr_auc"]) if r else (int(k), 0, 0, None, None))
+        # Without negatives there is nothing to count positives against.
+        alone = sum(few[f].shape[1] for f in set(folds) if f in few) if few else 0
+        out.append((int(k), r["n_pos"], r["n_neg"], r["auc"], r["pr_auc"]) if r else (int(k), alone, 0, None, None))
     return spark.createDataFrame(out, "model_id long, n_pos bigint, n_neg bigint, auc double, pr_auc double")

@@ -176,3 +176,28 @@ def test_fold_line_verdicts(spark):
         assert got[i]["status"] == status, i
         assert got[i]["reason"] == reason, i
     assert got[1]["fold"] == 3 and got[2]["label"] == 1.0 and got[10]["label"] == -0.25
+
+
+@pytest.mark.parametrize("few_positives", [True, False])
+def test_areas_of_many_models_equal_brute_force(spark, monkeypatch, few_positives):
+    """Areas over one or several folds, with ties, and folds without a class, whether or not positives are few."""
+    from raresignal.operators import ranks
+    from raresignal.plans.fitting import evaluate_on_folds
+
+    if not few_positives:
+        monkeypatch.setattr(ranks, "MOST_POSITIVES", 10)
+    rng = np.random.default_rng(5)
+    x, fold, y = rng.integers(-3, 4, (600, 2)).astype(float), rng.integers(0, 5, 600), np.where(rng.random(600) < 0.1, 1, -1)
+    y[fold == 3], y[fold == 4] = -1, 1
+    data = spark.createDataFrame([(int(f), int(s), *map(float, r)) for f, s, r in zip(fold, y, x)], "fold int, y int, x1 double, x2 double")
+    on = {1: [0], 2: [1, 2], 3: [3], 4: [4], 5: [9], 6: [0, 3, 4]}
+    betas = {k: np.array([1.0, 0.5 * k]) for k in on} | {2: np.zeros(2)}
+    assert (ranks.positives(data, on, 2) is not None) == few_positives
+    found = {r["model_id"]: r for r in evaluate_on_folds(spark, data, betas, on, 2).collect()}
+    assert set(found) == set(on)
+    for k, folds in on.items():
+        some = np.isin(fold, folds)
+        z, label = x[some] @ betas[k], y[some]
+        assert (found[k]["n_pos"], found[k]["n_neg"]) == ((label == 1).sum(), (label != 1).sum())
+        for name, expected in (("auc", brute.roc_auc(z, label)), ("pr_auc", brute.pr_auc(z, label))):
+            assert found[k][name] == (None if expected is None else pytest.approx(expected, rel=1e-12))
