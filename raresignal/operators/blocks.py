@@ -13,7 +13,8 @@ bytes.  A fit packs its table once and reads the blocks in every pass.
 
 The coefficient matrices reach the executors as Spark broadcast variables, bounded by
 ``MAX_BROADCAST_MODELS`` models, and rows are processed in chunks whose work arrays stay
-small enough for a processor's cache.
+small enough for a processor's cache.  Each task uses the same work arrays for all its chunks:
+asking the system for new ones takes several times as long as the sums themselves.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +29,14 @@ from pyspark.sql import functions as F
 from raresignal.config import MAX_BROADCAST_MODELS
 from raresignal.functions.logistic import feature_cols
 
-# Upper bound on rows x models held in one work array of a task (8 MB of doubles).
-CELLS_PER_CHUNK = 1 << 20
-
-# The same for passes over blocks, whose work arrays are read several times in a row (256 kB).
+# Upper bound on rows x models held in one work array of a task, which is read several times in a row (256 kB).
 CELLS_IN_CACHE = 1 << 15
 
-# Rows whose factors 1 + e, each at most 2, can be multiplied without overflow.
-MOST_FACTORS = 1000
+# Rows whose probabilities are multiplied before one logarithm is taken.
+MOST_FACTORS = 500
+
+# A product below this has lost digits.
+SMALLEST_PRODUCT = 1e-300
 
 
 def packed(data: DataFrame, d: int, weights: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -60,17 +60,20 @@ def packed(data: DataFrame, d: int, weights: list[str] | tuple[str, ...] = ()) -
     return data.select("fold", "y", *xs, *weights).mapInArrow(pack, "fold int, _rows binary")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], mask: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Models that train on a block's fold, and the block's rows a few at a time."""
+def _rows_at_once(n_models: int) -> int:
+    return min(MOST_FACTORS, max(64, CELLS_IN_CACHE // n_models))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], mask: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Fold of a block and its rows a few at a time, for blocks that train any model."""
     for batch in batches:
         for fold, block in zip(batch["fold"].to_pylist(), batch["_rows"], strict=True):
-            models = np.flatnonzero(mask[fold]) if fold < len(mask) else np.zeros(0, np.int64)
-            if not len(models):
+            if fold >= len(mask) or not mask[fold].any():
                 continue
             rows = np.frombuffer(block.as_buffer(), np.float64).reshape(-1, width)
-            step = min(MOST_FACTORS, max(64, CELLS_IN_CACHE // len(models)))
+            step = _rows_at_once(int(mask[fold].sum()))
             for at in range(0, len(rows), step):
-                yield models, rows[at : at + step]
+                yield fold, rows[at : at + step]
 
 
 def _membership(folds_per_model: list[tuple[int, ...]]) -> np.ndarray:
@@ -84,33 +87,43 @@ def _membership(folds_per_model: list[tuple[int, ...]]) -> np.ndarray:
     return mask
 
 
-def _chunks(it, xs: list[str], n_models: int):
-    """(X, y, fold, rows) from Arrow batches, split so rows x models stays bounded."""
-    step = max(1, CELLS_PER_CHUNK // max(n_models, 1))
-    for pdf in it:
-        X = pdf[xs].to_numpy(dtype=np.float64)
-        y = pdf["y"].to_numpy(dtype=np.float64)
-        fold = pdf["fold"].fillna(-1).to_numpy(dtype=np.int64)
-        for lo in range(0, len(pdf), step):
-            yield X[lo : lo + step], y[lo : lo + step], fold[lo : lo + step], pdf.iloc[lo : lo + step]
+def _logistic_loss(yz: np.ndarray) -> np.ndarray:
+    """ln(1 + e^(-yz)) without overflow."""
+    return np.maximum(-yz, 0.0) + np.log1p(np.exp(-np.abs(yz)))
 
 
-def _row_weights(fold: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """0/1 (row, model) weights: 1 where the model trains on the row's fold."""
-    inside = (fold >= 0) & (fold < mask.shape[0])
-    w = np.zeros((len(fold), mask.shape[1]), dtype=np.float64)
-    w[inside] = mask[fold[inside]]
-    return w
+class _Margins:
+    """Work arrays for the margins of some rows under the models of one fold, and what follows from them."""
 
+    def __init__(self, n_models: int):
+        self._arrays = np.empty((3, _rows_at_once(n_models), n_models))
 
-def _logistic_loss(yz: np.ndarray) -> np.ndarray:
-    """ln(1 + e^(-yz)) without overflow."""
-    return np.maximum(-yz, 0.0) + np.log1p(np.exp(-np.abs(yz)))
+    def of(self, yx: np.ndarray, coefs: np.ndarray) -> np.ndarray:
+        """y z of every row and model; ``coefs`` has one column per model."""
+        return np.matmul(yx, coefs, out=self._arrays[0, : len(yx)])
+
+    def less(self, z0: np.ndarray, t: float, zu: np.ndarray) -> np.ndarray:
+        """z0 - t zu"""
+        yz = np.multiply(zu, -t, out=self._arrays[0, : len(zu)])
+        yz += z0
+        return yz
+
+    def chances(self, yz: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """1 / (1 + e^(yz)), the weight of a row in the gradient, and 1 less that."""
+        right, wrong = self._arrays[1:, : len(yz)]
+        np.exp(yz, out=right)
+        np.add(right, 1.0, out=wrong)
+        np.reciprocal(wrong, out=wrong)
+        right *= wrong
+        return wrong, right
 
 
-def _summed_loss(yz: np.ndarray, e: np.ndarray) -> np.ndarray:
-    """Column sums of ln(1 + e^(-yz)) over at most MOST_FACTORS rows, given e = e^(-|yz|): one logarithm a column."""
-    return np.log(np.multiply.reduce(1.0 + e, axis=0)) - np.minimum(yz, 0.0).sum(axis=0)
+def _summed_loss(yz: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Column sums of ln(1 + e^(-yz)) over at most MOST_FACTORS rows, given right = 1 / (1 + e^(-yz)): one logarithm a column."""
+    product = np.multiply.reduce(right, axis=0)
+    if (product > SMALLEST_PRODUCT).all():
+        return -np.log(product)
+    return _logistic_loss(yz).sum(axis=0)
 
 
 def _broadcast_models(spark: SparkSession, n_models: int, *arrays: np.ndarray):
@@ -150,21 +163,27 @@ def matrix_loss_and_gradient(
         n = np.zeros(len(keys), dtype=np.int64)
         loss = np.zeros(len(keys))
         g = np.zeros((len(keys), d))
-        with np.errstate(over="ignore"):
-            for on, rows in _blocks(batches, mask, d + len(columns)):
+        folds = {}
+        with np.errstate(over="ignore", invalid="ignore"):
+            for fold, rows in _blocks(batches, mask, d + len(columns)):
+                if fold not in folds:
+                    on = np.flatnonzero(mask[fold])
+                    folds[fold] = on, np.ascontiguousarray(B[on].T), weight_at[on], _Margins(len(on)), np.zeros((len(on), d))
+                on, coefs, by, margins, slopes = folds[fold]
                 yx = rows[:, :d]
-                yz = yx @ B[on].T
-                e = np.exp(-np.abs(yz))
+                yz = margins.of(yx, coefs)
+                wrong, right = margins.chances(yz)
                 n[on] += len(rows)
-                by = weight_at[on]
                 if (by >= 0).any():
                     w = np.where(by >= 0, rows[:, d + np.maximum(by, 0)], 1.0)
                     loss[on] += (_logistic_loss(yz) * w).sum(axis=0)
+                    wrong *= w
                 else:
-                    w = 1.0
-                    loss[on] += _summed_loss(yz, e)
+                    loss[on] += _summed_loss(yz, right)
                 if with_gradient:
-                    g[on] -= (np.where(yz > 0, e, 1.0) / (1.0 + e) * w).T @ yx
+                    slopes -= wrong.T @ yx
+        for on, *_, slopes in folds.values():
+            g[on] += slopes
         sums = [pa.array(keys), pa.array(n), pa.array(loss), *(pa.array(g[:, i]) for i in range(len(grads)))]
         yield pa.RecordBatch.from_arrays(sums, ["_mid", "_n", "_loss", *grads])
 
@@ -183,40 +202,57 @@ def matrix_loss_and_gradient(
 
 
 def matrix_loss_gradient_hessian(
-    spark: SparkSession, data: DataFrame, models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int
+    spark: SparkSession, blocks: DataFrame, models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int
 ) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Unpenalised loss, gradient and Hessian sums of every model over its training folds.
 
-    ``models``: (key, training folds, beta).  Each task emits, per model, the d rows of its
-    Hessian, its gradient and its loss as d + 2 rows of d values.
+    ``models``: (key, training folds, beta); ``blocks`` come from :func:`packed`, without weights.
+    The products of a row's inputs serve all models, whose Hessians are then one matrix product.
+    Each task emits, per model, the d rows of its Hessian, its gradient and its loss as d + 2 rows of d values.
     """
-    xs = feature_cols(d)
     keys = np.array([int(m[0]) for m in models], dtype=np.int64)
     bc = _broadcast_models(
         spark, len(models), np.stack([np.asarray(m[2], dtype=np.float64) for m in models]), _membership([m[1] for m in models])
     )
+    first, second = np.triu_indices(d)
+    width = 1 + d + len(first)
+    xs = feature_cols(d)
 
-    def partial_sums(it):
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         B, mask = bc.value
         sums = np.zeros((len(keys), d + 2, d))
-        with np.errstate(over="ignore"):
-            for X, y, fold, _ in _chunks(it, xs, len(keys)):
-                w = _row_weights(fold, mask)
-                z = X @ B.T
-                yz = y[:, None] * z
-                curvature = w / ((1.0 + np.exp(z)) * (1.0 + np.exp(-z)))
-                for j in range(len(keys)):
-                    sums[j, :d] += X.T @ (curvature[:, j, None] * X)
-                sums[:, d] += ((-y[:, None] / (1.0 + np.exp(yz))) * w).T @ X
-                sums[:, d + 1, 0] += (_logistic_loss(yz) * w).sum(axis=0)
-        out = pd.DataFrame(sums.reshape(-1, d), columns=xs)
-        out.insert(0, "_row", np.tile(np.arange(d + 2), len(keys)))
-        out.insert(0, "_mid", np.repeat(keys, d + 2))
-        yield out
+        folds = {}
+        products = np.empty((len(first), MOST_FACTORS))
+        with np.errstate(over="ignore", invalid="ignore"):
+            for fold, yx in _blocks(batches, mask, d):
+                if fold not in folds:
+                    on = np.flatnonzero(mask[fold])
+                    folds[fold] = on, np.ascontiguousarray(B[on].T), _Margins(len(on)), np.zeros((len(on), width))
+                _, coefs, margins, part = folds[fold]
+                yz = margins.of(yx, coefs)
+                wrong, right = margins.chances(yz)
+                part[:, 0] += _summed_loss(yz, right)
+                part[:, 1 : d + 1] -= wrong.T @ yx
+                # An overflow of e^(yz) leaves no number here; the curvature is 0 there.
+                np.nan_to_num(right, copy=False, nan=1.0)
+                right *= wrong
+                columns, pairs, at = np.ascontiguousarray(yx.T), products[:, : len(yx)], 0
+                for i in range(d):
+                    np.multiply(columns[i], columns[i:], out=pairs[at : at + d - i])
+                    at += d - i
+                part[:, d + 1 :] += (pairs @ right).T
+        for on, *_, part in folds.values():
+            sums[on, d + 1, 0] += part[:, 0]
+            sums[on, d] += part[:, 1 : d + 1]
+            upper = np.zeros((len(on), d, d))
+            upper[:, first, second] = upper[:, second, first] = part[:, d + 1 :]
+            sums[on, :d] += upper
+        keyed = [pa.array(np.repeat(keys, d + 2)), pa.array(np.tile(np.arange(d + 2), len(keys)))]
+        yield pa.RecordBatch.from_arrays([*keyed, *(pa.array(c) for c in sums.reshape(-1, d).T)], ["_mid", "_row", *xs])
 
     schema = "_mid bigint, _row bigint" + "".join(f", {x} double" for x in xs)
     try:
-        partials = data.select("fold", "y", *xs).mapInPandas(partial_sums, schema)
+        partials = blocks.mapInArrow(partial_sums, schema)
         rows = partials.groupBy("_mid", "_row").agg(*[F.sum(x).alias(x) for x in xs]).collect()
     finally:
         bc.unpersist()
@@ -256,14 +292,19 @@ def matrix_directional_losses(
         B, U, mask = bc.value
         n = np.zeros(len(keys), dtype=np.int64)
         loss = np.zeros((len(ts), len(keys)))
-        with np.errstate(over="ignore"):
-            for on, rows in _blocks(batches, mask, d + n_weights):
+        folds = {}
+        with np.errstate(over="ignore", invalid="ignore"):
+            for fold, rows in _blocks(batches, mask, d + n_weights):
+                if fold not in folds:
+                    on = np.flatnonzero(mask[fold])
+                    folds[fold] = on, np.ascontiguousarray(B[on].T), np.ascontiguousarray(U[on].T), _Margins(len(on))
+                on, coefs, towards, margins = folds[fold]
                 yx = rows[:, :d]
-                z0, zu = yx @ B[on].T, yx @ U[on].T
+                z0, zu = yx @ coefs, yx @ towards
                 n[on] += len(rows)
                 for j, t in enumerate(ts):
-                    yz = z0 - t * zu
-                    loss[j, on] += _summed_loss(yz, np.exp(-np.abs(yz)))
+                    yz = margins.less(z0, t, zu)
+                    loss[j, on] += _summed_loss(yz, margins.chances(yz)[1])
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), *(pa.array(x) for x in loss)], ["_mid", "_n", *cols])
 
     schema = "_mid bigint, _n bigint" + "".join(f", {c} double" for c in cols)

@@ -222,7 +222,8 @@ def backtrack(
 
 
 @contextmanager
-def _cached_blocks(data: DataFrame, d: int, columns: tuple[str, ...]) -> Iterator[DataFrame]:
+def cached_blocks(data: DataFrame, d: int, columns: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+    """``data`` packed once for all passes of a fit, and freed at the end."""
     blocks = packed(data, d, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         blocks.count()
@@ -231,6 +232,19 @@ def _cached_blocks(data: DataFrame, d: int, columns: tuple[str, ...]) -> Iterato
         release(blocks)
 
 
+def pass_settings(n_models: int) -> dict[str, str]:
+    """Session settings for the passes of a fit over cached blocks.
+
+    Each pass is the same small aggregate over a materialised, evenly spread table; adaptive
+    re-planning has nothing to improve there but adds planning time to every pass.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCKS_PER_BATCH),
+        "spark.sql.shuffle.partitions": str(-(-n_models // MODELS_PER_SUM) or 1),
+    }
+
+
 def fit_batch(
     spark: SparkSession,
     data: DataFrame,
@@ -271,14 +285,7 @@ def fit_batch(
     t0 = time.perf_counter() - max([r.trace[-1][4] for r in results.values() if r.trace], default=0.0)
     passes = 0
     columns = _weight_columns([s.weight for s in specs])
-    # Each iteration is the same small aggregate over a materialised, evenly spread table;
-    # adaptive re-planning has nothing to improve there but adds planning time to every pass.
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCKS_PER_BATCH),
-        "spark.sql.shuffle.partitions": str(-(-len(specs) // MODELS_PER_SUM) or 1),
-    }
-    with _cached_blocks(data, d, columns) as blocks, scoped_conf(spark, settings):
+    with cached_blocks(data, d, columns) as blocks, scoped_conf(spark, pass_settings(len(specs))):
         while active:
             passes += 1
             sums = loss_and_gradient(

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from raresignal.config import N_FEATURES
 from raresignal.functions.logistic import feature_cols
 from raresignal.operators.blocks import matrix_loss_gradient_hessian
-from raresignal.operators.descent import directional_losses, fold_stats
+from raresignal.operators.descent import cached_blocks, directional_losses, fold_stats, pass_settings
+from raresignal.session import scoped_conf
 
 # Step lengths tried along the Newton direction, all in one pass: 1, 1/2, ..., 2^-19.
 DAMPING_STEPS = 20
@@ -60,49 +61,50 @@ def newton_fit(
     result: dict[int, tuple[np.ndarray, float, float, int]] = {}
     active = [key for key, _, _ in specs]
     it = 0
-    while active and it <= max_iter:
-        sums = matrix_loss_gradient_hessian(spark, data, [(k, folds_of[k], state[k]) for k in active], d)
-        directions = {}
-        values = {}
-        for k in active:
-            loss, g, h = sums[k]
-            b, lam = state[k], lam_of[k]
-            f0 = loss + float(b @ (lam * b))
-            g = g + 2.0 * lam * b
-            h = h + 2.0 * lam * np.eye(d)
-            if not (math.isfinite(f0) and np.all(np.isfinite(g))):
-                raise FloatingPointError(f"model {k}: non-finite loss or gradient")
-            gn = float(np.sqrt(g @ g))
-            if gn > tol[k] and it == max_iter:
-                raise FloatingPointError(f"model {k}: gradient norm {gn:.3g} after {max_iter} Newton steps; not at the minimum")
-            if gn <= tol[k]:
-                result[k] = (b.copy(), f0, gn, it)
-                continue
-            try:
-                step = np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(h, g, rcond=None)[0]
-            directions[k] = step
-            values[k] = (f0, float(g @ step))
-        if not directions:
-            break
-        steps = [0.5**j for j in range(DAMPING_STEPS)]
-        losses = directional_losses(
-            spark, data, [(k, folds_of[k], state[k], directions[k]) for k in directions], steps, d
-        )
-        for k, step in directions.items():
-            f0, slope = values[k]
-            chosen = None
-            for j in range(DAMPING_STEPS):
-                t = 0.5**j
-                nb = state[k] - t * step
-                val = losses[(k, j)] + float(nb @ (lam_of[k] * nb))
-                if val <= f0 - 1e-4 * t * slope:
-                    chosen = nb
-                    break
-            # No damped step passes only when the decrease is below rounding noise, i.e.
-            # next to the optimum, where the full Newton step is the right one.
-            state[k] = chosen if chosen is not None else state[k] - step
-        active = list(directions)
-        it += 1
+    with cached_blocks(data, d) as blocks, scoped_conf(spark, pass_settings(len(specs))):
+        while active and it <= max_iter:
+            sums = matrix_loss_gradient_hessian(spark, blocks, [(k, folds_of[k], state[k]) for k in active], d)
+            directions = {}
+            values = {}
+            for k in active:
+                loss, g, h = sums[k]
+                b, lam = state[k], lam_of[k]
+                f0 = loss + float(b @ (lam * b))
+                g = g + 2.0 * lam * b
+                h = h + 2.0 * lam * np.eye(d)
+                if not (math.isfinite(f0) and np.all(np.isfinite(g))):
+                    raise FloatingPointError(f"model {k}: non-finite loss or gradient")
+                gn = float(np.sqrt(g @ g))
+                if gn > tol[k] and it == max_iter:
+                    raise FloatingPointError(f"model {k}: gradient norm {gn:.3g} after {max_iter} Newton steps; not at the minimum")
+                if gn <= tol[k]:
+                    result[k] = (b.copy(), f0, gn, it)
+                    continue
+                try:
+                    step = np.linalg.solve(h, g)
+                except np.linalg.LinAlgError:
+                    step = np.linalg.lstsq(h, g, rcond=None)[0]
+                directions[k] = step
+                values[k] = (f0, float(g @ step))
+            if not directions:
+                break
+            steps = [0.5**j for j in range(DAMPING_STEPS)]
+            losses = directional_losses(
+                spark, blocks, [(k, folds_of[k], state[k], directions[k]) for k in directions], steps, d, packed_rows=True
+            )
+            for k, step in directions.items():
+                f0, slope = values[k]
+                chosen = None
+                for j in range(DAMPING_STEPS):
+                    t = 0.5**j
+                    nb = state[k] - t * step
+                    val = losses[(k, j)] + float(nb @ (lam_of[k] * nb))
+                    if val <= f0 - 1e-4 * t * slope:
+                        chosen = nb
+                        break
+                # No damped step passes only when the decrease is below rounding noise, i.e.
+                # next to the optimum, where the full Newton step is the right one.
+                state[k] = chosen if chosen is not None else state[k] - step
+            active = list(directions)
+            it += 1
     return result

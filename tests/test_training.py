@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from raresignal.config import DEV_FOLDS
-from raresignal.operators.blocks import packed
+from raresignal.operators.blocks import matrix_loss_gradient_hessian, packed
 from raresignal.operators.descent import loss_and_gradient, training_table
 from raresignal.operators.newton import newton_fit
 from raresignal.plans import common, evaluation
@@ -180,3 +180,20 @@ def test_passes_read_blocks_of_many_rows(spark):
             assert n == on.sum()
             assert loss == pytest.approx((w * np.logaddexp(0, -z)).sum(), rel=1e-12)
             np.testing.assert_allclose(g, -(w * y[on] * np.exp(-np.logaddexp(0, z))) @ x[on], rtol=1e-10)
+
+
+def test_hessians_come_from_packed_blocks(spark):
+    """Sums of models on different folds, one with margins whose exponential overflows."""
+    rng = np.random.default_rng(4)
+    x, y, fold = rng.normal(size=(700, 3)), rng.choice([-1, 1], 700), rng.integers(0, 3, 700)
+    data = spark.createDataFrame([(int(f), int(s), *map(float, r)) for f, s, r in zip(fold, y, x)], "fold int, y int, x1 double, x2 double, x3 double")
+    models = [(1, (0, 1), np.array([0.5, -2.0, 1.0])), (2, (2,), np.array([30.0, 900.0, 0.0]))]
+    found = matrix_loss_gradient_hessian(spark, packed(data, 3), models, 3)
+    for key, folds, beta in models:
+        on = np.isin(fold, folds)
+        z = x[on] @ beta
+        loss, g, h = found[key]
+        assert loss == pytest.approx(brute.loss_sum(beta, x[on], y[on]), rel=1e-12)
+        np.testing.assert_allclose(g, -(y[on] * np.exp(-np.logaddexp(0, y[on] * z))) @ x[on], rtol=1e-10)
+        curvature = np.exp(-np.logaddexp(0, z) - np.logaddexp(0, -z))
+        np.testing.assert_allclose(h, (x[on] * curvature[:, None]).T @ x[on], rtol=1e-10, atol=1e-12)
