@@ -3,13 +3,13 @@
 A batch of m models trained on different folds could be evaluated with native expressions
 by joining every row with the models that train on its fold, but that turns each row into
 up to m rows before the aggregate.  Here each task computes the margins of many rows and all
-models that train on them as one matrix product.  Each task emits one row of partial sums per
-model, and a ``groupBy(model)`` over those few rows adds them up, so the shuffle carries m
-rows per task whatever the table size.
+models that train on them as one matrix product.  Each task emits the partial sums of every
+model, and ``reduceByKey`` adds them up, so the shuffle carries m rows per task whatever the
+table size.
 
-Handing 29 columns to Python value by value costs more than the sums of a few models.  So
-:func:`packed` turns the table into blocks, each the matrix of some rows of one fold as plain
-bytes.  A fit packs its table once and reads the blocks in every pass.
+Handing rows to Python costs more than the sums of a few models.  So :func:`packed` turns the
+table into an RDD of blocks, each the matrix of some rows of one fold as plain bytes, which reach
+Python as they are stored.  A fit packs its table once and reads the blocks in every pass.
 
 The coefficient matrices reach the executors as Spark broadcast variables, bounded by
 ``MAX_BROADCAST_MODELS`` models, and rows are processed in chunks whose work arrays stay
@@ -19,12 +19,12 @@ asking the system for new ones takes several times as long as the sums themselve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from raresignal.config import MAX_BROADCAST_MODELS
 from raresignal.functions.logistic import feature_cols
@@ -38,8 +38,11 @@ MOST_FACTORS = 500
 # A product below this has lost digits.
 SMALLEST_PRODUCT = 1e-300
 
+# Models whose partial sums one task adds up.
+MODELS_PER_SUM = 1000
 
-def packed(data: DataFrame, d: int, weights: list[str] | tuple[str, ...] = ()) -> DataFrame:
+
+def packed(data: DataFrame, d: int, weights: list[str] | tuple[str, ...] = ()) -> RDD[tuple[int, bytes]]:
     """``data`` (fold, y, x1..xd) as blocks: fold, and the values of some of its rows as bytes.
 
     A row's values are y * x1 .. y * xd, all that loss and gradient need, and the ``weights``
@@ -57,23 +60,23 @@ def packed(data: DataFrame, d: int, weights: list[str] | tuple[str, ...] = ()) -
             blocks = [values[fold == f].tobytes() for f in folds]
             yield pa.RecordBatch.from_arrays([pa.array(folds, pa.int32()), pa.array(blocks, pa.binary())], ["fold", "_rows"])
 
-    return data.select("fold", "y", *xs, *weights).mapInArrow(pack, "fold int, _rows binary")
+    blocks = data.select("fold", "y", *xs, *weights).mapInArrow(pack, "fold int, _rows binary")
+    return blocks.rdd.map(lambda block: (block[0], bytes(block[1])))
 
 
 def _rows_at_once(n_models: int) -> int:
     return min(MOST_FACTORS, max(64, CELLS_IN_CACHE // n_models))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], mask: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+def _chunks(blocks: Iterator[tuple[int, bytes]], mask: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Fold of a block and its rows a few at a time, for blocks that train any model."""
-    for batch in batches:
-        for fold, block in zip(batch["fold"].to_pylist(), batch["_rows"], strict=True):
-            if fold >= len(mask) or not mask[fold].any():
-                continue
-            rows = np.frombuffer(block.as_buffer(), np.float64).reshape(-1, width)
-            step = _rows_at_once(int(mask[fold].sum()))
-            for at in range(0, len(rows), step):
-                yield fold, rows[at : at + step]
+    for fold, block in blocks:
+        if fold >= len(mask) or not mask[fold].any():
+            continue
+        rows = np.frombuffer(block, np.float64).reshape(-1, width)
+        step = _rows_at_once(int(mask[fold].sum()))
+        for at in range(0, len(rows), step):
+            yield fold, rows[at : at + step]
 
 
 def _membership(folds_per_model: list[tuple[int, ...]]) -> np.ndarray:
@@ -95,22 +98,26 @@ def _logistic_loss(yz: np.ndarray) -> np.ndarray:
 class _Margins:
     """Work arrays for the margins of some rows under the models of one fold, and what follows from them."""
 
-    def __init__(self, n_models: int):
-        self._arrays = np.empty((3, _rows_at_once(n_models), n_models))
+    def __init__(self, n_models: int, n_steps: int = 1):
+        self._rows = _rows_at_once(n_models)
+        self.steps_at_once = min(n_steps, max(1, CELLS_IN_CACHE // (self._rows * n_models)))
+        self._arrays = np.empty((3, self._rows, self.steps_at_once * n_models))
 
     def of(self, yx: np.ndarray, coefs: np.ndarray) -> np.ndarray:
         """y z of every row and model; ``coefs`` has one column per model."""
         return np.matmul(yx, coefs, out=self._arrays[0, : len(yx)])
 
-    def less(self, z0: np.ndarray, t: float, zu: np.ndarray) -> np.ndarray:
-        """z0 - t zu"""
-        yz = np.multiply(zu, -t, out=self._arrays[0, : len(zu)])
-        yz += z0
-        return yz
+    def less(self, z0: np.ndarray, ts: np.ndarray, zu: np.ndarray) -> np.ndarray:
+        """z0 - t zu for at most ``steps_at_once`` steps t, side by side: all models of the first step, then of the next."""
+        n, m = zu.shape
+        yz = self._arrays[0].reshape(-1)[: n * len(ts) * m].reshape(n, len(ts), m)
+        np.multiply(zu[:, None], -ts[:, None], out=yz)
+        yz += z0[:, None]
+        return yz.reshape(n, -1)
 
     def chances(self, yz: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """1 / (1 + e^(yz)), the weight of a row in the gradient, and 1 less that."""
-        right, wrong = self._arrays[1:, : len(yz)]
+        right, wrong = self._arrays[1:].reshape(2, -1)[:, : yz.size].reshape(2, *yz.shape)
         np.exp(yz, out=right)
         np.add(right, 1.0, out=wrong)
         np.reciprocal(wrong, out=wrong)
@@ -132,13 +139,21 @@ def _broadcast_models(spark: SparkSession, n_models: int, *arrays: np.ndarray):
     return spark.sparkContext.broadcast(arrays)
 
 
-def _sum_partials(partials: DataFrame, value_cols: list[str]):
-    return partials.groupBy("_mid").agg(*[F.sum(c).alias(c) for c in value_cols]).collect()
+def _added(blocks: RDD[tuple[int, bytes]], n_models: int, partial_sums: Callable[[Iterator[tuple[int, bytes]]], np.ndarray]) -> np.ndarray:
+    """Sums over all tasks of what ``partial_sums`` makes of a task's blocks: one row per model."""
+
+    def parts(blocks: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, np.ndarray]]:
+        sums = partial_sums(blocks)
+        for at in range(0, n_models, MODELS_PER_SUM):
+            yield at // MODELS_PER_SUM, sums[at : at + MODELS_PER_SUM]
+
+    found = dict(blocks.mapPartitions(parts).reduceByKey(np.add, -(-n_models // MODELS_PER_SUM)).collect())
+    return np.concatenate([found[i] for i in sorted(found)]) if found else np.zeros((0, 1))
 
 
 def matrix_loss_and_gradient(
     spark: SparkSession,
-    blocks: DataFrame,
+    blocks: RDD[tuple[int, bytes]],
     models: list[tuple[int, tuple[int, ...], np.ndarray]],
     d: int,
     with_gradient: bool = True,
@@ -155,54 +170,43 @@ def matrix_loss_and_gradient(
     bc = _broadcast_models(
         spark, len(models), np.stack([np.asarray(m[2], dtype=np.float64) for m in models]), _membership([m[1] for m in models])
     )
-    grads = [f"_g{i}" for i in range(1, d + 1)] if with_gradient else []
     weight_at = np.array([columns.index(name) if name else -1 for name in weights or [None] * len(models)])
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(blocks: Iterator[tuple[int, bytes]]) -> np.ndarray:
         B, mask = bc.value
-        n = np.zeros(len(keys), dtype=np.int64)
-        loss = np.zeros(len(keys))
-        g = np.zeros((len(keys), d))
+        sums = np.zeros((len(keys), 2 + d))  # rows, loss, gradient
         folds = {}
         with np.errstate(over="ignore", invalid="ignore"):
-            for fold, rows in _blocks(batches, mask, d + len(columns)):
+            for fold, rows in _chunks(blocks, mask, d + len(columns)):
                 if fold not in folds:
                     on = np.flatnonzero(mask[fold])
-                    folds[fold] = on, np.ascontiguousarray(B[on].T), weight_at[on], _Margins(len(on)), np.zeros((len(on), d))
-                on, coefs, by, margins, slopes = folds[fold]
+                    folds[fold] = on, np.ascontiguousarray(B[on].T), weight_at[on], _Margins(len(on)), np.zeros((len(on), 2 + d))
+                _, coefs, by, margins, part = folds[fold]
                 yx = rows[:, :d]
                 yz = margins.of(yx, coefs)
                 wrong, right = margins.chances(yz)
-                n[on] += len(rows)
+                part[:, 0] += len(rows)
                 if (by >= 0).any():
                     w = np.where(by >= 0, rows[:, d + np.maximum(by, 0)], 1.0)
-                    loss[on] += (_logistic_loss(yz) * w).sum(axis=0)
+                    part[:, 1] += (_logistic_loss(yz) * w).sum(axis=0)
                     wrong *= w
                 else:
-                    loss[on] += _summed_loss(yz, right)
+                    part[:, 1] += _summed_loss(yz, right)
                 if with_gradient:
-                    slopes -= wrong.T @ yx
-        for on, *_, slopes in folds.values():
-            g[on] += slopes
-        sums = [pa.array(keys), pa.array(n), pa.array(loss), *(pa.array(g[:, i]) for i in range(len(grads)))]
-        yield pa.RecordBatch.from_arrays(sums, ["_mid", "_n", "_loss", *grads])
+                    part[:, 2:] -= wrong.T @ yx
+        for on, *_, part in folds.values():
+            sums[on] += part
+        return sums
 
-    schema = "_mid bigint, _n bigint, _loss double" + "".join(f", {c} double" for c in grads)
     try:
-        rows = _sum_partials(blocks.mapInArrow(partial_sums, schema), ["_n", "_loss", *grads])
+        sums = _added(blocks, len(keys), partial_sums)
     finally:
         bc.unpersist()
-    out = {}
-    for r in rows:
-        if not r["_n"]:
-            continue
-        g = np.array([r[c] for c in grads], dtype=float) if with_gradient else None
-        out[int(r["_mid"])] = (int(r["_n"]), float(r["_loss"]), g)
-    return out
+    return {int(k): (int(s[0]), float(s[1]), s[2:] if with_gradient else None) for k, s in zip(keys, sums) if s[0]}
 
 
 def matrix_loss_gradient_hessian(
-    spark: SparkSession, blocks: DataFrame, models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int
+    spark: SparkSession, blocks: RDD[tuple[int, bytes]], models: list[tuple[int, tuple[int, ...], np.ndarray]], d: int
 ) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Unpenalised loss, gradient and Hessian sums of every model over its training folds.
 
@@ -216,15 +220,14 @@ def matrix_loss_gradient_hessian(
     )
     first, second = np.triu_indices(d)
     width = 1 + d + len(first)
-    xs = feature_cols(d)
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(blocks: Iterator[tuple[int, bytes]]) -> np.ndarray:
         B, mask = bc.value
         sums = np.zeros((len(keys), d + 2, d))
         folds = {}
         products = np.empty((len(first), MOST_FACTORS))
         with np.errstate(over="ignore", invalid="ignore"):
-            for fold, yx in _blocks(batches, mask, d):
+            for fold, yx in _chunks(blocks, mask, d):
                 if fold not in folds:
                     on = np.flatnonzero(mask[fold])
                     folds[fold] = on, np.ascontiguousarray(B[on].T), _Margins(len(on)), np.zeros((len(on), width))
@@ -247,24 +250,18 @@ def matrix_loss_gradient_hessian(
             upper = np.zeros((len(on), d, d))
             upper[:, first, second] = upper[:, second, first] = part[:, d + 1 :]
             sums[on, :d] += upper
-        keyed = [pa.array(np.repeat(keys, d + 2)), pa.array(np.tile(np.arange(d + 2), len(keys)))]
-        yield pa.RecordBatch.from_arrays([*keyed, *(pa.array(c) for c in sums.reshape(-1, d).T)], ["_mid", "_row", *xs])
+        return sums
 
-    schema = "_mid bigint, _row bigint" + "".join(f", {x} double" for x in xs)
     try:
-        partials = blocks.mapInArrow(partial_sums, schema)
-        rows = partials.groupBy("_mid", "_row").agg(*[F.sum(x).alias(x) for x in xs]).collect()
+        sums = _added(blocks, len(keys), partial_sums)
     finally:
         bc.unpersist()
-    sums = {int(k): np.zeros((d + 2, d)) for k in keys}
-    for r in rows:
-        sums[r["_mid"]][r["_row"]] = [r[x] for x in xs]
-    return {k: (float(s[d + 1, 0]), s[d], s[:d]) for k, s in sums.items()}
+    return {int(k): (float(s[d + 1, 0]), s[d], s[:d]) for k, s in zip(keys, sums)}
 
 
 def matrix_directional_losses(
     spark: SparkSession,
-    blocks: DataFrame,
+    blocks: RDD[tuple[int, bytes]],
     items: list[tuple[int, tuple[int, ...], np.ndarray, np.ndarray]],
     steps: list[float],
     d: int,
@@ -286,30 +283,31 @@ def matrix_directional_losses(
         np.stack([np.asarray(it[3], dtype=np.float64) for it in items]),
         _membership([it[1] for it in items]),
     )
-    cols = [f"_l{j}" for j in range(len(steps))]
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(blocks: Iterator[tuple[int, bytes]]) -> np.ndarray:
         B, U, mask = bc.value
-        n = np.zeros(len(keys), dtype=np.int64)
-        loss = np.zeros((len(ts), len(keys)))
+        sums = np.zeros((len(keys), 1 + len(ts)))  # rows, loss of each step
         folds = {}
         with np.errstate(over="ignore", invalid="ignore"):
-            for fold, rows in _blocks(batches, mask, d + n_weights):
+            for fold, rows in _chunks(blocks, mask, d + n_weights):
                 if fold not in folds:
                     on = np.flatnonzero(mask[fold])
-                    folds[fold] = on, np.ascontiguousarray(B[on].T), np.ascontiguousarray(U[on].T), _Margins(len(on))
-                on, coefs, towards, margins = folds[fold]
+                    folds[fold] = on, np.ascontiguousarray(B[on].T), np.ascontiguousarray(U[on].T), _Margins(len(on), len(ts)), np.zeros((len(on), 1 + len(ts)))
+                _, coefs, towards, margins, part = folds[fold]
                 yx = rows[:, :d]
                 z0, zu = yx @ coefs, yx @ towards
-                n[on] += len(rows)
-                for j, t in enumerate(ts):
-                    yz = margins.less(z0, t, zu)
-                    loss[j, on] += _summed_loss(yz, margins.chances(yz)[1])
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), *(pa.array(x) for x in loss)], ["_mid", "_n", *cols])
+                part[:, 0] += len(rows)
+                for j in range(0, len(ts), margins.steps_at_once):
+                    some = ts[j : j + margins.steps_at_once]
+                    yz = margins.less(z0, some, zu)
+                    loss = _summed_loss(yz, margins.chances(yz)[1])
+                    part[:, 1 + j : 1 + j + len(some)] += loss.reshape(len(some), -1).T
+        for on, *_, part in folds.values():
+            sums[on] += part
+        return sums
 
-    schema = "_mid bigint, _n bigint" + "".join(f", {c} double" for c in cols)
     try:
-        rows = _sum_partials(blocks.mapInArrow(partial_sums, schema), ["_n", *cols])
+        sums = _added(blocks, len(keys), partial_sums)
     finally:
         bc.unpersist()
-    return {(int(r["_mid"]), j): float(r[c]) for r in rows if r["_n"] for j, c in enumerate(cols)}
+    return {(int(k), j): float(loss) for k, s in zip(keys, sums) if s[0] for j, loss in enumerate(s[1:])}

@@ -12,8 +12,8 @@ iteration whose gradient norm is at most ``eps`` (that update still applies) or
 
 Many models train together.  Each iteration is ONE Spark pass over the training table, which
 is packed into cached matrix blocks first: every task multiplies its blocks by the broadcast
-coefficients of the active models that train on them, and emits per-model partial sums that a
-``groupBy(model)`` adds up (see :mod:`raresignal.operators.blocks`).  Only d + 2 numbers per
+coefficients of the active models that train on them, and emits per-model partial sums that are
+added up by model (see :mod:`raresignal.operators.blocks`).  Only d + 2 numbers per
 model reach the driver, which updates the coefficients and drops finished models from the next
 pass.
 """
@@ -27,7 +27,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +43,7 @@ from raresignal.config import (
 )
 from raresignal.functions.logistic import feature_cols
 from raresignal.operators.blocks import matrix_directional_losses, matrix_loss_and_gradient, packed
-from raresignal.session import materialize, release, scoped_conf
+from raresignal.session import materialize, release
 
 
 SAVE_PASSES = 10  # between two saves of the fits' state
@@ -110,12 +110,6 @@ def training_table(
 # Rows per partition of a materialised training table: about 100 MB of 29 doubles.
 ROWS_PER_PARTITION = 400_000
 
-# Blocks of at most 10,000 rows that a task receives at once: some 10 MB.
-BLOCKS_PER_BATCH = 16
-
-# Models whose partial sums one task adds up.
-MODELS_PER_SUM = 1000
-
 
 def fold_stats(data: DataFrame, d: int = N_FEATURES, weight: str | None = None) -> dict[int, tuple[int, float]]:
     """Rows and sum of ||x||^2, times the ``weight`` column if given, per fold, in one pass."""
@@ -134,7 +128,7 @@ def split_size(stats: dict[int, tuple[int, float]], folds: tuple[int, ...]) -> t
 
 def loss_and_gradient(
     spark: SparkSession,
-    data: DataFrame,
+    data: DataFrame | RDD,
     models: list[tuple[int, tuple[int, ...], np.ndarray]],
     d: int = N_FEATURES,
     with_gradient: bool = True,
@@ -161,7 +155,7 @@ def _weight_columns(weights: list[str | None]) -> tuple[str, ...]:
 
 def directional_losses(
     spark: SparkSession,
-    data: DataFrame,
+    data: DataFrame | RDD,
     items: list[tuple[int, tuple[int, ...], np.ndarray, np.ndarray]],
     steps: list[float],
     d: int = N_FEATURES,
@@ -188,7 +182,7 @@ def _check_finite(key: int, loss: float, g: np.ndarray | None) -> None:
 
 def backtrack(
     spark: SparkSession,
-    data: DataFrame,
+    data: DataFrame | RDD,
     items: list[tuple[int, tuple[int, ...], np.ndarray, float, float, np.ndarray]],
     d: int = N_FEATURES,
     a: float = LINE_SEARCH_A,
@@ -222,27 +216,14 @@ def backtrack(
 
 
 @contextmanager
-def cached_blocks(data: DataFrame, d: int, columns: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+def cached_blocks(data: DataFrame, d: int, columns: tuple[str, ...] = ()) -> Iterator[RDD]:
     """``data`` packed once for all passes of a fit, and freed at the end."""
     blocks = packed(data, d, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         blocks.count()
         yield blocks
     finally:
-        release(blocks)
-
-
-def pass_settings(n_models: int) -> dict[str, str]:
-    """Session settings for the passes of a fit over cached blocks.
-
-    Each pass is the same small aggregate over a materialised, evenly spread table; adaptive
-    re-planning has nothing to improve there but adds planning time to every pass.
-    """
-    return {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCKS_PER_BATCH),
-        "spark.sql.shuffle.partitions": str(-(-n_models // MODELS_PER_SUM) or 1),
-    }
+        blocks.unpersist()
 
 
 def fit_batch(
@@ -285,7 +266,7 @@ def fit_batch(
     t0 = time.perf_counter() - max([r.trace[-1][4] for r in results.values() if r.trace], default=0.0)
     passes = 0
     columns = _weight_columns([s.weight for s in specs])
-    with cached_blocks(data, d, columns) as blocks, scoped_conf(spark, pass_settings(len(specs))):
+    with cached_blocks(data, d, columns) as blocks:
         while active:
             passes += 1
             sums = loss_and_gradient(

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from raresignal.config import N_FEATURES
 from raresignal.functions.logistic import feature_cols
 from raresignal.operators.blocks import matrix_loss_gradient_hessian
-from raresignal.operators.descent import cached_blocks, directional_losses, fold_stats, pass_settings
-from raresignal.session import scoped_conf
+from raresignal.operators.descent import cached_blocks, directional_losses, fold_stats
 
 # Step lengths tried along the Newton direction, all in one pass: 1, 1/2, ..., 2^-19.
 DAMPING_STEPS = 20
@@ -61,7 +60,7 @@ def newton_fit(
     result: dict[int, tuple[np.ndarray, float, float, int]] = {}
     active = [key for key, _, _ in specs]
     it = 0
-    with cached_blocks(data, d) as blocks, scoped_conf(spark, pass_settings(len(specs))):
+    with cached_blocks(data, d) as blocks:
         while active and it <= max_iter:
             sums = matrix_loss_gradient_hessian(spark, blocks, [(k, folds_of[k], state[k]) for k in active], d)
             directions = {}

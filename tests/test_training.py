@@ -197,3 +197,8 @@ def test_hessians_come_from_packed_blocks(spark):
         np.testing.assert_allclose(g, -(y[on] * np.exp(-np.logaddexp(0, y[on] * z))) @ x[on], rtol=1e-10)
         curvature = np.exp(-np.logaddexp(0, z) - np.logaddexp(0, -z))
         np.testing.assert_allclose(h, (x[on] * curvature[:, None]).T @ x[on], rtol=1e-10, atol=1e-12)
+
+
+def test_passes_read_stored_bytes(spark, table):
+    """Blocks reach every pass as they are stored, without a query that turns them into rows and columns again."""
+    assert all(isinstance(block, bytes) for _, block in packed(table, 29).take(2))
