@@ -39,6 +39,7 @@ from raresignal.config import (
     LINE_SEARCH_A,
     LINE_SEARCH_B,
     LINE_SEARCH_STEPS,
+    MAX_BROADCAST_MODELS,
     N_FEATURES,
 )
 from raresignal.functions.logistic import feature_cols
@@ -182,36 +183,34 @@ def _check_finite(key: int, loss: float, g: np.ndarray | None) -> None:
 
 def backtrack(
     spark: SparkSession,
-    data: DataFrame | RDD,
+    blocks: RDD,
     items: list[tuple[int, tuple[int, ...], np.ndarray, float, float, np.ndarray]],
     d: int = N_FEATURES,
     a: float = LINE_SEARCH_A,
     b: float = LINE_SEARCH_B,
     n_steps: int = LINE_SEARCH_STEPS,
-    packed_rows: bool = False,
-) -> dict[int, tuple[float | None, float | None]]:
-    """Backtracking line search for many models at once.
+) -> dict[int, tuple[float, tuple[int, float, np.ndarray]] | None]:
+    """Backtracking line search for many models at once, over blocks without weights.
 
-    ``items``: (key, folds, beta, lam, F(beta), gradient).  Candidates t = b^j, j < n_steps,
-    are all evaluated in one pass; the largest t with F(beta - t g) <= F(beta) - a t ||g||^2
-    wins.  Returns key -> (t, F(beta - t g)), or (None, None) when no candidate passes.
+    ``items``: (key, folds, beta, lam, F(beta), gradient).  The largest t = b^j, j < n_steps, with
+    F(beta - t g) <= F(beta) - a t ||g||^2 wins.  Returns key -> t and the unpenalised sums (rows,
+    loss, gradient) at beta - t g, or None when no candidate passes.  All candidates are models of
+    one pass, so the next step needs no pass of its own for its gradient.
     """
-    steps = [b**j for j in range(n_steps)]
-    losses = directional_losses(spark, data, [(key, folds, beta, g) for key, folds, beta, _, _, g in items], steps, d, packed_rows)
-    out: dict[int, tuple[float | None, float | None]] = {}
-    for key, _, beta, lam, f0, g in items:
-        gg = float(g @ g)
-        out[key] = (None, None)
-        for j in range(n_steps):
-            t = b**j
-            nb = beta - t * g
-            loss = losses.get((key, j))
-            if loss is None:
-                continue
-            val = loss + lam * float(nb @ nb)
-            if val <= f0 - a * t * gg:
-                out[key] = (t, val)
-                break
+    out: dict[int, tuple[float, tuple[int, float, np.ndarray]] | None] = {}
+    at_once = max(1, MAX_BROADCAST_MODELS // n_steps)
+    for at in range(0, len(items), at_once):
+        some = items[at : at + at_once]
+        candidates = [(i * n_steps + j, folds, beta - b**j * g) for i, (_, folds, beta, _, _, g) in enumerate(some) for j in range(n_steps)]
+        sums = loss_and_gradient(spark, blocks, candidates, d, columns=())
+        for i, (key, _, _, lam, f0, g) in enumerate(some):
+            out[key] = None
+            for j in range(n_steps):
+                _, _, nb = candidates[i * n_steps + j]
+                found = sums[i * n_steps + j]
+                if found[1] + lam * float(nb @ nb) <= f0 - a * b**j * float(g @ g):
+                    out[key] = b**j, found
+                    break
     return out
 
 
@@ -265,11 +264,12 @@ def fit_batch(
     active = [s.key for s in specs if results[s.key].iterations < s.max_iter and not results[s.key].converged]
     t0 = time.perf_counter() - max([r.trace[-1][4] for r in results.values() if r.trace], default=0.0)
     passes = 0
+    ahead: dict[int, tuple[int, float, np.ndarray]] = {}  # sums at the new coefficients, known from the line search
     columns = _weight_columns([s.weight for s in specs])
     with cached_blocks(data, d, columns) as blocks:
         while active:
             passes += 1
-            sums = loss_and_gradient(
+            sums = ahead or loss_and_gradient(
                 spark, blocks, [(key, folds_of[key], results[key].beta) for key in active], d,
                 weights=[spec_of[key].weight for key in active], columns=columns,
             )
@@ -303,12 +303,12 @@ def fit_batch(
                 elif k >= s.max_iter:
                     finished.append(key)
             if searches:
-                chosen = backtrack(spark, blocks, searches, d, packed_rows=True)
+                chosen = backtrack(spark, blocks, searches, d)
                 for key, _, beta, _, _, g in searches:
                     res, s = results[key], spec_of[key]
-                    t, _ = chosen[key]
-                    if t is None:
+                    if chosen[key] is None:
                         raise FloatingPointError(f"model {key}: no backtracking step decreases the loss")
+                    t, ahead[key] = chosen[key]
                     res.beta = beta - t * g
                     res.iterations = k = res.iterations + 1
                     it, loss, norm, _, _ = res.trace[-1]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from raresignal.config import DEV_FOLDS
+from raresignal.operators import descent
 from raresignal.operators.blocks import matrix_loss_gradient_hessian, packed
 from raresignal.operators.descent import loss_and_gradient, training_table
 from raresignal.operators.newton import newton_fit
@@ -199,6 +200,14 @@ def test_hessians_come_from_packed_blocks(spark):
         np.testing.assert_allclose(h, (x[on] * curvature[:, None]).T @ x[on], rtol=1e-10, atol=1e-12)
 
 
+def test_line_search_takes_one_pass_a_step(spark, table, monkeypatch):
+    """The pass that compares the steps also gives the gradient for the next."""
+    passes, one_pass = [], descent.matrix_loss_and_gradient
+    monkeypatch.setattr(descent, "matrix_loss_and_gradient", lambda *args: passes.append(args[1]) or one_pass(*args))
+    (r,) = fit_cells(spark, table, [Cell(0, 1.0, DEV_FOLDS)], line_search=True, max_iter=4)
+    assert r.iterations == 4 and len(passes) == 5
+
+
 def test_passes_read_stored_bytes(spark, table):
     """Blocks reach every pass as they are stored, without a query that turns them into rows and columns again."""
     assert all(isinstance(block, bytes) for _, block in packed(table, 29).take(2))
