@@ -9,9 +9,10 @@ sets share. The boundary is the size from which listing subsets costs more than
 
 Copies in great number share every list, so lists are never expanded into all pairs. Each set is
 first compared with the first and the last of its list, which joins copies into components. Only
-sets of one list that are then still in different components are compared with each other, once for
-all the lists they share, and only if their bitmaps (parities of hashed shingles, which bound the
-difference from below) allow it. What remains is compared shingle by shingle.
+sets of one list that are then still in different components are compared with each other, seldom more
+than once for all the lists they share, and only if their bitmaps (parities of hashed shingles, which
+bound the difference from below) allow it. Each member of a list brings a short bitmap and its first few
+lists only, so that what is sent grows with the lists. What remains is compared shingle by shingle.
 
 Links are counted last, if asked for. Both sets of a link are in one component, so the sets of each
 component are compared with each other, in blocks whose shared shingles are one matrix product.
@@ -39,6 +40,7 @@ SIMILARITY = 85  # percent
 SCAN_COST = 5  # of one inverted list, where listing one subset costs 1
 MAP_WORDS = 32  # 64-bit words of a bitmap
 SHORT_WORDS = 8  # of its short form, which tells most sets of up to a thousand shingles apart
+FIRST_LISTS = 4  # of a set, by which most pairs are told that meet in an earlier list too
 BLOCK_SHINGLES = 400_000  # of the sets that are compared with each other at once: 3 MB
 FILTER_SLOTS = 1 << 22
 
@@ -165,13 +167,7 @@ def _groups(docs: DataFrame, width: int, scheme: Scheme, scratch: Scratch, count
     links = _linked(plain, _possible(tested.distinct(), texts, scheme, scratch), width, scheme, scratch)
 
     group = components(links.unionAll(same), scratch)
-    rest = scratch.store(_open(between, group))
-    lists = rest.groupBy("node").agg(F.collect_set("key").alias("lists"))  # as many as a set has keys at most
-    rest = scratch.store(rest.join(lists, "node").join(texts, "node"))
-    x, y = rest.alias("x"), rest.alias("y")
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
-    once = F.array_min(F.array_intersect("x.lists", "y.lists")) == F.col("x.key")
-    more = x.join(y, apart & _may_be_similar("x", "y", scheme) & once).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    more = _checked(_apart(scratch.store(_open(between, group)), texts, scheme, scratch), texts, scheme, MAP_WORDS)
     links = _linked(plain, more, width, scheme, scratch)
 
     joined = group.where("node > component").select(F.col("node").alias("a"), F.col("component").alias("b"))
@@ -261,14 +257,36 @@ def _may_be_similar(a: str, b: str, scheme: Scheme, words: int = MAP_WORDS) -> C
     return sizes & (differ * (100 + scheme.percent) <= (n + m) * (100 - scheme.percent))
 
 
+def _short_maps(texts: DataFrame) -> DataFrame:
+    folded = [reduce(Column.bitwiseXOR, (F.col(f"m{k}") for k in range(i, MAP_WORDS, SHORT_WORDS))).alias(f"m{i}") for i in range(SHORT_WORDS)]
+    return texts.select("node", "n", *folded)
+
+
+def _checked(pairs: DataFrame, maps: DataFrame, scheme: Scheme, words: int) -> DataFrame:
+    """Pairs (a, b) that the bitmaps in `maps` leave room for."""
+    x, y = maps.alias("x"), maps.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+    return both.where(_may_be_similar("x", "y", scheme, words)).select("a", "b").distinct()
+
+
 def _possible(pairs: DataFrame, texts: DataFrame, scheme: Scheme, scratch: Scratch) -> DataFrame:
     """Pairs (a, b) that bitmaps leave room for: most drop out by short ones, before whole ones are sent."""
-    folded = [reduce(Column.bitwiseXOR, (F.col(f"m{k}") for k in range(i, MAP_WORDS, SHORT_WORDS))).alias(f"m{i}") for i in range(SHORT_WORDS)]
-    for maps, words in ((texts.select("node", "n", *folded), SHORT_WORDS), (texts, MAP_WORDS)):
-        x, y = maps.alias("x"), maps.alias("y")
-        both = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-        pairs = scratch.store(both.where(_may_be_similar("x", "y", scheme, words)).select("a", "b").distinct())
-    return pairs
+    pairs = scratch.store(_checked(pairs, _short_maps(texts), scheme, SHORT_WORDS))
+    return scratch.store(_checked(pairs, texts, scheme, MAP_WORDS))
+
+
+def _apart(members: DataFrame, texts: DataFrame, scheme: Scheme, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of members (key, node, component) of one list that are in different components, if short bitmaps leave room for a link.
+
+    A pair is left out where both know an earlier list that they share; it is found there.
+    """
+    lists = members.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("key")), 1, FIRST_LISTS).alias("lists"))
+    members = scratch.store(members.join(lists.join(_short_maps(texts), "node"), "node"))
+    x, y = members.alias("x"), members.alias("y")
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
+    earlier = F.coalesce(F.array_min(F.array_intersect("x.lists", "y.lists")) < F.col("x.key"), F.lit(False))
+    found = x.join(y, apart & _may_be_similar("x", "y", scheme, SHORT_WORDS) & ~earlier)
+    return scratch.store(found.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:

@@ -73,5 +73,17 @@ def test_every_link_is_counted(spark, monkeypatch):
     assert want[90] == want[4] >= 18
 
 
+def test_members_of_lists_bring_few_of_their_lists(spark):
+    """Two sets that meet in 50 lists are one pair, and neither row says more than the first few lists of its set."""
+    members = spark.createDataFrame([(key, node, node) for key in range(50) for node in (1, 2)], "key long, node long, component long")
+    maps = ", ".join(f"0L AS m{k}" for k in range(similar.MAP_WORDS))
+    texts = spark.sql(f"SELECT node, 40L AS n, {maps} FROM VALUES (1L), (2L) AS t(node)")
+    stored = []
+    with similar.Scratch(spark) as scratch:
+        keep, scratch.store = scratch.store, lambda frame: stored.append(keep(frame)) or stored[-1]
+        assert [tuple(r) for r in similar._apart(members, texts, similar.Scheme(), scratch).collect()] == [(1, 2)]
+        assert {len(r.lists) for r in stored[0].collect()} == {similar.FIRST_LISTS}
+
+
 def test_no_documents(no_docs):
     assert similar_groups(no_docs).count() == 0
