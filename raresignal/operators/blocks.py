@@ -38,6 +38,9 @@ MOST_FACTORS = 500
 # A product below this has lost digits.
 SMALLEST_PRODUCT = 1e-300
 
+# Up to so many Hessians, rows are weighed for each model instead of sharing the products of their inputs.
+FEW_HESSIANS = 6
+
 # Models whose partial sums one task adds up.
 MODELS_PER_SUM = 1000
 
@@ -211,7 +214,8 @@ def matrix_loss_gradient_hessian(
     """Unpenalised loss, gradient and Hessian sums of every model over its training folds.
 
     ``models``: (key, training folds, beta); ``blocks`` come from :func:`packed`, without weights.
-    The products of a row's inputs serve all models, whose Hessians are then one matrix product.
+    The products of a row's inputs serve all models, whose Hessians are then one matrix product; for a few
+    models it is quicker to weigh the rows for each.
     Each task emits, per model, the d rows of its Hessian, its gradient and its loss as d + 2 rows of d values.
     """
     keys = np.array([int(m[0]) for m in models], dtype=np.int64)
@@ -239,6 +243,10 @@ def matrix_loss_gradient_hessian(
                 # An overflow of e^(yz) leaves no number here; the curvature is 0 there.
                 np.nan_to_num(right, copy=False, nan=1.0)
                 right *= wrong
+                if len(on) <= FEW_HESSIANS:
+                    weighted = (right[:, :, None] * yx[:, None]).reshape(len(yx), -1)
+                    part[:, d + 1 :] += (weighted.T @ yx).reshape(-1, d, d)[:, first, second]
+                    continue
                 columns, pairs, at = np.ascontiguousarray(yx.T), products[:, : len(yx)], 0
                 for i in range(d):
                     np.multiply(columns[i], columns[i:], out=pairs[at : at + d - i])
