Take the cumulative AUC of a stream once for all batches

Symptom: stream_cumulative_auc ranked all received test rows again for every batch, and copied each row into every later hour.
Evidence: over 30,288 transactions it read 1,899,628 rows; each batch was also read and deduplicated three times, with all its columns.
Fix: rows are scored before repeats are dropped, each batch is stored in one pass, and a running AUC of all hours is taken once at the end; only positives are looked up in every hour.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1731 -> 887 s, shuffle 1.68 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6996 -> 2945 s, shuffle 9.75 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 39.37 -> 36.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1738 -> 665 s, shuffle 1.68 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -16,13 +16,17 @@ their own margin only near a positive:
 3. Running sums of the counts from the highest margin down, dealt by ranges of margins.
 
 The cells only save work; the result does not depend on them.
+
+Running areas, where each group also holds the rows of all earlier groups, take each row once
+instead of once per later group.  Only the positives are looked up in every group: the classes at
+and above each of them are counted group by group, and these counts are added up over the groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raresignal.operators.running import running_sums
@@ -62,6 +66,34 @@ def ranked_counts(
     return running_sums(counts, groups, "_down", ["p", "q"], store).drop("_down")
 
 
+def running_ranked_counts(
+    scored: DataFrame, group: str, margin: str, label: str, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """As :func:`ranked_counts`, with the rows of all groups up to and including each ``group``.
+
+    There is one row for each group and margin of a positive, and one for each group's other rows.
+    Rows that count nothing are left out.
+    """
+    down, positive = -F.col(margin).cast("double"), F.col(label) == 1
+    rows = store(scored.select(group, down.alias("_down"), positive.alias("_pos")))
+    # NULL stands for every margin without a positive.
+    places = rows.select(F.when(F.col("_pos"), F.col("_down")).alias("_down")).distinct()
+    looked_up = places.crossJoin(F.broadcast(rows.select(group).distinct()))
+    counts = (
+        rows.withColumn("_place", F.lit(False))
+        .unionByName(looked_up.select(group, "_down", F.lit(None).cast("boolean").alias("_pos"), F.lit(True).alias("_place")))
+        .groupBy(group, "_down")
+        .agg(F.count_if("_pos").alias("p"), F.count_if(~F.col("_pos")).alias("q"), F.max("_place").alias("_place"))
+    )
+    sums = running_sums(counts, [group], "_down", ["p", "q"], store)
+    at_places = sums.groupBy(group, F.when(F.col("_place"), F.col("_down")).alias("_at")).agg(
+        F.sum("p").alias("p"), F.sum("q").alias("q"), F.max("p_upto").alias("p_upto"), F.max("q_upto").alias("q_upto")
+    )
+    so_far = Window.partitionBy("_at").orderBy(group)
+    added = at_places.select(group, *[F.sum(c).over(so_far).alias(c) for c in ("p", "q", "p_upto", "q_upto")])
+    return added.where((F.col("p") > 0) | (F.col("q") > 0))
+
+
 def areas(ranked: DataFrame, groups: list[str]) -> DataFrame:
     """groups, n_pos, n_neg, auc and pr_auc from the result of :func:`ranked_counts`."""
     p, q, tp, fp = (F.col(c).cast("double") for c in ("p", "q", "p_upto", "q_upto"))
@@ -83,16 +115,23 @@ def areas(ranked: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
-def exact_auc(scored: DataFrame, groups: list[str] | tuple[str, ...] = (), margin: str = "margin", label: str = "y") -> DataFrame:
+def exact_auc(
+    scored: DataFrame, groups: list[str] | tuple[str, ...] = (), margin: str = "margin", label: str = "y", running: bool = False
+) -> DataFrame:
     """Exact ROC and PR AUC of ``margin`` against ``label`` (+1 / -1) per group.
 
     Returns groups, n_pos, n_neg (long), auc, pr_auc (double, NULL if a class is absent).
-    Groups with no rows are absent.
+    Groups with no rows are absent.  With ``running``, ``groups`` names one column, and each group
+    also holds the rows of all earlier groups; a row whose label is NULL only names its group.
     """
     keys = list(groups) or ["_all"]
     rows = scored if groups else scored.withColumn("_all", F.lit(0))
     with Scratch(scored.sparkSession) as scratch:
-        found = areas(ranked_counts(rows, keys, margin, label, scratch.store), keys)
+        if running:
+            ranked = running_ranked_counts(rows, *keys, margin, label, scratch.store)
+        else:
+            ranked = ranked_counts(rows, keys, margin, label, scratch.store)
+        found = areas(ranked, keys)
         return materialize(found if groups else found.drop("_all"), cache=False)
 
 

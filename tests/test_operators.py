@@ -40,6 +40,22 @@ def test_exact_auc_with_ties_and_one_class_groups(spark):
     assert got[9]["n_neg"] == 2 and got[9]["n_pos"] == 0
 
 
+def test_running_auc_equals_that_of_all_groups_so_far(spark):
+    rng = np.random.default_rng(7)
+    m = np.round(rng.normal(size=400), 1)  # rounding makes many ties
+    g, y = rng.integers(1, 6, 400), np.where(rng.random(400) < 0.1, 1, -1)
+    y[g == 1], g[g == 4] = -1, 5  # the first group has no positive, the fourth no row with a class
+    rows = [(int(a), float(b), int(c)) for a, b, c in zip(g, m, y)] + [(0, None, None), (4, None, None)]
+    got = {r["g"]: r for r in exact_auc(_scored(spark, rows), ["g"], running=True).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    assert (got[1]["n_pos"], got[1]["n_neg"], got[1]["auc"], got[1]["pr_auc"]) == (0, (g == 1).sum(), None, None)
+    for k in (2, 3, 4, 5):
+        so_far = g <= k
+        assert (got[k]["n_pos"], got[k]["n_neg"]) == ((y[so_far] == 1).sum(), (y[so_far] == -1).sum())
+        assert got[k]["auc"] == pytest.approx(brute.roc_auc(m[so_far], y[so_far]), abs=1e-12)
+        assert got[k]["pr_auc"] == pytest.approx(brute.pr_auc(m[so_far], y[so_far]), abs=1e-12)
+
+
 def test_auc_of_negated_margins_is_complement(spark):
     rng = np.random.default_rng(5)
     rows = [(0, float(a), int(b)) for a, b in zip(rng.normal(size=300), np.where(rng.random(300) < 0.1, 1, -1))]
